@@ -62,19 +62,29 @@ def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tupl
     return (F.broadcast(stored) if small else stored), small
 
 
+def _sized(keys: DataFrame, rows: int | None, limit: int) -> DataFrame:
+    """Broadcast a key set whose row count is known, or measure it first."""
+    if rows is None:
+        keys, _ = checked_broadcast(keys, limit)
+        return keys
+    return F.broadcast(keys) if rows <= limit else keys
+
+
 def keep_keys(df: DataFrame, column: str, keys: DataFrame, key: str,
-              limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is in ``keys.key`` (a semi join)."""
-    right = keys.select(F.col(key).alias("_kk"))
-    right, _ = checked_broadcast(right, limit)
+              limit: int = BROADCAST_KEY_LIMIT, rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in ``keys.key`` (a semi join).
+
+    ``rows`` is the known size of ``keys`` (for a stored key set); without it
+    the keys are checkpointed and counted before choosing the join.
+    """
+    right = _sized(keys.select(F.col(key).alias("_kk")), rows, limit)
     return df.join(right, df[column] == right["_kk"], "left_semi")
 
 
 def drop_keys(df: DataFrame, column: str, keys: DataFrame, key: str,
-              limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+              limit: int = BROADCAST_KEY_LIMIT, rows: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` is not in ``keys.key``; NULLs match nothing."""
-    right = keys.select(F.col(key).alias("_kk"))
-    right, _ = checked_broadcast(right, limit)
+    right = _sized(keys.select(F.col(key).alias("_kk")), rows, limit)
     return df.join(right, df[column] == right["_kk"], "left_anti")
 
 
