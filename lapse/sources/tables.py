@@ -7,38 +7,47 @@ with other types fails the read instead of silently yielding NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+BIGINT, INT, STRING = LongType(), IntegerType(), StringType()
+TIMESTAMP, MONEY = TimestampNTZType(), DecimalType(12, 2)
+
+
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
 
 # Declared schemas of the twelve tables of the player database.
 GAME_SCHEMAS: dict[str, StructType] = {
-    "users": StructType.fromDDL(
-        "id BIGINT, name STRING, level INT, clanid INT, registered TIMESTAMP_NTZ"),
-    "userlogons": StructType.fromDDL(
-        "userid BIGINT, lastentertime TIMESTAMP_NTZ, client STRING"),
-    "usercash": StructType.fromDDL(
-        "userid BIGINT, balance DECIMAL(12,2), updated TIMESTAMP_NTZ"),
-    "inventory": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, item STRING, price DECIMAL(12,2), "
-        "acquired TIMESTAMP_NTZ, attrs STRING"),
-    "cashtransfer": StructType.fromDDL(
-        "id BIGINT, sourceuserid BIGINT, destuserid BIGINT, amount DECIMAL(12,2), "
-        "sent TIMESTAMP_NTZ"),
-    "paymentsystemslog": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, system STRING, amount DECIMAL(12,2), "
-        "logged TIMESTAMP_NTZ, payload STRING"),
-    "nonstop24payments": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, amount DECIMAL(12,2), paid TIMESTAMP_NTZ, terminal STRING"),
-    "log_cash_gold": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, delta BIGINT, reason STRING, logged TIMESTAMP_NTZ"),
-    "payments_app_store": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, product STRING, amount DECIMAL(12,2), "
-        "purchased TIMESTAMP_NTZ, receipt STRING"),
-    "persists_auth_keys": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, authkey STRING, exparedate TIMESTAMP_NTZ"),
-    "iptable": StructType.fromDDL(
-        "id BIGINT, userid BIGINT, ip STRING, add_date TIMESTAMP_NTZ"),
-    "archive_users": StructType.fromDDL(
-        "_id BIGINT, name STRING, level INT, clanid INT, registered TIMESTAMP_NTZ"),
+    "users": _schema(("id", BIGINT), ("name", STRING), ("level", INT), ("clanid", INT),
+                     ("registered", TIMESTAMP)),
+    "userlogons": _schema(("userid", BIGINT), ("lastentertime", TIMESTAMP), ("client", STRING)),
+    "usercash": _schema(("userid", BIGINT), ("balance", MONEY), ("updated", TIMESTAMP)),
+    "inventory": _schema(("id", BIGINT), ("userid", BIGINT), ("item", STRING), ("price", MONEY),
+                         ("acquired", TIMESTAMP), ("attrs", STRING)),
+    "cashtransfer": _schema(("id", BIGINT), ("sourceuserid", BIGINT), ("destuserid", BIGINT),
+                            ("amount", MONEY), ("sent", TIMESTAMP)),
+    "paymentsystemslog": _schema(("id", BIGINT), ("userid", BIGINT), ("system", STRING),
+                                 ("amount", MONEY), ("logged", TIMESTAMP), ("payload", STRING)),
+    "nonstop24payments": _schema(("id", BIGINT), ("userid", BIGINT), ("amount", MONEY),
+                                 ("paid", TIMESTAMP), ("terminal", STRING)),
+    "log_cash_gold": _schema(("id", BIGINT), ("userid", BIGINT), ("delta", BIGINT),
+                             ("reason", STRING), ("logged", TIMESTAMP)),
+    "payments_app_store": _schema(("id", BIGINT), ("userid", BIGINT), ("product", STRING),
+                                  ("amount", MONEY), ("purchased", TIMESTAMP), ("receipt", STRING)),
+    "persists_auth_keys": _schema(("id", BIGINT), ("userid", BIGINT), ("authkey", STRING),
+                                  ("exparedate", TIMESTAMP)),
+    "iptable": _schema(("id", BIGINT), ("userid", BIGINT), ("ip", STRING), ("add_date", TIMESTAMP)),
+    "archive_users": _schema(("_id", BIGINT), ("name", STRING), ("level", INT), ("clanid", INT),
+                             ("registered", TIMESTAMP)),
 }
 
 # The time column of each log table, used when a job needs "rows visible at t".
