@@ -1,0 +1,31 @@
+"""Row counts gathered while a write runs, instead of scanning again afterwards."""
+
+from __future__ import annotations
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+ROWS = "rows"
+
+
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter attached; read it after the action with ``rows_seen``."""
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias(ROWS)), observation
+
+
+def rows_seen(observation: Observation) -> int:
+    """The observed row count.
+
+    When adaptive execution proves at run time that a subtree is empty (for
+    instance a semi join against an empty queue), it replaces the subtree,
+    counter included, by an empty relation, and no metrics row is reported.
+    That case is zero rows.
+    """
+    try:
+        return int(observation.get[ROWS])
+    except Py4JJavaError as error:
+        if "assertion failed" in str(error.java_exception):
+            return 0
+        raise

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.documents import rows_to_documents
+from lapse.functions.metrics import counted, rows_seen
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
 from lapse.operators.purge import (
@@ -322,15 +323,13 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     tx.write("batch", next_batch(queue, size, queued))
     batch = tx.read("batch")
     stats = batch.agg(F.min("userid").alias("first"), F.max("userid").alias("last")).first()
-    before, after, left = (Observation("users_before"), Observation("users_after"),
-                           Observation("queue_after"))
-    counted_users = users.observe(before, F.count(F.lit(1)).alias("rows"))
-    tx.write("users", without_keys(counted_users, "id", batch, rows)
-             .observe(after, F.count(F.lit(1)).alias("rows")))
-    tx.write("queue", without_keys(queue, "userid", batch, rows)
-             .observe(left, F.count(F.lit(1)).alias("rows")))
-    purged = before.get["rows"] - after.get["rows"]
-    remaining = left.get["rows"]
+    watched, before = counted(users, "users_before")
+    kept_users, after = counted(without_keys(watched, "id", batch, rows), "users_after")
+    tx.write("users", kept_users)
+    kept_queue, left = counted(without_keys(queue, "userid", batch, rows), "queue_after")
+    tx.write("queue", kept_queue)
+    purged = rows_seen(before) - rows_seen(after)
+    remaining = rows_seen(left)
     if commit:
         tx.commit({"purged": purged, "remaining": remaining, "resumed": resumed})
     return PurgeResult(queued, size, purged, remaining, stats["first"], stats["last"], commit,
@@ -400,11 +399,11 @@ def purge_dependents(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE
     tx = site.store.begin("dependents", {"batch_size": n})
     counts = []
     for name in ("usercash", "inventory"):
-        seen, kept = Observation(f"{name}_before"), Observation(f"{name}_kept")
-        table = tables[name].observe(seen, F.count(F.lit(1)).alias("rows"))
-        tx.write(name, without_keys(table, "userid", batch, min(n, result.queued))
-                 .observe(kept, F.count(F.lit(1)).alias("rows")))
-        counts.append((name, seen.get["rows"] - kept.get["rows"], kept.get["rows"]))
+        table, seen = counted(tables[name], f"{name}_before")
+        survivors, kept = counted(without_keys(table, "userid", batch, min(n, result.queued)),
+                                  f"{name}_kept")
+        tx.write(name, survivors)
+        counts.append((name, rows_seen(seen) - rows_seen(kept), rows_seen(kept)))
     tx.commit()
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.functions.metrics import counted, rows_seen
 from lapse.functions.time import minus_interval, ts_lit
 from lapse.operators import sweep as ops
 from lapse.plans.common import AS_OF, Tables
@@ -115,11 +116,9 @@ def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     current = {r.table: tables[r.table] for r in rules}
     observed = []
     for rule in rules:
-        before = Observation(f"sweep_rule_{rule.number}_before")
-        after = Observation(f"sweep_rule_{rule.number}_after")
-        seen = current[rule.table].observe(before, F.count(F.lit(1)).alias("rows"))
+        seen, before = counted(current[rule.table], f"sweep_rule_{rule.number}_before")
         kept, _ = ops.rule_split(rule, seen, tables, as_of, splits.get(rule.number))
-        current[rule.table] = kept.observe(after, F.count(F.lit(1)).alias("rows"))
+        current[rule.table], after = counted(kept, f"sweep_rule_{rule.number}_after")
         observed.append((rule, before, after))
     paths = {}
     for name, frame in current.items():
@@ -127,7 +126,7 @@ def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root:
         frame.write.mode("errorifexists").parquet(paths[name])
     rows = []
     for rule, before, after in observed:
-        b, a = before.get["rows"], after.get["rows"]
+        b, a = rows_seen(before), rows_seen(after)
         rows.append((rule.number, rule.table, b, b - a, a))
     return SweepResult(spark.createDataFrame(rows, REPORT_SCHEMA), paths)
 

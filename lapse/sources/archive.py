@@ -9,11 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapse.functions.documents import DOCUMENT_KEY, JSON_OPTIONS
+from lapse.functions.metrics import counted, rows_seen
 from lapse.operators.relational import BROADCAST_KEY_LIMIT, checked_broadcast
 from lapse.sources.paths import path_exists
 
@@ -74,11 +75,11 @@ def insert_new(docs: DataFrame, path: str, order_by: list | None = None,
     existing = read_collection(spark, path, docs.schema).select(DOCUMENT_KEY)
     archived = existing.join(docs.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").distinct()
     archived, _ = checked_broadcast(archived, limit)
-    seen, kept = Observation("documents_extracted"), Observation("documents_inserted")
-    counted = docs.observe(seen, F.count(F.lit(1)).alias("rows"))
-    new = first_per_key(counted, DOCUMENT_KEY, order_by).join(archived, DOCUMENT_KEY, "left_anti")
-    append_documents(new.observe(kept, F.count(F.lit(1)).alias("rows")), path)
-    return InsertCounts(seen.get["rows"], kept.get["rows"])
+    watched, seen = counted(docs, "documents_extracted")
+    new = first_per_key(watched, DOCUMENT_KEY, order_by).join(archived, DOCUMENT_KEY, "left_anti")
+    new, kept = counted(new, "documents_inserted")
+    append_documents(new, path)
+    return InsertCounts(rows_seen(seen), rows_seen(kept))
 
 
 def copy_collection(source: DataFrame, path: str) -> None:
