@@ -4,7 +4,7 @@ Guards are merged before the anti join: ``x NOT IN A AND x NOT IN B`` equals
 ``x NOT IN (A UNION ALL B)``, so all guard columns are stacked into one key
 column, deduplicated with a partial aggregate (a user named in millions of
 payment rows costs one row per partition), and joined once. The NULL test of
-SQL ``NOT IN`` runs as a scalar subquery over the same stacked column. Tiers
+SQL ``NOT IN`` is a count over the same stacked column. Tiers
 do not overlap, so one CASE cutoff replaces one pass per tier.
 """
 
@@ -17,7 +17,7 @@ from lapse.operators.dormancy import (
     dormant_by_latest_logon,
     dormant_entities,
 )
-from lapse.operators.relational import not_in, stack_columns
+from lapse.operators.relational import not_in, null_summary, stack_columns
 from lapse.policy import TierPolicy
 
 
@@ -49,9 +49,9 @@ def purge_candidates(users: DataFrame, logons: DataFrame, guard_rows: DataFrame,
     return not_in(dormant, "userid", guard_rows, "userid")
 
 
-def guard_null_total(guard_rows: DataFrame):
-    """A scalar column: NULL entries across all guard columns."""
-    return guard_rows.agg((F.count(F.lit(1)) - F.count("userid")).alias("nulls")).scalar()
+def guard_null_total(guard_rows: DataFrame) -> int:
+    """NULL entries across all guard columns (one small aggregate)."""
+    return null_summary(guard_rows, "userid")[1]
 
 
 def tier_counts(candidates: DataFrame, policy: TierPolicy) -> DataFrame:

@@ -2,9 +2,9 @@
 
 * ``delete_where`` keeps rows whose predicate is FALSE or NULL, as ``DELETE``
   leaves them; ``removed_where`` returns the rows it deletes.
-* ``not_in`` is SQL ``NOT IN``: one NULL on the right empties the result. It is
-  planned as an ordinary anti join (sort-merge at scale) plus a scalar
-  subquery counting the NULLs, never as a broadcast null-aware join.
+* ``not_in`` is SQL ``NOT IN``: one NULL on the right empties the result. It
+  counts the right side's NULLs first, then plans an ordinary anti join
+  (sort-merge at scale), never a broadcast null-aware join.
 * ``keep_keys`` / ``drop_keys`` broadcast the key set only after counting it.
 * ``first_n_keys`` takes the n smallest keys without funnelling every
   partition's top n into one task.
@@ -29,9 +29,11 @@ def removed_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(F.coalesce(predicate, F.lit(False)))
 
 
-def null_count(values: DataFrame, column: str) -> DataFrame:
-    """One row, one column ``nulls``: how many entries of ``column`` are NULL."""
-    return values.agg((F.count(F.lit(1)) - F.count(F.col(column))).alias("nulls"))
+def null_summary(values: DataFrame, column: str) -> tuple[int, int]:
+    """``(rows, NULL rows)`` of one column: a column-pruned aggregate, one row to the driver."""
+    row = values.agg(F.count(F.lit(1)).alias("n"),
+                     (F.count(F.lit(1)) - F.count(F.col(column))).alias("nulls")).first()
+    return int(row["n"]), int(row["nulls"])
 
 
 def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
@@ -40,14 +42,21 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     * right empty: every left row is kept, NULL keys included;
     * right holds a NULL: nothing is kept;
     * otherwise: left rows with a non-NULL key equal to no right value.
+
+    The right column's size and NULL count are measured first (one small
+    aggregate), so the plan is an ordinary anti join that Spark may run as a
+    sort-merge join, never a broadcast null-aware join; a NULL on the right
+    skips the join altogether.
     """
     values = right.select(F.col(right_key).alias("_nik"))
-    keys = values.where(F.col("_nik").isNotNull()).distinct()
-    summary = values.agg(F.count(F.lit(1)).alias("n"), F.count("_nik").alias("nn"))
-    total = summary.select("n").scalar()
-    non_null = summary.select("nn").scalar()
+    rows, nulls = null_summary(values, "_nik")
+    if rows == 0:
+        return left
+    if nulls > 0:
+        return left.limit(0)
+    keys = values.distinct()
     kept = left.join(keys, left[left_key] == keys["_nik"], "left_anti")
-    return kept.where((total == 0) | ((total == non_null) & F.col(left_key).isNotNull()))
+    return kept.where(F.col(left_key).isNotNull())
 
 
 def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, bool]:

@@ -348,7 +348,7 @@ def candidate_explain(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return joined.select(
         "userid", "level", "tier", "cutoff", "oldest_logon", "last_logon",
         dormant.alias("dormant"), guarded.alias("guarded"),
-        (dormant & ~guarded & (nulls == 0)).alias("queued"))
+        (dormant & ~guarded & F.lit(nulls == 0)).alias("queued"))
 
 
 def upcoming_candidates(spark: SparkSession, root: str, as_of=AS_OF, days: int = 7) -> DataFrame:

@@ -50,9 +50,11 @@ class LatestLogonUpsert:
         tx.commit()
 
 
-def run_latest_logon(spark: SparkSession, root: str, paths: StreamPaths, once: bool = False) -> StateStore:
+def run_latest_logon(spark: SparkSession, root: str, paths: StreamPaths, once: bool = False,
+                     max_files_per_trigger: int | None = None) -> StateStore:
     store = StateStore(spark, paths.table)
-    stream = table_stream(spark, root, "userlogons").select("userid", "lastentertime")
+    stream = table_stream(spark, root, "userlogons", max_files_per_trigger) \
+        .select("userid", "lastentertime")
     writer = stream.writeStream.foreachBatch(LatestLogonUpsert(store)) \
         .option("checkpointLocation", paths.checkpoint)
     run_available(writer, once)

@@ -62,9 +62,9 @@ def payment_log_screen(stream: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def run_iptable_retention(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF,
-                          once: bool = False) -> None:
-    run_available(file_sink(iptable_retention_stream(table_stream(spark, root, "iptable"), as_of),
-                            paths), once)
+                          once: bool = False, max_files_per_trigger: int | None = None) -> None:
+    stream = table_stream(spark, root, "iptable", max_files_per_trigger)
+    run_available(file_sink(iptable_retention_stream(stream, as_of), paths), once)
 
 
 def run_auth_key_expiry(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF,
