@@ -32,12 +32,15 @@ def protected_keys(guard_rows: DataFrame) -> DataFrame:
 
 
 def purge_candidates(users: DataFrame, logons: DataFrame, guard_rows: DataFrame,
-                     policy: TierPolicy, as_of, dormancy: str = "any") -> DataFrame:
+                     policy: TierPolicy, as_of, dormancy: str = "any",
+                     guard_summary: tuple[int, int] | None = None) -> DataFrame:
     """Queue of users to purge: userid, level, tier, cutoff.
 
     ``dormancy="any"`` follows the queue rule (some logon row is older than
     the cutoff); ``"latest"`` requires the latest logon to be older. A NULL in
     any guard column queues nobody; an empty guard protects nobody.
+    ``guard_summary`` is ``(rows, NULL rows)`` of the stacked guard column
+    when the caller knows it; otherwise it is counted.
     """
     if dormancy == "any":
         dormant = dormant_entities(users, logons, policy, as_of, clanless=True)
@@ -46,7 +49,7 @@ def purge_candidates(users: DataFrame, logons: DataFrame, guard_rows: DataFrame,
             .drop("last_logon")
     else:
         raise ValueError(f"unknown dormancy reading {dormancy!r}")
-    return not_in(dormant, "userid", guard_rows, "userid")
+    return not_in(dormant, "userid", guard_rows, "userid", guard_summary)
 
 
 def guard_null_total(guard_rows: DataFrame) -> int:

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 # Key sets up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_KEY_LIMIT = 2_000_000
 
+# An ordered limit sends up to n rows per partition to one task; below this
+# many rows in total that is cheaper than finding a threshold first.
+DIRECT_TOP_N_ROWS = 2_000_000
+
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """The rows a ``DELETE ... WHERE predicate`` keeps (FALSE or NULL)."""
@@ -36,7 +40,8 @@ def null_summary(values: DataFrame, column: str) -> tuple[int, int]:
     return int(row["n"]), int(row["nulls"])
 
 
-def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
+           right_summary: tuple[int, int] | None = None) -> DataFrame:
     """Rows of ``left`` whose key is ``NOT IN`` the right column, SQL style.
 
     * right empty: every left row is kept, NULL keys included;
@@ -46,10 +51,11 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     The right column's size and NULL count are measured first (one small
     aggregate), so the plan is an ordinary anti join that Spark may run as a
     sort-merge join, never a broadcast null-aware join; a NULL on the right
-    skips the join altogether.
+    skips the join altogether. A caller that knows ``(rows, NULL rows)`` of the
+    right column cheaper passes it as ``right_summary``.
     """
     values = right.select(F.col(right_key).alias("_nik"))
-    rows, nulls = null_summary(values, "_nik")
+    rows, nulls = right_summary if right_summary is not None else null_summary(values, "_nik")
     if rows == 0:
         return left
     if nulls > 0:
@@ -104,7 +110,8 @@ def first_n_keys(df: DataFrame, key: str, n: int, total: int | None = None) -> D
     to one task. Here an approximate quantile first picks a threshold that a
     little more than ``n`` rows lie under; only those rows reach the final sort.
     The result is exact: the threshold is widened until at least ``n`` rows
-    lie under it.
+    lie under it. When ``n`` times the partition count is small, the plain
+    ordered limit is used directly.
     """
     if n <= 0:
         return df.limit(0)
@@ -112,6 +119,8 @@ def first_n_keys(df: DataFrame, key: str, n: int, total: int | None = None) -> D
         total = df.count()
     if n >= total:
         return df
+    if n * df.rdd.getNumPartitions() <= DIRECT_TOP_N_ROWS:
+        return df.orderBy(F.asc_nulls_last(key)).limit(n)
     col = F.col(key)
     fraction = min(1.0, n / total * 1.02 + 1e-4)
     while fraction < 1.0:

@@ -9,7 +9,7 @@ from lapse.functions.time import plus_seconds, ts_lit
 from lapse.operators import candidates as ops
 from lapse.operators.dormancy import dormant_entities, tiered_users
 from lapse.operators.relational import keep_keys, not_in
-from lapse.plans.common import AS_OF, Tables, guard_frames, guard_rows
+from lapse.plans.common import AS_OF, Tables, guard_frames, guard_rows, guard_summary
 from lapse.policy import GAME_GUARDS, GAME_TIERS
 from lapse.sources.tables import EVENT_TIME
 
@@ -242,9 +242,10 @@ def candidate_queue(tables: Tables, as_of=AS_OF, dormancy: str = "any", swept: b
                     visible_at=None) -> DataFrame:
     """The purge queue with each user's level, tier and cutoff."""
     rows = guard_rows(tables, guards, swept, visible_at)
+    summary = guard_summary(tables, guards, swept, visible_at)
     return ops.purge_candidates(tables["users"],
                                 tables["userlogons"] if logons is None else logons,
-                                rows, policy, as_of, dormancy)
+                                rows, policy, as_of, dormancy, summary)
 
 
 def purge_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -77,3 +77,34 @@ def guard_rows(tables: Tables, guards=GAME_GUARDS, swept: bool = True,
                visible_at=None) -> DataFrame:
     """All guard columns stacked as ``(guard, userid)``."""
     return guard_values(guard_frames(tables, guards, swept, visible_at))
+
+
+def guard_summary(tables: Tables, guards=GAME_GUARDS, swept: bool = True, visible_at=None,
+                  sweep=GAME_SWEEP) -> tuple[int, int]:
+    """``(rows, NULL rows)`` of the stacked guard column, for SQL ``NOT IN``.
+
+    Both owner rules of the sweep drop NULL owners, so a swept column holds
+    none; the others' NULLs are counted on the raw columns in one pass of
+    plain scans. The row count only tells whether the stacked column is
+    empty, which matters to NULL left keys alone; users' ids are never NULL,
+    so an upper bound (the raw row count) serves.
+    """
+    parts = []
+    for guard in guards:
+        frame = tables[guard.table]
+        if visible_at is not None and guard.table in EVENT_TIME:
+            t = F.col(EVENT_TIME[guard.table])
+            frame = frame.where(t.isNull() | (t <= ts_lit(visible_at)))
+        drops_nulls = swept and any(
+            r.table == guard.table and r.column == guard.column
+            and r.kind in ("null_owner", "orphan") for r in sweep)
+        value = F.col(guard.column)
+        if drops_nulls:
+            value = F.coalesce(value, F.lit(0).cast("bigint"))
+        parts.append(frame.select(value.alias("userid")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    row = stacked.agg(F.count(F.lit(1)).alias("n"),
+                      (F.count(F.lit(1)) - F.count("userid")).alias("nulls")).first()
+    return int(row["n"]), int(row["nulls"])

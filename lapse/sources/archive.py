@@ -72,11 +72,13 @@ def insert_new(docs: DataFrame, path: str, order_by: list | None = None,
     anti join otherwise. Counts come from observed metrics of the one write.
     """
     spark = docs.sparkSession
-    existing = read_collection(spark, path, docs.schema).select(DOCUMENT_KEY)
-    archived = existing.join(docs.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").distinct()
-    archived, _ = checked_broadcast(archived, limit)
     watched, seen = counted(docs, "documents_extracted")
-    new = first_per_key(watched, DOCUMENT_KEY, order_by).join(archived, DOCUMENT_KEY, "left_anti")
+    new = first_per_key(watched, DOCUMENT_KEY, order_by)
+    if path_exists(spark, path):
+        existing = read_collection(spark, path, docs.schema).select(DOCUMENT_KEY)
+        archived = existing.join(docs.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").distinct()
+        archived, _ = checked_broadcast(archived, limit)
+        new = new.join(archived, DOCUMENT_KEY, "left_anti")
     new, kept = counted(new, "documents_inserted")
     append_documents(new, path)
     return InsertCounts(rows_seen(seen), rows_seen(kept))

@@ -80,6 +80,10 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
             f"{what}: stored columns {_shape(found)} differ from declared {_shape(declared)}")
 
 
+# Paths whose stored schema this process has already checked, per Spark application.
+_VERIFIED: set[tuple[str, str, str]] = set()
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -92,15 +96,18 @@ def read_table(
     ``verify`` picks how the stored schema is checked before reading:
     ``"footer"`` compares the schema Spark infers from the Parquet footer,
     ``"all"`` merges the footers of every file (a distributed job), and
-    ``"none"`` trusts the files.
+    ``"none"`` trusts the files. A path checked once is not checked again by
+    the same application.
     """
     declared = schema or GAME_SCHEMAS[name]
     path = table_path(root, name)
-    if verify != "none":
+    key = (spark.sparkContext.applicationId, path, verify)
+    if verify != "none" and key not in _VERIFIED:
         reader = spark.read
         if verify == "all":
             reader = reader.option("mergeSchema", "true")
         check_schema(reader.parquet(path).schema, declared, path)
+        _VERIFIED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.documents import decimals_to_double, rename_key, rows_to_documents
 from lapse.operators import candidates as cand
+from lapse.operators import relational
 from lapse.operators.purge import paced_batch_size
 from lapse.operators.relational import delete_where, first_n_keys, not_in
 from lapse.operators.sweep import purge_expired, purge_older_than, purge_orphans
@@ -159,15 +160,17 @@ def test_overlapping_tiers_are_rejected():
         TierPolicy((Tier("a", 0, 4, days=1), Tier("b", 3, 8, days=2)))
 
 
-def test_first_n_keys_matches_sorting(spark):
+def test_first_n_keys_matches_sorting(spark, monkeypatch):
     import random
 
     rng = random.Random(7)
     values = rng.sample(range(1, 10**9), 5000)
     df = spark.createDataFrame([(v,) for v in values], "userid bigint").repartition(7)
-    for n in (1, 37, 999, 4999, 5000, 7000):
-        got = ids(first_n_keys(df, "userid", n))
-        assert got == sorted(values)[:n]
+    for direct_limit in (relational.DIRECT_TOP_N_ROWS, 0):
+        monkeypatch.setattr(relational, "DIRECT_TOP_N_ROWS", direct_limit)
+        for n in (1, 37, 999, 4999, 5000, 7000):
+            got = ids(first_n_keys(df, "userid", n))
+            assert got == sorted(values)[:n]
 
 
 def test_tier_counts_list_every_tier(spark):
