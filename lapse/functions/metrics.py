@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ROWS = "rows"
 
 
-def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """``df`` with a row counter attached; read it after the action with ``rows_seen``."""
+def counted(df: DataFrame, name: str, **extra: Column) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter (and ``extra`` aggregates) attached.
+
+    Read them after the action with ``rows_seen`` and ``observed``.
+    """
     observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias(ROWS)), observation
+    metrics = [F.count(F.lit(1)).alias(ROWS)] + [value.alias(key) for key, value in extra.items()]
+    return df.observe(observation, *metrics), observation
 
 
 def rows_seen(observation: Observation) -> int:
@@ -23,9 +27,15 @@ def rows_seen(observation: Observation) -> int:
     counter included, by an empty relation, and no metrics row is reported.
     That case is zero rows.
     """
+    value = observed(observation, ROWS)
+    return 0 if value is None else int(value)
+
+
+def observed(observation: Observation, key: str):
+    """One observed aggregate; None when the counted subtree was pruned as empty."""
     try:
-        return int(observation.get[ROWS])
+        return observation.get[key]
     except Py4JJavaError as error:
         if "assertion failed" in str(error.java_exception):
-            return 0
+            return None
         raise

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.documents import rows_to_documents
-from lapse.functions.metrics import counted, rows_seen
+from lapse.functions.metrics import counted, observed, rows_seen
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
 from lapse.operators.purge import (
@@ -319,10 +319,12 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
         check_archive(tables, site, users, queue, queued, specs)
     size = n if n is not None else batch_size_for(queued, now)
     rows = min(size, queued)
-    tx = store.begin("purge", {"now": str(now), "queued": queued, "batch_size": size})
-    tx.write("batch", next_batch(queue, size, queued))
+    tx = store.begin("purge", {"now": str(now), "queued": queued, "batch_size": size},
+                     record_intent=True)
+    chosen, picked = counted(next_batch(queue, size, queued), "batch",
+                             first=F.min("userid"), last=F.max("userid"))
+    tx.write("batch", chosen)
     batch = tx.read("batch")
-    stats = batch.agg(F.min("userid").alias("first"), F.max("userid").alias("last")).first()
     watched, before = counted(users, "users_before")
     kept_users, after = counted(without_keys(watched, "id", batch, rows), "users_after")
     tx.write("users", kept_users)
@@ -332,8 +334,8 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     remaining = rows_seen(left)
     if commit:
         tx.commit({"purged": purged, "remaining": remaining, "resumed": resumed})
-    return PurgeResult(queued, size, purged, remaining, stats["first"], stats["last"], commit,
-                       resumed)
+    return PurgeResult(queued, size, purged, remaining, observed(picked, "first"),
+                       observed(picked, "last"), commit, resumed)
 
 
 def _purge_frame(spark: SparkSession, result: PurgeResult) -> DataFrame:

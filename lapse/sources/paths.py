@@ -1,20 +1,69 @@
-"""File-system questions asked through the cluster's Hadoop file system."""
+"""File-system operations through the cluster's Hadoop file system.
+
+Used for small metadata only (existence checks and commit records); table data
+is always read and written by Spark.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (local, HDFS or object store alike)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (local, HDFS or object store alike)."""
+    fs, hadoop_path = _fs(spark, path)
     return fs.exists(hadoop_path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _fs(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Publish a small text file whole: written under a hidden name, then renamed.
+
+    Readers that skip names starting with ``.`` never see a partial file, and
+    an existing file of that name is never replaced.
+    """
+    fs, target = _fs(spark, f"{folder}/{name}")
+    _, hidden = _fs(spark, f"{folder}/.{name}.tmp")
+    stream = fs.create(hidden, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if fs.exists(target) or not fs.rename(hidden, target):
+        fs.delete(hidden, False)
+        raise FileExistsError(f"{folder}/{name} already exists")
+
+
+def read_small_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """Name -> text of the visible files of ``folder`` ending in ``suffix``."""
+    fs, hadoop_folder = _fs(spark, folder)
+    if not fs.exists(hadoop_folder):
+        return {}
+    jvm = spark.sparkContext._jvm
+    out = {}
+    for status in fs.listStatus(hadoop_folder):
+        name = status.getPath().getName()
+        if name.startswith(".") or not name.endswith(suffix):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        out[name] = "\n".join(lines)
+    return out

@@ -1,43 +1,41 @@
 """Committed job state: versioned tables that change together or not at all.
 
-A job run writes each output table to a folder of its own and then records a
-commit: a one-file Parquet dataset under ``_commits`` listing the folders.
-Readers see only committed folders, so a run that stops midway leaves the
-previous state intact, and several tables (users and the purge queue) change
-atomically. Before writing, a run records its intent under ``_intents``; an
-intent without a commit marks an unfinished run.
-
-Every folder is new (``errorifexists``), so no write ever replaces data that
-a plan may still be reading.
+A job run writes each output table to a folder of its own and then publishes a
+commit record: a small JSON file under ``_commits`` naming the folders. Readers
+see only committed folders, so a run that stops midway leaves the previous
+state intact, and several tables (users and the purge queue) change at once.
+A run that must be resumable first publishes an intent under ``_intents``; an
+intent newer than the latest commit marks a run that stopped before committing.
+
+Every data folder is new (``errorifexists``), so no write ever replaces data
+that a plan may still be reading. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapse.sources.paths import path_exists
+from lapse.sources.paths import read_small_files, write_small_file
 
-COMMIT_SCHEMA = "table string, path string, kind string, note string"
-INTENT_SCHEMA = "kind string, note string"
+RECORD = re.compile(r"^v(\d+)-([0-9a-f]+)\.json$")
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.schema(f"{schema}, v int, attempt string") \
-            .option("basePath", path).parquet(f"{path}/v=*/attempt=*")
-    except AnalysisException as error:
-        condition = getattr(error, "getCondition", None) or getattr(error, "getErrorClass")
-        if condition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def _record_name(version: int, attempt: str) -> str:
+    return f"v{version:08d}-{attempt}.json"
+
+
+def _records(spark: SparkSession, folder: str) -> list[tuple[int, str, dict]]:
+    out = []
+    for name, text in read_small_files(spark, folder, ".json").items():
+        match = RECORD.match(name)
+        if match:
+            out.append((int(match.group(1)), match.group(2), json.loads(text)))
+    return sorted(out, key=lambda r: (r[0], r[1]))
 
 
 @dataclass
@@ -49,7 +47,7 @@ class Commit:
 
 
 class StateStore:
-    """Versioned, committed tables under one root folder (one writer at a time)."""
+    """Versioned, committed tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,29 +62,17 @@ class StateStore:
     def intents_path(self) -> str:
         return f"{self.root}/_intents"
 
-    def _commit_rows(self):
-        log = _read_log(self.spark, self.commits_path, COMMIT_SCHEMA)
-        return [] if log is None else log.collect()
-
     def history(self) -> list[Commit]:
-        """All commits in version order (the commit log is small: one row per table).
+        """All commits in version order.
 
         The log is read once per store object; this store's own commits are
-        added as they happen (one writer at a time).
+        added as they happen.
         """
         if self._history is None:
-            self._history = self._read_history()
+            self._history = [Commit(v, r["kind"], r.get("note", {}), r.get("tables", {}))
+                             for v, _, r in _records(self.spark, self.commits_path)]
         return list(self._history)
 
-    def _read_history(self) -> list[Commit]:
-        by_version: dict[int, Commit] = {}
-        for row in self._commit_rows():
-            commit = by_version.setdefault(
-                row["v"], Commit(row["v"], row["kind"], json.loads(row["note"] or "{}"), {}))
-            if row["table"]:
-                commit.tables[row["table"]] = row["path"]
-        return [by_version[v] for v in sorted(by_version)]
-
     def latest_version(self) -> int:
         history = self.history()
         return history[-1].version if history else 0
@@ -114,18 +100,21 @@ class StateStore:
 
     def unfinished(self) -> list[dict]:
         """Intents newer than the latest commit: runs that stopped before committing."""
-        log = _read_log(self.spark, self.intents_path, INTENT_SCHEMA)
-        if log is None:
-            return []
         latest = self.latest_version()
-        rows = log.where(F.col("v") > latest).collect()
-        return [{"version": r["v"], "attempt": r["attempt"], "kind": r["kind"],
-                 **json.loads(r["note"] or "{}")} for r in rows]
+        return [{"version": v, "attempt": a, **record}
+                for v, a, record in _records(self.spark, self.intents_path) if v > latest]
+
+    def begin(self, kind: str, note: dict | None = None, record_intent: bool = False) -> "Transaction":
+        """Start a run that writes new table versions.
 
-    def begin(self, kind: str, note: dict | None = None) -> "Transaction":
+        ``record_intent`` leaves a trace before anything is written, so that a
+        later run can tell that this one stopped before committing.
+        """
         tx = Transaction(self, self.latest_version() + 1, uuid.uuid4().hex[:12], kind,
                          dict(note or {}))
-        tx.record_intent()
+        if record_intent:
+            write_small_file(self.spark, self.intents_path, _record_name(tx.version, tx.attempt),
+                             json.dumps({"kind": kind, "note": tx.note}, default=str))
         return tx
 
 
@@ -141,12 +130,6 @@ class Transaction:
     def path(self, table: str) -> str:
         return f"{self.store.root}/{table}/v={self.version:08d}-{self.attempt}"
 
-    def record_intent(self) -> None:
-        spark = self.store.spark
-        spark.createDataFrame([(self.kind, json.dumps(self.note, default=str))], INTENT_SCHEMA) \
-            .coalesce(1).write.mode("errorifexists") \
-            .parquet(f"{self.store.intents_path}/v={self.version}/attempt={self.attempt}")
-
     def write(self, table: str, df: DataFrame) -> str:
         """Write a new version of ``table``; visible only after ``commit``."""
         path = self.path(table)
@@ -167,12 +150,11 @@ class Transaction:
     def commit(self, note: dict | None = None) -> Commit:
         """Make every table written in this run visible at once."""
         self.note.update(note or {})
-        text = json.dumps(self.note, default=str)
-        rows = [(t, p, self.kind, text) for t, p in sorted(self.tables.items())] or \
-            [(None, None, self.kind, text)]
-        spark = self.store.spark
-        spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists") \
-            .parquet(f"{self.store.commits_path}/v={self.version}/attempt={self.attempt}")
-        commit = Commit(self.version, self.kind, json.loads(text), dict(self.tables))
+        record = json.loads(json.dumps(
+            {"kind": self.kind, "note": self.note, "tables": dict(sorted(self.tables.items()))},
+            default=str))
+        write_small_file(self.store.spark, self.store.commits_path,
+                         _record_name(self.version, self.attempt), json.dumps(record))
+        commit = Commit(self.version, self.kind, record["note"], record["tables"])
         self.store._history = self.store.history() + [commit]
         return commit
