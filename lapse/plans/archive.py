@@ -18,7 +18,7 @@ from lapse.sources.tables import GAME_SCHEMAS, read_table, table_path
 
 QUEUE_SQL = f"SELECT userid FROM ({PURGE_QUEUE_SQL}) q"
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- the same results as SQL statements (DuckDB), checked by the tests -----------
 
 TABLE_SCAN_SQL = "SELECT id, userid, item, price, acquired, attrs FROM inventory"
 

@@ -16,7 +16,7 @@ from lapse.sources.tables import EVENT_TIME
 SAMPLE_FRACTION = 0.05
 SAMPLE_SEED = 20260701
 
-# --- reference SQL (DuckDB), in the literal form of the retention rules -------
+# --- the same results as SQL statements (DuckDB), checked by the tests -----------
 
 SWEPT_GUARD_TABLES_SQL = """
 n24 AS (SELECT * FROM nonstop24payments WHERE userid IS NOT NULL),

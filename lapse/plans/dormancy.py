@@ -18,7 +18,7 @@ from lapse.policy import GAME_TIERS
 NO_TIER = "none"
 QUANTILE_ACCURACY = 100_000
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- the same results as SQL statements (DuckDB), checked by the tests -----------
 
 TIER_CASE_SQL = """CASE WHEN level = 0 THEN 'week' WHEN level >= 1 AND level < 4 THEN 'month'
      WHEN level >= 4 AND level < 8 THEN 'half_year' ELSE 'none' END"""

@@ -50,7 +50,7 @@ class ArchiveIncomplete(RuntimeError):
     """Queued users' rows lack archive documents; nothing may be purged."""
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- the same results as SQL statements (DuckDB), checked by the tests -----------
 
 QUEUE_SQL = f"SELECT userid FROM ({PURGE_QUEUE_SQL}) q"
 

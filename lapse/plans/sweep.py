@@ -32,7 +32,7 @@ OWNER_COLUMNS = (
 
 REPORT_SCHEMA = "rule int, table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
 
-# --- reference SQL (DuckDB), the delete statements read as selects --------------
+# --- the same results as SQL statements (DuckDB), checked by the tests -----------
 
 PURGE_NULL_KEYS_SQL = "SELECT * FROM nonstop24payments WHERE NOT (userid IS NULL)"
 

@@ -17,7 +17,7 @@ from lapse.streaming.source import StreamPaths, file_sink, run_available, stream
 
 QUARANTINE_SCHEMA = "id bigint, userid bigint, reason string"
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- the same results as SQL statements (DuckDB), checked by the tests -----------
 
 STREAM_IPTABLE_RETENTION_SQL = """
 SELECT * FROM iptable

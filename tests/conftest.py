@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables, a DuckDB oracle."""
+"""Shared fixtures: a local Spark session and the folder of test tables."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ import pytest
 
 from lapse.plans import archive, candidates, dormancy
 from tests.conftest import sf
-from tests.oracle import duck
+from tests.duckdb_check import duck
 
 NEAREST_RANK_SQL = """
 WITH latest AS (

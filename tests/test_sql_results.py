@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same tables."""
+"""Every query with an SQL statement of its result matches DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import pytest
 from lapse.plans import archive, candidates, dormancy, jobs, sweep
 from lapse.streaming import guards, logons, retention
 from tests.conftest import sf
-from tests.oracle import assert_same, duck
+from tests.duckdb_check import assert_same, duck
 
-# (query function, its reference SQL)
+# (query function, the SQL statement of its result)
 CASES = {
     "table_scan": (archive.table_scan, archive.TABLE_SCAN_SQL),
     "archive_scan": (archive.archive_scan, archive.ARCHIVE_SCAN_SQL),
@@ -88,7 +88,7 @@ def con():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, con, name):
+def test_matches_sql_statement(spark, con, name):
     query, sql = CASES[name]
     assert_same(query(spark, sf("0.01")), con, sql)
 
