@@ -420,3 +420,46 @@ def approx_distinct_guarded_users(spark: SparkSession, root: str, rsd: float = 0
     rows = guard_rows(Tables(spark, root))
     return rows.where(F.col("userid").isNotNull()) \
         .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("guarded_users"))
+
+
+PURGE_VALUE_BY_TIER_SQL = f"""
+WITH queue AS ({PURGE_QUEUE_SQL}),
+cash AS (SELECT q.tier, c.balance FROM queue q JOIN usercash c ON c.userid = q.userid),
+items AS (SELECT q.tier, i.price FROM queue q JOIN inventory i ON i.userid = q.userid)
+SELECT t.tier,
+  CAST((SELECT count(*) FROM queue q WHERE q.tier = t.tier) AS BIGINT) AS candidates,
+  CAST(coalesce((SELECT sum(balance) FROM cash c WHERE c.tier = t.tier), 0) AS DECIMAL(22,2))
+    AS balance,
+  CAST((SELECT count(*) FROM items i WHERE i.tier = t.tier) AS BIGINT) AS items,
+  CAST(coalesce((SELECT sum(price) FROM items i WHERE i.tier = t.tier), 0) AS DECIMAL(22,2))
+    AS items_value
+FROM (VALUES ('week'), ('month'), ('half_year')) t(tier)
+"""
+
+
+def purge_value_by_tier(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Per dormancy tier: candidates, their wallet total, item count and item value.
+
+    The money a purge moves into the archive, for sizing a purge before it
+    runs. Wallets and items are filtered to queued owners first (a broadcast
+    semi join when the queue is small), then summed per owner and per tier.
+    """
+    tables = Tables(spark, root)
+    queue = candidate_queue(tables, as_of).select("userid", "tier").checkpoint()
+    queued = queue.count()
+    cash = keep_keys(tables["usercash"], "userid", queue, "userid", rows=queued) \
+        .groupBy("userid").agg(F.sum("balance").alias("balance"))
+    items = keep_keys(tables["inventory"], "userid", queue, "userid", rows=queued) \
+        .groupBy("userid").agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("value"))
+    per_user = queue.join(cash, "userid", "left").join(items, "userid", "left")
+    per_tier = per_user.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("candidates"), F.sum("balance").alias("balance"),
+        F.sum("items").alias("items"), F.sum("value").alias("items_value"))
+    dim = spark.createDataFrame([(t, i) for i, t in enumerate(GAME_TIERS.names)],
+                                "tier string, tier_order int")
+    return dim.join(F.broadcast(per_tier), "tier", "left").select(
+        "tier",
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.coalesce("balance", F.lit(0)).cast("decimal(22,2)").alias("balance"),
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("items_value", F.lit(0)).cast("decimal(22,2)").alias("items_value"))

@@ -34,6 +34,7 @@ from lapse.plans.candidates import (
 )
 from lapse.plans.common import AS_OF, Tables
 from lapse.plans.site import Site, adopt_archive, new_site
+from lapse.operators.relational import BROADCAST_KEY_LIMIT
 from lapse.policy import GAME_BACKUP, GAME_TIERS, PURGE_PERIOD_SECONDS
 from lapse.sources.archive import insert_new
 
@@ -417,3 +418,41 @@ def purge_progress(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE_B
     store_queue(site, candidate_queue(tables, as_of), as_of)
     run_purge(tables, site, as_of, n=n, require_archive=False)
     return queue_progress(site.store.read("queue"))
+
+
+RESTORE_PURGED_USERS_SQL = f"""
+WITH batch AS ({PURGE_BATCH_SQL})
+SELECT a._id AS id, a.name, a.level, a.clanid, a.registered
+FROM archive_users a WHERE a._id IN (SELECT userid FROM batch)
+UNION ALL
+SELECT u.id, u.name, u.level, u.clanid, u.registered
+FROM users u WHERE u.id IN (SELECT userid FROM batch)
+  AND u.id NOT IN (SELECT _id FROM archive_users)
+"""
+
+
+def restore_users(site: Site, tables: Tables, purged: DataFrame, purged_rows: int) -> DataFrame:
+    """The users rows of ``purged`` ids rebuilt from the users collection.
+
+    Each restored row is the archived copy (the first one written), with
+    ``_id`` renamed back to ``id`` and the users table's column order.
+    """
+    documents = site.collection(tables, "users", "id")
+    keys = purged.select(F.col("userid").alias("_id"))
+    if purged_rows <= BROADCAST_KEY_LIMIT:
+        keys = F.broadcast(keys)
+    restored = documents.join(keys, "_id", "left_semi").withColumnRenamed("_id", "id")
+    return restored.select(*[c for c in tables["users"].columns])
+
+
+def restore_purged_users(spark: SparkSession, root: str, as_of=AS_OF,
+                         n: int = PURGE_BATCH_ROWS) -> DataFrame:
+    """Undo a purge from the archive: back up, purge one batch, rebuild its users rows.
+
+    Shows that the archive alone suffices to restore what a purge removed.
+    """
+    tables = Tables(spark, root)
+    site = prepared_site(tables, "restore")
+    run_backup(tables, site, as_of)
+    result = run_purge(tables, site, as_of, n=n)
+    return restore_users(site, tables, site.store.read("batch"), min(n, result.queued))
