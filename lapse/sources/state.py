@@ -92,6 +92,17 @@ class StateStore:
             return default
         return self.spark.read.parquet(path)
 
+    def read_all(self, table: str, schema) -> DataFrame:
+        """Every committed version of ``table`` together, for tables kept as a log."""
+        paths = [c.tables[table] for c in self.history() if table in c.tables]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def has_note(self, key: str, value) -> bool:
+        """Whether some commit recorded ``value`` under ``key`` (a replayed batch id)."""
+        return any(c.note.get(key) == value for c in self.history())
+
     def last_commit(self, kind: str) -> Commit | None:
         for commit in reversed(self.history()):
             if commit.kind == kind:
@@ -130,10 +141,13 @@ class Transaction:
     def path(self, table: str) -> str:
         return f"{self.store.root}/{table}/v={self.version:08d}-{self.attempt}"
 
-    def write(self, table: str, df: DataFrame) -> str:
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of ``table``; visible only after ``commit``."""
         path = self.path(table)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self.tables[table] = path
         return path
 

@@ -1,17 +1,22 @@
 """Continuous sweep rules: address retention, key expiry and log quarantine.
 
-The rules are the batch operators of ``lapse.operators.sweep`` applied to a
-streaming DataFrame; none needs state, so late rows are judged like any other.
+The retention rules are the batch operators of ``lapse.operators.sweep``
+applied to a streaming DataFrame; none needs state, so late rows are judged
+like any other. The payment log is screened per micro-batch against the users
+table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lapse.operators.relational import checked_broadcast
 from lapse.operators.sweep import expired_rows, purge_older_than
 from lapse.plans.common import AS_OF
 from lapse.policy import GAME_SWEEP
+from lapse.sources.state import StateStore
 from lapse.sources.tables import GAME_SCHEMAS, read_table
 from lapse.streaming.source import StreamPaths, file_sink, run_available, stream_paths, table_stream
 
@@ -48,17 +53,46 @@ def auth_key_expiry_stream(stream: DataFrame, as_of=AS_OF) -> DataFrame:
     return expired_rows(stream, "exparedate", as_of).select("id", "userid", "exparedate")
 
 
-def payment_log_screen(stream: DataFrame, users: DataFrame) -> DataFrame:
+def payment_log_screen(batch: DataFrame, users: DataFrame) -> DataFrame:
     """Tag each log row ``passed``, ``null_owner`` or ``orphan`` against the users table.
 
-    ``users`` is a static table whose ``id`` is unique; each micro-batch is
-    joined with its current contents.
+    Only the batch's distinct owners are looked up: counted, broadcast when
+    few, and used to filter a scan of ``users.id`` where it lies, so neither
+    the users table nor the wide log rows are shuffled for the check.
     """
-    known = users.select(F.col("id").alias("_known_id"))
-    joined = stream.join(known, stream["userid"] == known["_known_id"], "left")
+    owners = batch.select("userid").where(F.col("userid").isNotNull()).distinct()
+    owners, small = checked_broadcast(owners)
+    known = users.select(F.col("id").alias("userid")).join(owners, "userid", "left_semi") \
+        .distinct().withColumn("_known", F.lit(True))
+    known = F.broadcast(known) if small else known
+    joined = batch.join(known, "userid", "left")
     verdict = F.when(F.col("userid").isNull(), F.lit("null_owner")) \
-        .when(F.col("_known_id").isNull(), F.lit("orphan")).otherwise(F.lit("passed"))
-    return joined.select(*[F.col(c) for c in stream.columns], verdict.alias("verdict"))
+        .when(F.col("_known").isNull(), F.lit("orphan")).otherwise(F.lit("passed"))
+    return joined.select(*[F.col(c) for c in batch.columns], verdict.alias("verdict"))
+
+
+class PaymentLogScreen:
+    """``foreachBatch`` handler: screen one micro-batch and commit it once.
+
+    Passed and quarantined rows are written apart (``verdict=`` folders) as a
+    new version of the screened log; the micro-batch id is recorded with the
+    commit, so a batch replayed after a failure changes nothing.
+    """
+
+    def __init__(self, store: StateStore, users: DataFrame):
+        self.store = store
+        self.users = users
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.has_note("batch_id", batch_id):
+            return
+        batch.persist()
+        try:
+            tx = self.store.begin("screen", {"batch_id": batch_id})
+            tx.write("screened", payment_log_screen(batch, self.users), partition_by=["verdict"])
+            tx.commit()
+        finally:
+            batch.unpersist()
 
 
 def run_iptable_retention(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF,
@@ -74,11 +108,20 @@ def run_auth_key_expiry(spark: SparkSession, root: str, paths: StreamPaths, as_o
 
 
 def run_payment_log_quarantine(spark: SparkSession, root: str, paths: StreamPaths,
-                               users: DataFrame | None = None, once: bool = False) -> None:
-    """Passed and quarantined rows land in separate ``verdict=`` folders of one sink."""
-    stream = table_stream(spark, root, "paymentsystemslog")
+                               users: DataFrame | None = None, once: bool = False,
+                               max_files_per_trigger: int | None = None) -> StateStore:
+    """Screen the payment log stream; returns the store holding the screened rows."""
+    stream = table_stream(spark, root, "paymentsystemslog", max_files_per_trigger)
     users = users if users is not None else read_table(spark, root, "users")
-    run_available(file_sink(payment_log_screen(stream, users), paths, ["verdict"]), once)
+    store = StateStore(spark, paths.table)
+    writer = stream.writeStream.foreachBatch(PaymentLogScreen(store, users)) \
+        .option("checkpointLocation", paths.checkpoint)
+    run_available(writer, once)
+    return StateStore(spark, paths.table)
+
+
+SCREENED_SCHEMA = StructType(GAME_SCHEMAS["paymentsystemslog"].fields
+                             + [StructField("verdict", StringType(), True)])
 
 
 def read_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -102,7 +145,7 @@ def stream_auth_key_expiry(spark: SparkSession, root: str) -> DataFrame:
 def stream_payment_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Payment log rows diverted to quarantine as they stream in: id, userid, reason."""
     paths = stream_paths(spark, "stream-payment-quarantine")
-    run_payment_log_quarantine(spark, root, paths)
-    sink = read_sink(spark, paths)
-    return sink.where(F.col("verdict") != "passed") \
+    store = run_payment_log_quarantine(spark, root, paths)
+    screened = store.read_all("screened", SCREENED_SCHEMA)
+    return screened.where(F.col("verdict") != "passed") \
         .select("id", "userid", F.col("verdict").alias("reason"))

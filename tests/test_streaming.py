@@ -55,3 +55,32 @@ def test_latest_logon_upsert_restarts(spark, scratch):
         if t is not None and (expected[u] is None or t > expected[u]):
             expected[u] = t
     assert got == expected
+
+
+def test_payment_log_quarantine_restarts(spark, scratch):
+    from lapse.streaming.retention import (
+        SCREENED_SCHEMA,
+        PaymentLogScreen,
+        run_payment_log_quarantine,
+    )
+
+    users = spark.createDataFrame([(i, f"user{i}", 1, None, None) for i in range(20)],
+                                  GAME_SCHEMAS["users"])
+    rows = []
+    for i in range(90):
+        owner = None if i % 13 == 0 else (10_000 + i if i % 7 == 0 else i % 20)
+        rows.append((i, owner, "card", None, None, "payload"))
+    source = f"{scratch}/db/paymentsystemslog.parquet"
+    spark.createDataFrame(rows, GAME_SCHEMAS["paymentsystemslog"]).repartition(4).write.parquet(source)
+    paths = StreamPaths(f"{scratch}/stream")
+    run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, once=True, max_files_per_trigger=1)
+    store = run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, max_files_per_trigger=1)
+    screened = store.read_all("screened", SCREENED_SCHEMA).collect()
+    assert sorted(r["id"] for r in screened) == list(range(90))
+    expected = {i: ("null_owner" if o is None else "orphan" if o >= 20 else "passed")
+                for i, o, *_ in rows}
+    assert {r["id"]: r["verdict"] for r in screened} == expected
+    versions = len(store.history())
+    replay = spark.read.schema(GAME_SCHEMAS["paymentsystemslog"]).parquet(source)
+    PaymentLogScreen(store, users)(replay, 0)
+    assert len(store.history()) == versions
