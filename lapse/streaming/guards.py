@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from lapse.operators.relational import checked_broadcast
 from lapse.operators.sweep import purge_null_keys
 from lapse.policy import GAME_GUARDS, GAME_SWEEP
+from lapse.sources.state import StateStore
 from lapse.sources.tables import read_table
-from lapse.streaming.source import StreamPaths, file_sink, run_available, stream_paths, table_stream
+from lapse.streaming.source import StreamPaths, run_available, stream_paths, table_stream
+
+KEY_SCHEMA = StructType([StructField("userid", LongType(), True)])
 
 STREAM_GUARD_KEYS_SQL = """
 WITH n24 AS (SELECT * FROM nonstop24payments WHERE userid IS NOT NULL),
@@ -24,43 +29,95 @@ SELECT DISTINCT userid FROM (
 """
 
 
-def guard_key_stream(spark: SparkSession, root: str, users: DataFrame, guards=GAME_GUARDS,
-                     sweep=GAME_SWEEP) -> DataFrame:
-    """Distinct guard values as a stream: one row per new value, NULL once.
+def guard_value_stream(spark: SparkSession, root: str, guards=GAME_GUARDS,
+                       sweep=GAME_SWEEP, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The guard columns of all guard tables as one stream of ``(guard, userid)``.
 
-    The sweep's owner rules apply as rows arrive (NULL owners dropped, owners
-    missing from the static ``users`` table dropped). Streaming deduplication
-    keeps the seen values in the state store: one entry per protected id.
+    The sweep's NULL-owner rules apply here, row by row; orphan rules need the
+    users table and are applied per micro-batch.
     """
     streams: dict[str, DataFrame] = {}
     parts = []
     for guard in guards:
         if guard.table not in streams:
-            streams[guard.table] = table_stream(spark, root, guard.table)
-        frame = streams[guard.table].select(F.col(guard.column).alias("userid"))
-        for rule in sweep:
-            if rule.table != guard.table or rule.column != guard.column:
-                continue
-            if rule.kind == "null_owner":
-                frame = purge_null_keys(frame, "userid")
-            elif rule.kind == "orphan":
-                parents = users.select(F.col(rule.parent_key).alias("userid"))
-                frame = frame.join(parents, "userid", "left_semi")
+            streams[guard.table] = table_stream(spark, root, guard.table, max_files_per_trigger)
+        frame = streams[guard.table].select(F.lit(guard.name).alias("guard"),
+                                            F.col(guard.column).alias("userid"))
+        if any(r.kind == "null_owner" and r.table == guard.table and r.column == guard.column
+               for r in sweep):
+            frame = purge_null_keys(frame, "userid")
         parts.append(frame)
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    return stacked.dropDuplicates(["userid"])
+    return stacked
+
+
+def new_guard_keys(batch: DataFrame, users: DataFrame, stored: DataFrame, orphan_guards: list[str],
+                   null_stored: bool) -> DataFrame:
+    """The distinct ids of a micro-batch that the stored set does not hold yet.
+
+    Orphan-ruled guards keep only owners found in ``users``; the lookup uses
+    the batch's distinct owners, broadcast when few, so ``users`` is filtered
+    where it lies. Known ids are found the same way against the stored set.
+    NULL is added once, the first time a kept value is NULL.
+    """
+    ruled = batch.where(F.col("guard").isin(orphan_guards))
+    owners = ruled.select("userid").where(F.col("userid").isNotNull()).distinct()
+    owners, _ = checked_broadcast(owners)
+    known = users.select(F.col("id").alias("userid")).join(owners, "userid", "left_semi")
+    kept = batch.where(~F.col("guard").isin(orphan_guards)).select("userid") \
+        .unionByName(ruled.join(known, "userid", "left_semi").select("userid"))
+    keys = kept.where(F.col("userid").isNotNull()).distinct()
+    keys, small = checked_broadcast(keys)
+    present = stored.where(F.col("userid").isNotNull()).join(keys, "userid", "left_semi")
+    new = keys.join(F.broadcast(present) if small else present, "userid", "left_anti")
+    if not null_stored and kept.where(F.col("userid").isNull()).limit(1).count() > 0:
+        new = new.unionByName(batch.sparkSession.createDataFrame([(None,)], KEY_SCHEMA))
+    return new
+
+
+class GuardKeySet:
+    """``foreachBatch`` handler: add a micro-batch's new ids to the stored set, once."""
+
+    def __init__(self, store: StateStore, users: DataFrame, orphan_guards: list[str]):
+        self.store = store
+        self.users = users
+        self.orphan_guards = orphan_guards
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.has_note("batch_id", batch_id):
+            return
+        batch.persist()
+        try:
+            null_stored = self.store.has_note("null_stored", True)
+            stored = self.store.read_all("keys", KEY_SCHEMA)
+            new = new_guard_keys(batch, self.users, stored, self.orphan_guards, null_stored)
+            tx = self.store.begin("guard_keys", {"batch_id": batch_id})
+            tx.write("keys", new)
+            has_null = tx.read("keys").where(F.col("userid").isNull()).limit(1).count() > 0
+            tx.commit({"null_stored": null_stored or has_null})
+        finally:
+            batch.unpersist()
 
 
 def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
-                   users: DataFrame | None = None, once: bool = False) -> None:
+                   users: DataFrame | None = None, once: bool = False,
+                   max_files_per_trigger: int | None = None) -> StateStore:
     users = users if users is not None else read_table(spark, root, "users")
-    run_available(file_sink(guard_key_stream(spark, root, users), paths), once)
+    orphan_guards = [g.name for g in GAME_GUARDS
+                     if any(r.kind == "orphan" and r.table == g.table and r.column == g.column
+                            for r in GAME_SWEEP)]
+    store = StateStore(spark, paths.table)
+    writer = guard_value_stream(spark, root, max_files_per_trigger=max_files_per_trigger) \
+        .writeStream \
+        .foreachBatch(GuardKeySet(store, users, orphan_guards)) \
+        .option("checkpointLocation", paths.checkpoint)
+    run_available(writer, once)
+    return StateStore(spark, paths.table)
 
 
 def stream_guard_keys(spark: SparkSession, root: str) -> DataFrame:
     """The protected ids kept by a stream over the five guard tables."""
     paths = stream_paths(spark, "stream-guard-keys")
-    run_guard_keys(spark, root, paths)
-    return spark.read.schema("userid bigint").parquet(paths.sink)
+    return run_guard_keys(spark, root, paths).read_all("keys", KEY_SCHEMA)

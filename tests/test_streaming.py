@@ -84,3 +84,31 @@ def test_payment_log_quarantine_restarts(spark, scratch):
     replay = spark.read.schema(GAME_SCHEMAS["paymentsystemslog"]).parquet(source)
     PaymentLogScreen(store, users)(replay, 0)
     assert len(store.history()) == versions
+
+
+def test_guard_key_set_restarts(spark, scratch):
+    from lapse.streaming.guards import KEY_SCHEMA, run_guard_keys
+
+    users = spark.createDataFrame([(i, f"user{i}", 1, None, None) for i in range(30)],
+                                  GAME_SCHEMAS["users"])
+    db = f"{scratch}/db"
+
+    def store(name, rows):
+        spark.createDataFrame(rows, GAME_SCHEMAS[name]).repartition(2).write \
+            .parquet(f"{db}/{name}.parquet")
+
+    store("cashtransfer", [(i, i % 7, None if i == 5 else 20 + i % 3, None, None) for i in range(12)])
+    store("log_cash_gold", [(i, 3 + i % 4, 1, "gold", None) for i in range(8)])
+    store("payments_app_store", [(i, 9, "gem", None, None, None) for i in range(4)])
+    store("nonstop24payments", [(i, None if i % 2 else 11, None, None, "t") for i in range(6)])
+    store("paymentsystemslog", [(i, 5000 + i if i % 3 == 0 else 12 + i, "card", None, None, "")
+                                for i in range(9)])
+    paths = StreamPaths(f"{scratch}/stream")
+    run_guard_keys(spark, db, paths, users, once=True, max_files_per_trigger=1)
+    result = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1)
+    got = [r["userid"] for r in result.read_all("keys", KEY_SCHEMA).collect()]
+    expected = ({i % 7 for i in range(12)} | {20 + i % 3 for i in range(12) if i != 5}
+                | {3 + i % 4 for i in range(8)} | {9, 11} | {12 + i for i in range(9) if i % 3})
+    assert len(got) == len(set(got))
+    assert sorted(v for v in got if v is not None) == sorted(expected)
+    assert got.count(None) == 1
