@@ -12,7 +12,11 @@ ROWS = "rows"
 def counted(df: DataFrame, name: str, **extra: Column) -> tuple[DataFrame, Observation]:
     """``df`` with a row counter (and ``extra`` aggregates) attached.
 
-    Read them after the action with ``rows_seen`` and ``observed``.
+    Attach it to the frame that is written, as its last step, and read it
+    after the write with ``rows_seen`` and ``observed``. A counter placed
+    deeper in a plan is not reliable: the optimizer may move joins below it,
+    and adaptive execution drops the metrics of a stage it later replaces by
+    an empty relation.
     """
     observation = Observation(name)
     metrics = [F.count(F.lit(1)).alias(ROWS)] + [value.alias(key) for key, value in extra.items()]
@@ -20,12 +24,11 @@ def counted(df: DataFrame, name: str, **extra: Column) -> tuple[DataFrame, Obser
 
 
 def rows_seen(observation: Observation) -> int:
-    """The observed row count.
+    """The observed row count of a written frame.
 
-    When adaptive execution proves at run time that a subtree is empty (for
-    instance a semi join against an empty queue), it replaces the subtree,
-    counter included, by an empty relation, and no metrics row is reported.
-    That case is zero rows.
+    When adaptive execution proves at run time that the output is empty, it
+    replaces the plan, counter included, by an empty relation and no metrics
+    row is reported: zero rows were written.
     """
     value = observed(observation, ROWS)
     return 0 if value is None else int(value)

@@ -326,12 +326,12 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
                              first=F.min("userid"), last=F.max("userid"))
     tx.write("batch", chosen)
     batch = tx.read("batch")
-    watched, before = counted(users, "users_before")
-    kept_users, after = counted(without_keys(watched, "id", batch, rows), "users_after")
+    before = users.count()
+    kept_users, after = counted(without_keys(users, "id", batch, rows), "users_after")
     tx.write("users", kept_users)
     kept_queue, left = counted(without_keys(queue, "userid", batch, rows), "queue_after")
     tx.write("queue", kept_queue)
-    purged = rows_seen(before) - rows_seen(after)
+    purged = before - rows_seen(after)
     remaining = rows_seen(left)
     if commit:
         tx.commit({"purged": purged, "remaining": remaining, "resumed": resumed})
@@ -402,11 +402,12 @@ def purge_dependents(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE
     tx = site.store.begin("dependents", {"batch_size": n})
     counts = []
     for name in ("usercash", "inventory"):
-        table, seen = counted(tables[name], f"{name}_before")
+        table = tables[name]
+        before = table.count()
         survivors, kept = counted(without_keys(table, "userid", batch, min(n, result.queued)),
                                   f"{name}_kept")
         tx.write(name, survivors)
-        counts.append((name, rows_seen(seen) - rows_seen(kept), rows_seen(kept)))
+        counts.append((name, before - rows_seen(kept), rows_seen(kept)))
     tx.commit()
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")
 

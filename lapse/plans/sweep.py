@@ -108,26 +108,28 @@ def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     """Apply the ordered rules at one ``as_of`` and write each swept table once.
 
     Each table is written to ``<out_root>/<table>.parquet``, a new folder
-    (never over its input). Counts before and after each rule are collected
-    by observed metrics during the write, so no table is scanned twice.
-    Tables without a rule are not rewritten.
+    (never over its input). The rows each rule sees are counted first (count
+    jobs read no columns of a plain scan, and only the filtered columns of a
+    partly swept table); the rows left after a table's last rule are observed
+    during its write. Tables without a rule are not rewritten.
     """
     splits = ops.orphan_splits(rules, tables)
     current = {r.table: tables[r.table] for r in rules}
-    observed = []
+    seen = []
     for rule in rules:
-        seen, before = counted(current[rule.table], f"sweep_rule_{rule.number}_before")
-        kept, _ = ops.rule_split(rule, seen, tables, as_of, splits.get(rule.number))
-        current[rule.table], after = counted(kept, f"sweep_rule_{rule.number}_after")
-        observed.append((rule, before, after))
-    paths = {}
+        seen.append(current[rule.table].count())
+        current[rule.table], _ = ops.rule_split(rule, current[rule.table], tables, as_of,
+                                                splits.get(rule.number))
+    paths, left = {}, {}
     for name, frame in current.items():
         paths[name] = table_path(out_root, name)
-        frame.write.mode("errorifexists").parquet(paths[name])
+        written, left[name] = counted(frame, f"swept_{name}")
+        written.write.mode("errorifexists").parquet(paths[name])
     rows = []
-    for rule, before, after in observed:
-        b, a = rows_seen(before), rows_seen(after)
-        rows.append((rule.number, rule.table, b, b - a, a))
+    for i, rule in enumerate(rules):
+        later = [j for j in range(i + 1, len(rules)) if rules[j].table == rule.table]
+        after = seen[later[0]] if later else rows_seen(left[rule.table])
+        rows.append((rule.number, rule.table, seen[i], seen[i] - after, after))
     return SweepResult(spark.createDataFrame(rows, REPORT_SCHEMA), paths)
 
 

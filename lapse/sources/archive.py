@@ -69,11 +69,12 @@ def insert_new(docs: DataFrame, path: str, order_by: list | None = None,
     The ids that are already archived are found on the narrow key columns
     alone; the wide documents are then filtered by a broadcast anti join when
     that set is small (the usual case: only reruns hit it), or by a shuffle
-    anti join otherwise. Counts come from observed metrics of the one write.
+    anti join otherwise. ``extracted`` is a count of the documents (only their
+    key columns are read); ``inserted`` is observed on the rows written.
     """
     spark = docs.sparkSession
-    watched, seen = counted(docs, "documents_extracted")
-    new = first_per_key(watched, DOCUMENT_KEY, order_by)
+    extracted = docs.count()
+    new = first_per_key(docs, DOCUMENT_KEY, order_by)
     if path_exists(spark, path):
         existing = read_collection(spark, path, docs.schema).select(DOCUMENT_KEY)
         archived = existing.join(docs.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").distinct()
@@ -81,7 +82,7 @@ def insert_new(docs: DataFrame, path: str, order_by: list | None = None,
         new = new.join(archived, DOCUMENT_KEY, "left_anti")
     new, kept = counted(new, "documents_inserted")
     append_documents(new, path)
-    return InsertCounts(rows_seen(seen), rows_seen(kept))
+    return InsertCounts(extracted, rows_seen(kept))
 
 
 def copy_collection(source: DataFrame, path: str) -> None:
