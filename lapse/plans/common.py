@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapse.operators.candidates import guard_values
 from lapse.operators.sweep import purge_null_keys
 from lapse.functions.time import ts_lit
-from lapse.policy import DEFAULT_AS_OF, GAME_GUARDS, GAME_SWEEP, GuardColumn
+from lapse.policy import DEFAULT_AS_OF, GAME_GUARDS, GAME_SWEEP
 from lapse.sources.tables import EVENT_TIME, read_table
 
 AS_OF = DEFAULT_AS_OF

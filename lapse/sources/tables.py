@@ -111,10 +111,6 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
-def read_tables(spark: SparkSession, root: str, names, verify: str = "footer") -> dict[str, DataFrame]:
-    return {n: read_table(spark, root, n, verify=verify) for n in names}
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -124,10 +124,6 @@ SCREENED_SCHEMA = StructType(GAME_SCHEMAS["paymentsystemslog"].fields
                              + [StructField("verdict", StringType(), True)])
 
 
-def read_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.sink)
-
-
 def stream_iptable_retention(spark: SparkSession, root: str) -> DataFrame:
     """The address table kept to its two-day window by a stream; the kept rows."""
     paths = stream_paths(spark, "stream-iptable")

@@ -178,3 +178,25 @@ def test_tier_counts_list_every_tier(spark):
     rows = {r["tier"]: (r["candidates"], r["sum_userid"])
             for r in cand.tier_counts(queue, GAME_TIERS).collect()}
     assert rows == {"week": (1, 5), "month": (0, 0), "half_year": (0, 0)}
+
+
+def test_json_document_keeps_nulls_and_microseconds(spark):
+    import json
+
+    from lapse.functions.documents import json_document
+
+    df = spark.createDataFrame(
+        [(1, None, datetime(2026, 3, 7, 15, 44, 18, 987310), "Пётр ★ ")],
+        "_id bigint, price double, acquired timestamp_ntz, name string")
+    doc = json.loads(df.select(json_document(df).alias("doc")).collect()[0]["doc"])
+    assert doc == {"_id": 1, "price": None, "acquired": "2026-03-07T15:44:18.987310",
+                   "name": "Пётр ★ "}
+
+
+def test_schema_mismatch_fails_the_read(spark, scratch):
+    from lapse.sources.tables import SchemaMismatch, read_table
+
+    spark.createDataFrame([(1, "x")], "id bigint, userid string").write.parquet(
+        f"{scratch}/inventory.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "inventory")
