@@ -89,3 +89,19 @@ def test_empty_queue_backup_succeeds(spark, tables):
     assert [(r.extracted, r.inserted) for r in rows] == [(0, 0)] * 3
     result = jobs.run_purge(tables, site, early)
     assert (result.purged, result.remaining, result.batch_size) == (0, 0, 50)
+
+
+def test_command_line_jobs(spark, scratch):
+    from lapse.cli import main
+    from tests.conftest import sf
+
+    tables = sf("0.001")
+    swept = main(["daily", "--tables", tables, "--out", f"{scratch}/swept"], spark)
+    assert [r["rule"] for r in swept] == [1, 2, 3, 4, 5]
+    site = f"{scratch}/site"
+    backup = main(["backup", "--tables", tables, "--site", site, "--adopt-archive"], spark)
+    assert {r.collection for r in backup} == {"users", "usercash", "inventory"}
+    first = main(["dbclean", "--tables", tables, "--site", site, "--now", "2026-07-01 12:00:00"],
+                 spark)[0]
+    assert first.queued == backup[-1].extracted and first.purged == min(first.batch_size,
+                                                                          first.queued)
