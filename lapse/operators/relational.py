@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapse.session import cut_lineage
+
 # Key sets up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_KEY_LIMIT = 2_000_000
 
@@ -72,7 +74,7 @@ def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tupl
     The checkpoint cuts the lineage, so the count and the later join read the
     same stored rows.
     """
-    stored = keys.checkpoint(eager=True)
+    stored = cut_lineage(keys)
     small = stored.count() <= limit
     return (F.broadcast(stored) if small else stored), small
 

@@ -11,6 +11,7 @@ from lapse.operators.dormancy import dormant_entities, tiered_users
 from lapse.operators.relational import keep_keys, not_in
 from lapse.plans.common import AS_OF, Tables, guard_frames, guard_rows, guard_summary
 from lapse.policy import GAME_GUARDS, GAME_TIERS
+from lapse.session import cut_lineage
 from lapse.sources.tables import EVENT_TIME
 
 SAMPLE_FRACTION = 0.05
@@ -445,7 +446,7 @@ def purge_value_by_tier(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     semi join when the queue is small), then summed per owner and per tier.
     """
     tables = Tables(spark, root)
-    queue = candidate_queue(tables, as_of).select("userid", "tier").checkpoint()
+    queue = cut_lineage(candidate_queue(tables, as_of).select("userid", "tier"))
     queued = queue.count()
     cash = keep_keys(tables["usercash"], "userid", queue, "userid", rows=queued) \
         .groupBy("userid").agg(F.sum("balance").alias("balance"))

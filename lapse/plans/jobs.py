@@ -19,6 +19,7 @@ from lapse.functions.documents import rows_to_documents
 from lapse.functions.metrics import counted, observed, rows_seen
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
+from lapse.operators.relational import BROADCAST_KEY_LIMIT
 from lapse.operators.purge import (
     batch_size_for,
     next_batch,
@@ -34,8 +35,8 @@ from lapse.plans.candidates import (
 )
 from lapse.plans.common import AS_OF, Tables
 from lapse.plans.site import Site, adopt_archive, new_site
-from lapse.operators.relational import BROADCAST_KEY_LIMIT
 from lapse.policy import GAME_BACKUP, GAME_TIERS, PURGE_PERIOD_SECONDS
+from lapse.session import cut_lineage
 from lapse.sources.archive import insert_new
 
 PURGE_RUN_AT = "2026-07-01 12:00:00"
@@ -171,7 +172,7 @@ def queue_stage_append(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     """Store the queue as one appended result per tier into an emptied queue; read it back."""
     tables = Tables(spark, root)
     site = new_site(spark, "queue-stage")
-    queue = candidate_queue(tables, as_of).select("userid", "tier").checkpoint()
+    queue = cut_lineage(candidate_queue(tables, as_of).select("userid", "tier"))
     tx = site.store.begin("queue", {"as_of": str(as_of), "staged": "by tier"})
     for tier in GAME_TIERS.names:
         tx.append("queue", queue.where(F.col("tier") == tier))

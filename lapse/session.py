@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -66,3 +66,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/lapse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the checkpoint folder now and continue from the stored rows.
+
+    A reliable checkpoint: the rows live in the shared folder, so a lost
+    executor does not force the whole upstream plan to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

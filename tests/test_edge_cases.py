@@ -200,3 +200,17 @@ def test_schema_mismatch_fails_the_read(spark, scratch):
         f"{scratch}/inventory.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "inventory")
+
+
+def test_unreadable_collection_fails(spark, scratch):
+    import os
+
+    from lapse.sources.archive import read_collection
+
+    folder = f"{scratch}/broken"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.parquet", "w") as handle:
+        handle.write("made up for the test: not a parquet file")
+    schema = spark.createDataFrame([], "_id bigint, name string").schema
+    with pytest.raises(Exception):
+        read_collection(spark, folder, schema).collect()
