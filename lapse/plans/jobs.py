@@ -38,6 +38,7 @@ from lapse.plans.site import Site, adopt_archive, new_site
 from lapse.policy import GAME_BACKUP, GAME_TIERS, PURGE_PERIOD_SECONDS
 from lapse.session import cut_lineage
 from lapse.sources.archive import insert_new
+from lapse.sources.paths import total_bytes
 
 PURGE_RUN_AT = "2026-07-01 12:00:00"
 PURGE_BATCH_ROWS = 1000
@@ -300,6 +301,51 @@ def check_archive(tables: Tables, site: Site, users: DataFrame, queue: DataFrame
         raise ArchiveIncomplete(f"documents missing per collection: {gaps}")
 
 
+# Target size of one id range of the purged users table.
+USER_RANGE_BYTES = 256 * 1024 * 1024
+
+
+def user_range_parts(users: DataFrame) -> int:
+    """How many id ranges to keep users in: about 256 MB of input each.
+
+    At most one per shuffle partition; a small table is one range.
+    """
+    spark = users.sparkSession
+    size = total_bytes(spark, users.inputFiles())
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-size // USER_RANGE_BYTES)))
+
+
+def remove_users(tx, store, users: DataFrame, batch: DataFrame, rows: int, first, last) -> int:
+    """Write users without the batch; return how many users rows were deleted.
+
+    The first purge stores users as contiguous id ranges. A batch holds the
+    smallest queued ids, so it spans a narrow id range: later purges rewrite
+    only the parts that range overlaps and keep every other part's folder.
+    """
+    parts = store.parts("users")
+    if parts is None:
+        before = users.count()
+        _, after = tx.write_ranges("users", without_keys(users, "id", batch, rows), "id",
+                                   user_range_parts(users))
+        return before - rows_seen(after)
+    if first is None:
+        return 0
+    touched = {name: part for name, part in parts.items() if part.overlaps(first, last)}
+    if not touched:
+        return 0
+    spark = users.sparkSession
+    before = spark.read.parquet(*[p.path for p in touched.values()]).count()
+    counters = {}
+
+    def change(part_rows: DataFrame) -> DataFrame:
+        kept, counters["after"] = counted(without_keys(part_rows, "id", batch, rows), "users_after")
+        return kept
+
+    tx.rewrite_parts("users", touched, change)
+    return before - rows_seen(counters["after"])
+
+
 def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_archive: bool = True,
               commit: bool = True, specs=GAME_BACKUP) -> PurgeResult:
     """Delete one batch of queued users from users and the queue, together.
@@ -327,17 +373,14 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
                              first=F.min("userid"), last=F.max("userid"))
     tx.write("batch", chosen)
     batch = tx.read("batch")
-    before = users.count()
-    kept_users, after = counted(without_keys(users, "id", batch, rows), "users_after")
-    tx.write("users", kept_users)
+    first, last = observed(picked, "first"), observed(picked, "last")
+    purged = remove_users(tx, store, users, batch, rows, first, last)
     kept_queue, left = counted(without_keys(queue, "userid", batch, rows), "queue_after")
     tx.write("queue", kept_queue)
-    purged = before - rows_seen(after)
     remaining = rows_seen(left)
     if commit:
         tx.commit({"purged": purged, "remaining": remaining, "resumed": resumed})
-    return PurgeResult(queued, size, purged, remaining, observed(picked, "first"),
-                       observed(picked, "last"), commit, resumed)
+    return PurgeResult(queued, size, purged, remaining, first, last, commit, resumed)
 
 
 def _purge_frame(spark: SparkSession, result: PurgeResult) -> DataFrame:

@@ -67,3 +67,12 @@ def read_small_files(spark: SparkSession, folder: str, suffix: str) -> dict[str,
             stream.close()
         out[name] = "\n".join(lines)
     return out
+
+
+def total_bytes(spark: SparkSession, files: list[str]) -> int:
+    """The summed length of the given files."""
+    total = 0
+    for name in files:
+        fs, hadoop_path = _fs(spark, name)
+        total += fs.getFileStatus(hadoop_path).getLen()
+    return total

@@ -19,8 +19,10 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapse.sources.paths import read_small_files, write_small_file
+from lapse.functions.metrics import counted
+from lapse.sources.paths import path_exists, read_small_files, write_small_file
 
 RECORD = re.compile(r"^v(\d+)-([0-9a-f]+)\.json$")
 
@@ -38,6 +40,19 @@ def _records(spark: SparkSession, folder: str) -> list[tuple[int, str, dict]]:
     return sorted(out, key=lambda r: (r[0], r[1]))
 
 
+@dataclass
+class RangePart:
+    """One key range of a ranged table: its folder (None once empty) and bounds."""
+
+    name: str
+    path: str | None
+    lo: int | None
+    hi: int | None
+
+    def overlaps(self, lo: int, hi: int) -> bool:
+        return self.path is not None and self.lo is not None and self.hi >= lo and self.lo <= hi
+
+
 @dataclass
 class Commit:
     version: int
@@ -84,7 +99,35 @@ class StateStore:
                 return commit.tables[table]
         return None
 
+    def parts(self, table: str) -> dict[str, RangePart] | None:
+        """The key-range parts of ``table``, or None when it is stored whole.
+
+        A ranged table is written whole once (``Transaction.write_ranges``);
+        later commits replace single parts and leave the others where they are.
+        """
+        current: dict[str, RangePart] | None = None
+        for commit in self.history():
+            if table in commit.tables:
+                current = None
+            if table in commit.note.get("ranged_full", []):
+                current = {}
+            if current is None:
+                continue
+            bounds = commit.note.get("bounds", {})
+            for name, path in commit.tables.items():
+                if name.startswith(f"{table}@"):
+                    lo, hi = bounds.get(name, (current[name].lo, current[name].hi)
+                                        if name in current else (None, None))
+                    current[name] = RangePart(name, path, lo, hi)
+        return current
+
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
+        parts = self.parts(table)
+        if parts is not None:
+            paths = [p.path for p in parts.values() if p.path]
+            if paths:
+                return self.spark.read.parquet(*paths)
+            return self.spark.read.parquet(self._schema_source(table))
         path = self.path_of(table)
         if path is None:
             if default is None:
@@ -92,6 +135,12 @@ class StateStore:
             return default
         return self.spark.read.parquet(path)
 
+    def _schema_source(self, table: str) -> str:
+        for commit in reversed(self.history()):
+            if f"{table}_schema" in commit.tables:
+                return commit.tables[f"{table}_schema"]
+        raise KeyError(f"{table} has no rows and no recorded schema")
+
     def read_all(self, table: str, schema) -> DataFrame:
         """Every committed version of ``table`` together, for tables kept as a log."""
         paths = [c.tables[table] for c in self.history() if table in c.tables]
@@ -151,6 +200,62 @@ class Transaction:
         self.tables[table] = path
         return path
 
+    def write_ranges(self, table: str, df: DataFrame, key: str, parts: int):
+        """Write ``table`` as ``parts`` folders of contiguous ``key`` ranges.
+
+        Later runs can then replace only the parts a change touches
+        (``rewrite_parts``). The bounds of each part are read back from the
+        written key column. Returns the parts and an observation of the rows
+        written (counted above the range exchange, whose sampling pass would
+        otherwise count the input twice).
+        """
+        path = self.path(table)
+        ranged = df.repartitionByRange(parts, F.col(key)).withColumn("part", F.spark_partition_id())
+        ranged, written_rows = counted(ranged, f"{table}_written")
+        ranged.write.mode("errorifexists").partitionBy("part").parquet(path)
+        written = self.store.spark.read.parquet(path)
+        rows = written.groupBy("part").agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
+        out = {}
+        for row in rows:
+            name = f"{table}@{row['part']:05d}"
+            out[name] = RangePart(name, f"{path}/part={row['part']}", row["lo"], row["hi"])
+        self._record_parts(table, out, full=True)
+        self.tables[f"{table}_schema"] = self.path(f"{table}_schema")
+        self.store.spark.createDataFrame([], df.schema).write.mode("errorifexists") \
+            .parquet(self.tables[f"{table}_schema"])
+        return out, written_rows
+
+    def rewrite_parts(self, table: str, touched: dict[str, RangePart], change) -> dict[str, RangePart]:
+        """Replace the ``touched`` parts by ``change(rows of those parts)``, one write.
+
+        Rows keep their part; a part left without rows is recorded as empty.
+        """
+        if not touched:
+            return {}
+        spark = self.store.spark
+        frames = [spark.read.parquet(p.path).withColumn("part", F.lit(int(p.name.split("@")[1])))
+                  for p in touched.values()]
+        rows = frames[0]
+        for frame in frames[1:]:
+            rows = rows.unionByName(frame)
+        path = self.path(table)
+        change(rows).write.mode("errorifexists").partitionBy("part").parquet(path)
+        out = {}
+        for name, part in touched.items():
+            folder = f"{path}/part={int(name.split('@')[1])}"
+            out[name] = RangePart(name, folder if path_exists(spark, folder) else None,
+                                  part.lo, part.hi)
+        self._record_parts(table, out, full=False)
+        return out
+
+    def _record_parts(self, table: str, parts: dict[str, RangePart], full: bool) -> None:
+        for name, part in parts.items():
+            self.tables[name] = part.path
+        bounds = self.note.setdefault("bounds", {})
+        bounds.update({name: [part.lo, part.hi] for name, part in parts.items()})
+        if full:
+            self.note.setdefault("ranged_full", []).append(table)
+
     def append(self, table: str, df: DataFrame) -> str:
         """Append rows to this run's version of ``table`` (starting empty)."""
         path = self.path(table)
