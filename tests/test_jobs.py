@@ -105,3 +105,25 @@ def test_command_line_jobs(spark, scratch):
                  spark)[0]
     assert first.queued == backup[-1].extracted and first.purged == min(first.batch_size,
                                                                           first.queued)
+
+
+def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
+    from lapse.plans.common import Tables
+    from tests.conftest import sf
+
+    monkeypatch.setattr(jobs, "USER_RANGE_BYTES", 1)
+    tables = Tables(spark, sf("0.01"))
+    site = jobs.prepared_site(tables, "test-ranges")
+    jobs.run_backup(tables, site)
+    jobs.run_purge(tables, site, "2026-07-01 12:00:00", n=40)
+    parts_before = site.store.parts("users")
+    assert len(parts_before) > 2
+    second = jobs.run_purge(tables, site, "2026-07-01 12:05:00", n=40)
+    parts_after = site.store.parts("users")
+    changed = [name for name in parts_after if parts_after[name].path != parts_before[name].path]
+    assert 0 < len(changed) < len(parts_before)
+    assert second.purged == 40
+    remaining = {r["id"] for r in site.store.read("users").collect()}
+    batches = {r["userid"] for r in site.store.read("batch").collect()}
+    assert remaining.isdisjoint(batches)
+    assert len(remaining) == tables["users"].count() - 80
