@@ -301,48 +301,49 @@ def check_archive(tables: Tables, site: Site, users: DataFrame, queue: DataFrame
         raise ArchiveIncomplete(f"documents missing per collection: {gaps}")
 
 
-# Target size of one id range of the purged users table.
-USER_RANGE_BYTES = 256 * 1024 * 1024
+# Target size of one key range of the users table and the queue while purging.
+RANGE_BYTES = 256 * 1024 * 1024
 
 
-def user_range_parts(users: DataFrame) -> int:
-    """How many id ranges to keep users in: about 256 MB of input each.
+def range_parts(frame: DataFrame) -> int:
+    """How many key ranges to keep a table in: about 256 MB of input each.
 
     At most one per shuffle partition; a small table is one range.
     """
-    spark = users.sparkSession
-    size = total_bytes(spark, users.inputFiles())
+    spark = frame.sparkSession
+    size = total_bytes(spark, frame.inputFiles())
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, -(-size // USER_RANGE_BYTES)))
+    return max(1, min(most, -(-size // RANGE_BYTES)))
 
 
-def remove_users(tx, store, users: DataFrame, batch: DataFrame, rows: int, first, last) -> int:
-    """Write users without the batch; return how many users rows were deleted.
+def remove_keys(tx, store, table: str, frame: DataFrame, key: str, batch: DataFrame, rows: int,
+                first, last) -> int:
+    """Write ``table`` without the batch's keys; return how many rows were deleted.
 
-    The first purge stores users as contiguous id ranges. A batch holds the
-    smallest queued ids, so it spans a narrow id range: later purges rewrite
-    only the parts that range overlaps and keep every other part's folder.
+    The first purge stores the table as contiguous key ranges. A batch holds
+    the smallest queued ids, so it spans a narrow key range: later purges
+    rewrite only the ranges it overlaps and keep every other range's folder.
     """
-    parts = store.parts("users")
+    parts = store.parts(table)
     if parts is None:
-        before = users.count()
-        _, after = tx.write_ranges("users", without_keys(users, "id", batch, rows), "id",
-                                   user_range_parts(users))
+        before = frame.count()
+        _, after = tx.write_ranges(table, without_keys(frame, key, batch, rows), key,
+                                   range_parts(frame))
         return before - rows_seen(after)
     if first is None:
         return 0
     touched = {name: part for name, part in parts.items() if part.overlaps(first, last)}
     if not touched:
         return 0
-    spark = users.sparkSession
+    spark = frame.sparkSession
     before = spark.read.parquet(*[p.path for p in touched.values()]).count()
     counters = {}
 
     def change(part_rows: DataFrame) -> DataFrame:
-        kept, counters["after"] = counted(without_keys(part_rows, "id", batch, rows), "users_after")
+        kept, counters["after"] = counted(without_keys(part_rows, key, batch, rows), f"{table}_after")
         return kept
 
-    tx.rewrite_parts("users", touched, change)
+    tx.rewrite_parts(table, touched, change)
     return before - rows_seen(counters["after"])
 
 
@@ -374,10 +375,8 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     tx.write("batch", chosen)
     batch = tx.read("batch")
     first, last = observed(picked, "first"), observed(picked, "last")
-    purged = remove_users(tx, store, users, batch, rows, first, last)
-    kept_queue, left = counted(without_keys(queue, "userid", batch, rows), "queue_after")
-    tx.write("queue", kept_queue)
-    remaining = rows_seen(left)
+    purged = remove_keys(tx, store, "users", users, "id", batch, rows, first, last)
+    remaining = queued - remove_keys(tx, store, "queue", queue, "userid", batch, rows, first, last)
     if commit:
         tx.commit({"purged": purged, "remaining": remaining, "resumed": resumed})
     return PurgeResult(queued, size, purged, remaining, first, last, commit, resumed)

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lapse.functions.metrics import counted
 from lapse.sources.paths import path_exists, read_small_files, write_small_file
@@ -213,7 +214,8 @@ class Transaction:
         ranged = df.repartitionByRange(parts, F.col(key)).withColumn("part", F.spark_partition_id())
         ranged, written_rows = counted(ranged, f"{table}_written")
         ranged.write.mode("errorifexists").partitionBy("part").parquet(path)
-        written = self.store.spark.read.parquet(path)
+        layout = StructType(df.schema.fields + [StructField("part", IntegerType(), True)])
+        written = self.store.spark.read.schema(layout).parquet(path)
         rows = written.groupBy("part").agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
         out = {}
         for row in rows:

@@ -111,7 +111,7 @@ def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
     from lapse.plans.common import Tables
     from tests.conftest import sf
 
-    monkeypatch.setattr(jobs, "USER_RANGE_BYTES", 1)
+    monkeypatch.setattr(jobs, "RANGE_BYTES", 1)
     tables = Tables(spark, sf("0.01"))
     site = jobs.prepared_site(tables, "test-ranges")
     jobs.run_backup(tables, site)
@@ -127,3 +127,5 @@ def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
     batches = {r["userid"] for r in site.store.read("batch").collect()}
     assert remaining.isdisjoint(batches)
     assert len(remaining) == tables["users"].count() - 80
+    queue = {r["userid"] for r in site.store.read("queue").collect()}
+    assert queue.isdisjoint(batches) and second.remaining == len(queue)
