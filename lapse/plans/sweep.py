@@ -199,10 +199,13 @@ def orphaned_child_rows(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     known = tables["users"].select(F.col("id").alias("owner"), F.lit(True).alias("known"))
     joined = per_owner.join(known, "owner", "left")
-    return joined.groupBy("table_name", "owner_column").agg(
+    counts = joined.groupBy("table_name", "owner_column").agg(
         F.sum("n").alias("total_rows"),
         F.sum(F.when(F.col("owner").isNull(), F.col("n")).otherwise(0)).alias("null_owner"),
         F.sum(F.when(F.col("owner").isNotNull() & F.col("known").isNull(), F.col("n"))
-              .otherwise(0)).alias("orphan_rows"),
-    ).select("table_name", "owner_column",
-             *[F.col(c).cast("bigint").alias(c) for c in ("total_rows", "null_owner", "orphan_rows")])
+              .otherwise(0)).alias("orphan_rows"))
+    columns = spark.createDataFrame(list(OWNER_COLUMNS), "table_name string, owner_column string")
+    return columns.join(F.broadcast(counts), ["table_name", "owner_column"], "left").select(
+        "table_name", "owner_column",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("total_rows", "null_owner", "orphan_rows")])
