@@ -145,7 +145,9 @@ SELECT g.guard,
   CAST((SELECT count(*) FROM hits x WHERE x.guard = g.guard) AS BIGINT) AS protected,
   CAST((SELECT count(*) FROM hits x WHERE x.guard = g.guard AND x.n_guards = 1) AS BIGINT)
     AS only_guard
-FROM (SELECT DISTINCT guard FROM guards) g
+FROM (VALUES ('cashtransfer.sourceuserid'), ('cashtransfer.destuserid'), ('log_cash_gold.userid'),
+             ('payments_app_store.userid'), ('nonstop24payments.userid'),
+             ('paymentsystemslog.userid')) g(guard)
 """
 
 CANDIDATE_EXPLAIN_SQL = SWEPT_GUARD_VALUES_SQL.rstrip() + f""",
