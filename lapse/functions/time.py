@@ -46,7 +46,7 @@ def next_midnight(now) -> datetime:
     return datetime(now.year, now.month, now.day) + timedelta(days=1)
 
 
-def seconds_until_midnight(now) -> int:
+def seconds_until_midnight(now) -> float:
+    """Seconds from ``now`` to the next midnight, fractions included."""
     now = as_datetime(now)
-    delta = next_midnight(now) - now
-    return int(delta.total_seconds())
+    return (next_midnight(now) - now).total_seconds()
