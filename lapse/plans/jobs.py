@@ -193,10 +193,10 @@ def stage_replace(spark: SparkSession, root: str) -> DataFrame:
 def paced_batch_size(spark: SparkSession, root: str, as_of=AS_OF, now=PURGE_RUN_AT) -> DataFrame:
     """The size of the next purge batch so that five-minute runs end by midnight."""
     queue = candidate_queue(Tables(spark, root), as_of)
-    seconds = F.lit(int(seconds_until_midnight(now))).cast("bigint")
+    left = seconds_until_midnight(now)
     return queue.agg(F.count(F.lit(1)).alias("queued")).select(
-        "queued", seconds.alias("seconds_left"),
-        paced_batch_size_column(F.col("queued"), seconds).alias("batch_size"))
+        "queued", F.lit(int(left)).cast("bigint").alias("seconds_left"),
+        paced_batch_size_column(F.col("queued"), F.lit(left)).alias("batch_size"))
 
 
 # --- backup -------------------------------------------------------------------
