@@ -97,18 +97,41 @@ FROM {t}""" for t, c in OWNER_COLUMNS)
 
 @dataclass
 class SweepResult:
-    """Where the swept tables went, and the per-rule counts."""
+    """Where the swept tables (and, if kept, the removed rows) went; per-rule counts."""
 
     report: DataFrame
     paths: dict[str, str]
+    removed_paths: dict[str, str]
+
+
+def write_removed(tables: dict[str, DataFrame], rules, as_of, out_root: str) -> dict[str, str]:
+    """Write every removed row, whole and tagged with its rule, one folder per table.
+
+    Kept apart from the swept tables, these rows can be audited or put back.
+    """
+    current = dict(tables)
+    splits = ops.orphan_splits(rules, tables)
+    removed: dict[str, DataFrame] = {}
+    for rule in rules:
+        kept, gone = ops.rule_split(rule, current[rule.table], tables, as_of, splits.get(rule.number))
+        current[rule.table] = kept
+        gone = gone.withColumn("rule", F.lit(rule.number))
+        removed[rule.table] = gone if rule.table not in removed else \
+            removed[rule.table].unionByName(gone)
+    paths = {}
+    for name, frame in removed.items():
+        paths[name] = table_path(f"{out_root}/removed", name)
+        frame.write.mode("errorifexists").parquet(paths[name])
+    return paths
 
 
 def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                    rules=GAME_SWEEP, as_of=AS_OF) -> SweepResult:
+                    rules=GAME_SWEEP, as_of=AS_OF, keep_removed: bool = False) -> SweepResult:
     """Apply the ordered rules at one ``as_of`` and write each swept table once.
 
     Each table is written to ``<out_root>/<table>.parquet``, a new folder
-    (never over its input). The rows each rule sees are counted first (count
+    (never over its input); with ``keep_removed`` the removed rows go to
+    ``<out_root>/removed/<table>.parquet``. The rows each rule sees are counted first (count
     jobs read no columns of a plain scan, and only the filtered columns of a
     partly swept table); the rows left after a table's last rule are observed
     during its write. Tables without a rule are not rewritten.
@@ -130,7 +153,8 @@ def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root:
         later = [j for j in range(i + 1, len(rules)) if rules[j].table == rule.table]
         after = seen[later[0]] if later else rows_seen(left[rule.table])
         rows.append((rule.number, rule.table, seen[i], seen[i] - after, after))
-    return SweepResult(spark.createDataFrame(rows, REPORT_SCHEMA), paths)
+    removed_paths = write_removed(tables, rules, as_of, out_root) if keep_removed else {}
+    return SweepResult(spark.createDataFrame(rows, REPORT_SCHEMA), paths, removed_paths)
 
 
 def daily_sweep(spark: SparkSession, root: str, as_of=AS_OF, out_root: str | None = None) -> DataFrame:
@@ -209,3 +233,47 @@ def orphaned_child_rows(spark: SparkSession, root: str) -> DataFrame:
         "table_name", "owner_column",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("total_rows", "null_owner", "orphan_rows")])
+
+
+SWEEP_RESTORE_SQL = """
+SELECT t.table_name, CAST(t.n AS BIGINT) AS rows_before,
+  CAST((SELECT count(*) FROM (""" + SWEEP_QUARANTINE_SQL + """) r WHERE r.table_name = t.table_name)
+       AS BIGINT) AS rows_removed,
+  CAST(t.n AS BIGINT) AS rows_restored, true AS restored_equals_input
+FROM (SELECT 'nonstop24payments' AS table_name, count(*) AS n FROM nonstop24payments
+      UNION ALL SELECT 'paymentsystemslog', count(*) FROM paymentsystemslog
+      UNION ALL SELECT 'persists_auth_keys', count(*) FROM persists_auth_keys
+      UNION ALL SELECT 'iptable', count(*) FROM iptable) t
+"""
+
+
+def sweep_restore(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Sweep keeping the removed rows, then put them back and compare with the input.
+
+    Per swept table: rows before, rows removed, rows after restoring, and
+    whether the restored table equals the input as a multiset (checked with
+    ``exceptAll`` both ways), proving the sweep loses nothing it cannot undo.
+    """
+    tables = Tables(spark, root)
+    needed = {r.table for r in GAME_SWEEP} | {r.parent for r in GAME_SWEEP if r.parent}
+    frames = tables.many(*sorted(needed))
+    result = run_daily_sweep(spark, frames, work_dir(spark, "sweep-restore"), GAME_SWEEP, as_of,
+                             keep_removed=True)
+    parts = []
+    for name in dict.fromkeys(r.table for r in GAME_SWEEP):
+        original = frames[name]
+        swept = spark.read.schema(original.schema).parquet(result.paths[name])
+        removed = spark.read.parquet(result.removed_paths[name]).drop("rule")
+        restored = swept.unionByName(removed)
+        same = original.exceptAll(restored).isEmpty() and restored.exceptAll(original).isEmpty()
+        counts = restored.agg(F.count(F.lit(1)).alias("rows_restored"))
+        parts.append(counts.select(
+            F.lit(name).alias("table_name"),
+            F.lit(original.count()).cast("bigint").alias("rows_before"),
+            F.lit(removed.count()).cast("bigint").alias("rows_removed"),
+            F.col("rows_restored").cast("bigint"),
+            F.lit(same).alias("restored_equals_input")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -27,6 +27,7 @@ CASES = {
     "sweep_quarantine": (sweep.sweep_quarantine, sweep.SWEEP_QUARANTINE_SQL),
     "auth_keys_expiring_soon": (sweep.auth_keys_expiring_soon, sweep.AUTH_KEYS_EXPIRING_SOON_SQL),
     "orphaned_child_rows": (sweep.orphaned_child_rows, sweep.ORPHANED_CHILD_ROWS_SQL),
+    "sweep_restore": (sweep.sweep_restore, sweep.SWEEP_RESTORE_SQL),
     "users_by_tier": (dormancy.users_by_tier, dormancy.USERS_BY_TIER_SQL),
     "dormant_entities": (dormancy.dormant_entities, dormancy.DORMANT_ENTITIES_SQL),
     "latest_logon_per_user": (dormancy.latest_logon_per_user, dormancy.LATEST_LOGON_PER_USER_SQL),
