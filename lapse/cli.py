@@ -1,6 +1,6 @@
 """Run the three retention jobs from the command line (for cron or spark-submit).
 
-    python -m lapse.cli daily   --tables ROOT --out FOLDER [--as-of T]
+    python -m lapse.cli daily   --tables ROOT --out FOLDER [--as-of T] [--keep-removed]
     python -m lapse.cli backup  --tables ROOT --site FOLDER [--as-of T] [--adopt-archive]
     python -m lapse.cli dbclean --tables ROOT --site FOLDER [--now T] [--batch N]
 
@@ -29,6 +29,8 @@ def parse_args(argv=None) -> argparse.Namespace:
     jobs = parser.add_subparsers(dest="job", required=True)
     daily = jobs.add_parser("daily", help="sweep ownerless, orphaned and expired rows")
     daily.add_argument("--out", required=True, help="new folder for the swept tables")
+    daily.add_argument("--keep-removed", action="store_true",
+                       help="also write the removed rows, tagged with their rule")
     backup = jobs.add_parser("backup", help="rebuild the purge queue and archive it")
     backup.add_argument("--site", required=True, help="folder of the state and collections")
     backup.add_argument("--adopt-archive", action="store_true",
@@ -50,7 +52,8 @@ def main(argv=None, spark=None) -> list:
     as_of = datetime.fromisoformat(args.as_of)
     if args.job == "daily":
         needed = sorted({r.table for r in GAME_SWEEP} | {r.parent for r in GAME_SWEEP if r.parent})
-        rows = run_daily_sweep(spark, tables.many(*needed), args.out, GAME_SWEEP, as_of).report.collect()
+        rows = run_daily_sweep(spark, tables.many(*needed), args.out, GAME_SWEEP, as_of,
+                               keep_removed=args.keep_removed).report.collect()
     elif args.job == "backup":
         site = Site(spark, args.site)
         if args.adopt_archive and not path_exists(spark, site.collection_path("users")):

@@ -96,7 +96,7 @@ def test_command_line_jobs(spark, scratch):
     from tests.conftest import sf
 
     tables = sf("0.001")
-    swept = main(["daily", "--tables", tables, "--out", f"{scratch}/swept"], spark)
+    swept = main(["daily", "--tables", tables, "--out", f"{scratch}/swept", "--keep-removed"], spark)
     assert [r["rule"] for r in swept] == [1, 2, 3, 4, 5]
     site = f"{scratch}/site"
     backup = main(["backup", "--tables", tables, "--site", site, "--adopt-archive"], spark)
