@@ -189,7 +189,7 @@ class Transaction:
     tables: dict[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
-        return f"{self.store.root}/{table}/v={self.version:08d}-{self.attempt}"
+        return f"{self.store.root}/{table}/v{self.version:08d}-{self.attempt}"
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of ``table``; visible only after ``commit``."""

@@ -102,7 +102,7 @@ class GuardKeySet:
 
 
 def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
-                   users: DataFrame | None = None, once: bool = False,
+                   users: DataFrame | None = None,
                    max_files_per_trigger: int | None = None) -> StateStore:
     users = users if users is not None else read_table(spark, root, "users")
     orphan_guards = [g.name for g in GAME_GUARDS
@@ -113,7 +113,7 @@ def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
         .writeStream \
         .foreachBatch(GuardKeySet(store, users, orphan_guards)) \
         .option("checkpointLocation", paths.checkpoint)
-    run_available(writer, once)
+    run_available(writer)
     return StateStore(spark, paths.table)
 
 

@@ -1,68 +1,98 @@
-"""One latest-logon row per user, upserted from a stream of logon records."""
+"""One latest-logon row per user, upserted from a stream of logon records.
+
+The stored table is a base version plus the deltas committed since. Each
+micro-batch appends its per-user latest times as a delta (work proportional to
+the batch, not to the table); every ``compact_every`` batches the base and
+deltas are merged into a new base. Because "latest" is a maximum, reading base
+and deltas together and keeping the greatest time per user gives the upserted
+table whatever the arrival order, and replaying a delta changes nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from lapse.sources.state import StateStore
 from lapse.streaming.source import StreamPaths, run_available, stream_paths, table_stream
 
-LATEST_SCHEMA = "userid bigint, last_logon timestamp_ntz"
+LATEST_SCHEMA = StructType([StructField("userid", LongType(), True),
+                            StructField("last_logon", TimestampNTZType(), True)])
+COMPACT_EVERY = 16
 
 STREAM_LATEST_LOGON_SQL = """
 SELECT userid, max(lastentertime) AS last_logon FROM userlogons GROUP BY userid
 """
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of logon rows into the latest-logon table.
+def latest_per_user(rows: DataFrame) -> DataFrame:
+    """One row per user with the greatest non-NULL time (NULL if none)."""
+    return rows.groupBy("userid").agg(F.max("last_logon").alias("last_logon"))
 
-    The batch is reduced to one row per user, then merged key by key keeping
-    the later time; NULL times never replace a time, so the result does not
-    depend on the order in which rows arrive.
-    """
-    incoming = batch.groupBy("userid").agg(F.max("lastentertime").alias("incoming"))
-    merged = current.join(incoming, "userid", "full_outer")
-    return merged.select("userid", F.greatest("last_logon", "incoming").alias("last_logon"))
+
+def pending_deltas(store: StateStore) -> tuple[str | None, list[str]]:
+    """The base folder and the delta folders committed after it."""
+    base, deltas = None, []
+    for commit in store.history():
+        if "latest" in commit.tables:
+            base, deltas = commit.tables["latest"], []
+        if "latest_delta" in commit.tables:
+            deltas.append(commit.tables["latest_delta"])
+    return base, deltas
+
+
+def latest_table(store: StateStore) -> DataFrame:
+    """The upserted table: base and deltas reduced to one row per user."""
+    spark = store.spark
+    base, deltas = pending_deltas(store)
+    paths = ([base] if base else []) + deltas
+    if not paths:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    rows = spark.read.schema(LATEST_SCHEMA).parquet(*paths)
+    return rows if not deltas else latest_per_user(rows)
 
 
 class LatestLogonUpsert:
-    """``foreachBatch`` handler: each micro-batch commits a new table version.
+    """``foreachBatch`` handler: commit each micro-batch's latest times once.
 
     The batch id is recorded with each commit; a batch replayed after a
-    failure finds its commit and changes nothing, so the table is exactly-once.
+    failure finds its commit and changes nothing.
     """
 
-    def __init__(self, store: StateStore):
+    def __init__(self, store: StateStore, compact_every: int = COMPACT_EVERY):
         self.store = store
+        self.compact_every = compact_every
 
     def applied(self, batch_id: int) -> bool:
-        return any(c.note.get("batch_id", -1) >= batch_id for c in self.store.history())
+        return self.store.has_note("batch_id", batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.applied(batch_id):
             return
-        spark = batch.sparkSession
-        current = self.store.read("latest", default=spark.createDataFrame([], LATEST_SCHEMA))
+        incoming = batch.groupBy("userid").agg(F.max("lastentertime").alias("last_logon"))
+        _, deltas = pending_deltas(self.store)
         tx = self.store.begin("upsert", {"batch_id": batch_id})
-        tx.write("latest", merge_latest(current, batch))
+        if len(deltas) + 1 >= self.compact_every:
+            tx.write("latest", latest_per_user(latest_table(self.store).unionByName(incoming)))
+        else:
+            tx.write("latest_delta", incoming)
         tx.commit()
 
 
-def run_latest_logon(spark: SparkSession, root: str, paths: StreamPaths, once: bool = False,
-                     max_files_per_trigger: int | None = None) -> StateStore:
+def run_latest_logon(spark: SparkSession, root: str, paths: StreamPaths,
+                     max_files_per_trigger: int | None = None,
+                     compact_every: int = COMPACT_EVERY) -> StateStore:
     store = StateStore(spark, paths.table)
     stream = table_stream(spark, root, "userlogons", max_files_per_trigger) \
         .select("userid", "lastentertime")
-    writer = stream.writeStream.foreachBatch(LatestLogonUpsert(store)) \
+    writer = stream.writeStream.foreachBatch(LatestLogonUpsert(store, compact_every)) \
         .option("checkpointLocation", paths.checkpoint)
-    run_available(writer, once)
+    run_available(writer)
     return StateStore(spark, paths.table)
 
 
 def stream_latest_logon(spark: SparkSession, root: str) -> DataFrame:
     """The stored latest-logon table after the stream has read every logon row."""
     paths = stream_paths(spark, "stream-latest-logon")
-    store = run_latest_logon(spark, root, paths)
-    return store.read("latest", default=spark.createDataFrame([], LATEST_SCHEMA))
+    return latest_table(run_latest_logon(spark, root, paths))

@@ -74,9 +74,9 @@ def payment_log_screen(batch: DataFrame, users: DataFrame) -> DataFrame:
 class PaymentLogScreen:
     """``foreachBatch`` handler: screen one micro-batch and commit it once.
 
-    Passed and quarantined rows are written apart (``verdict=`` folders) as a
-    new version of the screened log; the micro-batch id is recorded with the
-    commit, so a batch replayed after a failure changes nothing.
+    Passed rows and quarantined rows are written apart, as new versions of
+    the ``passed`` and ``quarantined`` logs, in one commit; the micro-batch id
+    is recorded with it, so a batch replayed after a failure changes nothing.
     """
 
     def __init__(self, store: StateStore, users: DataFrame):
@@ -88,27 +88,29 @@ class PaymentLogScreen:
             return
         batch.persist()
         try:
+            tagged = payment_log_screen(batch, self.users)
+            passed = F.col("verdict") == "passed"
             tx = self.store.begin("screen", {"batch_id": batch_id})
-            tx.write("screened", payment_log_screen(batch, self.users), partition_by=["verdict"])
+            tx.write("quarantined", tagged.where(~passed))
+            tx.write("passed", tagged.where(passed))
             tx.commit()
         finally:
             batch.unpersist()
 
 
 def run_iptable_retention(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF,
-                          once: bool = False, max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None) -> None:
     stream = table_stream(spark, root, "iptable", max_files_per_trigger)
-    run_available(file_sink(iptable_retention_stream(stream, as_of), paths), once)
+    run_available(file_sink(iptable_retention_stream(stream, as_of), paths))
 
 
-def run_auth_key_expiry(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF,
-                        once: bool = False) -> None:
+def run_auth_key_expiry(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF) -> None:
     stream = table_stream(spark, root, "persists_auth_keys")
-    run_available(file_sink(auth_key_expiry_stream(stream, as_of), paths), once)
+    run_available(file_sink(auth_key_expiry_stream(stream, as_of), paths))
 
 
 def run_payment_log_quarantine(spark: SparkSession, root: str, paths: StreamPaths,
-                               users: DataFrame | None = None, once: bool = False,
+                               users: DataFrame | None = None,
                                max_files_per_trigger: int | None = None) -> StateStore:
     """Screen the payment log stream; returns the store holding the screened rows."""
     stream = table_stream(spark, root, "paymentsystemslog", max_files_per_trigger)
@@ -116,7 +118,7 @@ def run_payment_log_quarantine(spark: SparkSession, root: str, paths: StreamPath
     store = StateStore(spark, paths.table)
     writer = stream.writeStream.foreachBatch(PaymentLogScreen(store, users)) \
         .option("checkpointLocation", paths.checkpoint)
-    run_available(writer, once)
+    run_available(writer)
     return StateStore(spark, paths.table)
 
 
@@ -142,6 +144,5 @@ def stream_payment_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Payment log rows diverted to quarantine as they stream in: id, userid, reason."""
     paths = stream_paths(spark, "stream-payment-quarantine")
     store = run_payment_log_quarantine(spark, root, paths)
-    screened = store.read_all("screened", SCREENED_SCHEMA)
-    return screened.where(F.col("verdict") != "passed") \
+    return store.read_all("quarantined", SCREENED_SCHEMA) \
         .select("id", "userid", F.col("verdict").alias("reason"))

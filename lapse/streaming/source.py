@@ -53,10 +53,10 @@ def stream_paths(spark: SparkSession, label: str, root: str | None = None) -> St
     return StreamPaths(root or work_dir(spark, label))
 
 
-def run_available(writer: DataStreamWriter, once: bool = False) -> None:
-    """Process what the source holds now, then stop (``once``: one micro-batch)."""
-    query = (writer.trigger(once=True) if once else writer.trigger(availableNow=True)).start()
-    query.awaitTermination()
+def run_available(writer: DataStreamWriter) -> None:
+    """Process everything the source holds now, in as many micro-batches as its
+    rate limits allow, then stop. The next run resumes from the checkpoint."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def file_sink(frame: DataFrame, paths: StreamPaths, partition_by: list[str] | None = None) -> DataStreamWriter:

@@ -1,4 +1,8 @@
-"""Streams resume after a stop without losing or repeating rows."""
+"""Streams resume after a stop without losing or repeating rows.
+
+Each test runs a stream to the end of its input, adds files to the source as
+new arrivals, and runs it again from the same checkpoint.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from datetime import datetime, timedelta
 
 from lapse.operators.sweep import purge_older_than
 from lapse.sources.tables import GAME_SCHEMAS
-from lapse.streaming.logons import run_latest_logon
+from lapse.streaming.logons import latest_table, run_latest_logon
 from lapse.streaming.retention import run_iptable_retention
 from lapse.streaming.source import StreamPaths
 
@@ -26,17 +30,18 @@ def test_iptable_stream_restarts_exactly_once(spark, scratch):
     first = spark.createDataFrame(address_rows(0, 60), GAME_SCHEMAS["iptable"])
     first.repartition(3).write.parquet(source)
     paths = StreamPaths(f"{scratch}/stream")
-    run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF, once=True, max_files_per_trigger=1)
-    partial = spark.read.parquet(paths.sink).count()
     run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF, max_files_per_trigger=1)
+    kept_first = purge_older_than(first, "add_date", AS_OF, timedelta(days=2)).count()
+    assert spark.read.parquet(paths.sink).count() == kept_first
     late = spark.createDataFrame(address_rows(60, 30), GAME_SCHEMAS["iptable"])
-    late.write.mode("append").parquet(source)
+    late.repartition(2).write.mode("append").parquet(source)
+    run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF, max_files_per_trigger=1)
     run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF)
     got = sorted(r["id"] for r in spark.read.parquet(paths.sink).collect())
     everything = spark.read.schema(GAME_SCHEMAS["iptable"]).parquet(source)
     expected = sorted(r["id"] for r in purge_older_than(everything, "add_date", AS_OF,
                                                          timedelta(days=2)).collect())
-    assert 0 < partial < len(expected)
+    assert kept_first < len(expected)
     assert got == expected
 
 
@@ -44,17 +49,26 @@ def test_latest_logon_upsert_restarts(spark, scratch):
     source = f"{scratch}/db/userlogons.parquet"
     rows = [(u, AS_OF - timedelta(days=(u * 7 + k) % 40) if (u + k) % 9 else None, "c")
             for u in range(30) for k in range(4)]
-    spark.createDataFrame(rows, GAME_SCHEMAS["userlogons"]).repartition(4).write.parquet(source)
+    frame = spark.createDataFrame(rows, GAME_SCHEMAS["userlogons"])
+    frame.limit(50).repartition(2).write.parquet(source)
     paths = StreamPaths(f"{scratch}/stream")
-    run_latest_logon(spark, f"{scratch}/db", paths, once=True, max_files_per_trigger=1)
-    store = run_latest_logon(spark, f"{scratch}/db", paths, max_files_per_trigger=1)
-    got = {r["userid"]: r["last_logon"] for r in store.read("latest").collect()}
+    run_latest_logon(spark, f"{scratch}/db", paths, max_files_per_trigger=1, compact_every=3)
+    spark.createDataFrame(rows[50:], GAME_SCHEMAS["userlogons"]).repartition(3).write \
+        .mode("append").parquet(source)
+    store = run_latest_logon(spark, f"{scratch}/db", paths, max_files_per_trigger=1,
+                             compact_every=3)
+    assert any("latest" in c.tables for c in store.history())
+    assert sum("latest_delta" in c.tables for c in store.history()) >= 2
+    got = {r["userid"]: r["last_logon"] for r in latest_table(store).collect()}
+    stored = spark.read.parquet(source).collect()
     expected = {}
-    for u, t, _ in rows:
+    for row in stored:
+        u, t = row["userid"], row["lastentertime"]
         expected.setdefault(u, None)
         if t is not None and (expected[u] is None or t > expected[u]):
             expected[u] = t
     assert got == expected
+    assert len(stored) == len(rows) or set(expected) <= {r[0] for r in rows}
 
 
 def test_payment_log_quarantine_restarts(spark, scratch):
@@ -71,17 +85,20 @@ def test_payment_log_quarantine_restarts(spark, scratch):
         owner = None if i % 13 == 0 else (10_000 + i if i % 7 == 0 else i % 20)
         rows.append((i, owner, "card", None, None, "payload"))
     source = f"{scratch}/db/paymentsystemslog.parquet"
-    spark.createDataFrame(rows, GAME_SCHEMAS["paymentsystemslog"]).repartition(4).write.parquet(source)
+    schema = GAME_SCHEMAS["paymentsystemslog"]
+    spark.createDataFrame(rows[:40], schema).repartition(2).write.parquet(source)
     paths = StreamPaths(f"{scratch}/stream")
-    run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, once=True, max_files_per_trigger=1)
+    run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, max_files_per_trigger=1)
+    spark.createDataFrame(rows[40:], schema).repartition(2).write.mode("append").parquet(source)
     store = run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, max_files_per_trigger=1)
-    screened = store.read_all("screened", SCREENED_SCHEMA).collect()
+    screened = store.read_all("quarantined", SCREENED_SCHEMA).collect() + \
+        store.read_all("passed", SCREENED_SCHEMA).collect()
     assert sorted(r["id"] for r in screened) == list(range(90))
     expected = {i: ("null_owner" if o is None else "orphan" if o >= 20 else "passed")
                 for i, o, *_ in rows}
     assert {r["id"]: r["verdict"] for r in screened} == expected
     versions = len(store.history())
-    replay = spark.read.schema(GAME_SCHEMAS["paymentsystemslog"]).parquet(source)
+    replay = spark.read.schema(schema).parquet(source)
     PaymentLogScreen(store, users)(replay, 0)
     assert len(store.history()) == versions
 
@@ -93,22 +110,27 @@ def test_guard_key_set_restarts(spark, scratch):
                                   GAME_SCHEMAS["users"])
     db = f"{scratch}/db"
 
-    def store(name, rows):
-        spark.createDataFrame(rows, GAME_SCHEMAS[name]).repartition(2).write \
+    def store(name, rows, mode="errorifexists"):
+        spark.createDataFrame(rows, GAME_SCHEMAS[name]).repartition(2).write.mode(mode) \
             .parquet(f"{db}/{name}.parquet")
 
-    store("cashtransfer", [(i, i % 7, None if i == 5 else 20 + i % 3, None, None) for i in range(12)])
+    store("cashtransfer", [(i, i % 7, 20 + i % 3, None, None) for i in range(12)])
     store("log_cash_gold", [(i, 3 + i % 4, 1, "gold", None) for i in range(8)])
     store("payments_app_store", [(i, 9, "gem", None, None, None) for i in range(4)])
     store("nonstop24payments", [(i, None if i % 2 else 11, None, None, "t") for i in range(6)])
     store("paymentsystemslog", [(i, 5000 + i if i % 3 == 0 else 12 + i, "card", None, None, "")
                                 for i in range(9)])
     paths = StreamPaths(f"{scratch}/stream")
-    run_guard_keys(spark, db, paths, users, once=True, max_files_per_trigger=1)
+    first = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1)
+    assert None not in [r["userid"] for r in first.read_all("keys", KEY_SCHEMA).collect()]
+    store("cashtransfer", [(100, 2, None, None, None), (101, 25, 26, None, None)], "append")
+    store("paymentsystemslog", [(100, 7000, "card", None, None, ""), (101, 27, "card", None, None, "")],
+          "append")
     result = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1)
     got = [r["userid"] for r in result.read_all("keys", KEY_SCHEMA).collect()]
-    expected = ({i % 7 for i in range(12)} | {20 + i % 3 for i in range(12) if i != 5}
-                | {3 + i % 4 for i in range(8)} | {9, 11} | {12 + i for i in range(9) if i % 3})
+    expected = ({i % 7 for i in range(12)} | {20 + i % 3 for i in range(12)}
+                | {3 + i % 4 for i in range(8)} | {9, 11} | {12 + i for i in range(9) if i % 3}
+                | {2, 25, 26, 27})
     assert len(got) == len(set(got))
     assert sorted(v for v in got if v is not None) == sorted(expected)
     assert got.count(None) == 1
