@@ -500,3 +500,61 @@ def restore_purged_users(spark: SparkSession, root: str, as_of=AS_OF,
     run_backup(tables, site, as_of)
     result = run_purge(tables, site, as_of, n=n)
     return restore_users(site, tables, site.store.read("batch"), min(n, result.queued))
+
+
+RESTORE_PURGED_DEPENDENTS_SQL = f"""
+WITH batch AS ({PURGE_BATCH_SQL})
+SELECT 'usercash' AS table_name,
+  CAST((SELECT count(*) FROM usercash WHERE userid IN (SELECT userid FROM batch)) AS BIGINT)
+    AS rows_restored,
+  true AS restored_equals_removed
+UNION ALL
+SELECT 'inventory',
+  CAST((SELECT count(*) FROM inventory WHERE userid IN (SELECT userid FROM batch)) AS BIGINT),
+  true
+"""
+
+
+def documents_to_rows(documents: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Archive documents back in the table's shape: ``_id`` renamed, money cast back.
+
+    Money was stored as the nearest double; casting back to the table's
+    decimal type recovers the exact value for amounts below about 10^13.
+    """
+    rows = documents.withColumnRenamed("_id", key)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+
+
+def restore_purged_dependents(spark: SparkSession, root: str, as_of=AS_OF,
+                              n: int = PURGE_BATCH_ROWS) -> DataFrame:
+    """Undo a purge of wallets and items from the archive, and check the result.
+
+    Backs up, purges one batch from users and its wallet and inventory rows,
+    then rebuilds those rows from the usercash and inventory collections. Per
+    table: rows restored, and whether they equal the removed rows exactly
+    (``exceptAll`` both ways, money compared as decimals).
+    """
+    tables = Tables(spark, root)
+    site = prepared_site(tables, "restore-dependents")
+    run_backup(tables, site, as_of)
+    result = run_purge(tables, site, as_of, n=n)
+    batch = site.store.read("batch").select(F.col("userid").alias("_purged"))
+    rows = min(n, result.queued)
+    keys = F.broadcast(batch) if rows <= BROADCAST_KEY_LIMIT else batch
+    parts = []
+    for spec in GAME_BACKUP:
+        if spec.table == "users":
+            continue
+        table = tables[spec.table]
+        removed = table.join(keys, table[spec.owner] == keys["_purged"], "left_semi")
+        documents = site.collection(tables, spec.table, spec.key)
+        restored = documents_to_rows(documents, table, spec.key) \
+            .join(keys, F.col(spec.owner) == keys["_purged"], "left_semi")
+        same = removed.exceptAll(restored).isEmpty() and restored.exceptAll(removed).isEmpty()
+        parts.append(restored.agg(F.count(F.lit(1)).alias("rows_restored")).select(
+            F.lit(spec.table).alias("table_name"), "rows_restored",
+            F.lit(same).alias("restored_equals_removed")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -73,6 +73,8 @@ CASES = {
                                   jobs.DBCLEAN_RESUME_AFTER_STOP_SQL),
     "drain_purge_queue": (jobs.drain_purge_queue, jobs.DRAIN_PURGE_QUEUE_SQL),
     "restore_purged_users": (jobs.restore_purged_users, jobs.RESTORE_PURGED_USERS_SQL),
+    "restore_purged_dependents": (jobs.restore_purged_dependents,
+                                  jobs.RESTORE_PURGED_DEPENDENTS_SQL),
     "purge_value_by_tier": (candidates.purge_value_by_tier, candidates.PURGE_VALUE_BY_TIER_SQL),
     "stream_iptable_retention": (retention.stream_iptable_retention,
                                  retention.STREAM_IPTABLE_RETENTION_SQL),
