@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.documents import DOCUMENT_KEY
-from lapse.operators.relational import BROADCAST_KEY_LIMIT, keep_keys
+from lapse.operators.relational import BROADCAST_KEY_LIMIT, checked_broadcast, keep_keys
 from lapse.policy import BackupSpec
 
 
@@ -28,15 +28,19 @@ def archive_coverage(tables: dict[str, DataFrame], specs, queue: DataFrame,
     """Per collection: keys a purge would remove (``expected``) and those not archived.
 
     A stale archived copy counts as present: coverage proves the key is there,
-    not that the document is current.
+    not that the document is current. The expected keys are counted and, when
+    few, broadcast to filter a scan of the collection's ids, so the archive,
+    which only grows, is never shuffled.
     """
     parts = []
     for spec in specs:
         rows = extract_related(tables[spec.table], spec.owner, queue, queue_key, queued=queued)
         keys = rows.select(F.col(spec.key).alias(DOCUMENT_KEY)).distinct()
-        archived = collections[spec.table].select(DOCUMENT_KEY).distinct() \
+        lookup, small = checked_broadcast(keys)
+        archived = collections[spec.table].select(DOCUMENT_KEY) \
+            .join(lookup, DOCUMENT_KEY, "left_semi").distinct() \
             .select(DOCUMENT_KEY, F.lit(True).alias("_archived"))
-        flagged = keys.join(archived, DOCUMENT_KEY, "left")
+        flagged = lookup.join(F.broadcast(archived) if small else archived, DOCUMENT_KEY, "left")
         parts.append(flagged.agg(
             F.count(F.lit(1)).alias("expected"),
             F.count_if(F.col("_archived").isNull()).alias("missing"),

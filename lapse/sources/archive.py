@@ -67,17 +67,20 @@ def insert_new(docs: DataFrame, path: str, order_by: list | None = None,
     """Append the documents whose ``_id`` is not yet in the collection.
 
     The ids that are already archived are found on the narrow key columns
-    alone; the wide documents are then filtered by a broadcast anti join when
-    that set is small (the usual case: only reruns hit it), or by a shuffle
-    anti join otherwise. ``extracted`` is a count of the documents (only their
+    alone: the new documents' ids (broadcast when few) filter a scan of the
+    collection's ids, so the growing archive is never shuffled. The wide
+    documents are then filtered by a broadcast anti join when that set is
+    small (the usual case: only reruns hit it), or by a shuffle anti join. ``extracted`` is a count of the documents (only their
     key columns are read); ``inserted`` is observed on the rows written.
     """
     spark = docs.sparkSession
     extracted = docs.count()
     new = first_per_key(docs, DOCUMENT_KEY, order_by)
     if path_exists(spark, path):
+        ids = docs.select(DOCUMENT_KEY)
+        ids = F.broadcast(ids) if extracted <= limit else ids
         existing = read_collection(spark, path, docs.schema).select(DOCUMENT_KEY)
-        archived = existing.join(docs.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").distinct()
+        archived = existing.join(ids, DOCUMENT_KEY, "left_semi").distinct()
         archived, _ = checked_broadcast(archived, limit)
         new = new.join(archived, DOCUMENT_KEY, "left_anti")
     new, kept = counted(new, "documents_inserted")
