@@ -47,6 +47,9 @@ blog.weather.example/es/30617 action.example/en/44019 m.leather.example/de/47666
 gathering.example/en/50416/ www.tin.example/fr/8011/ blog.author.example/en/31855 than.example/en/9907
 """.split()
 
+# Every host also stands with these, so that such paths speak for neither side.
+ORDINARY_PATHS = ("", "en/000/", "de/00000", "fr/000.html", "es/0000")
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The lower-cased host and the path of a URL; both empty for NULL or without ``://``."""
@@ -91,8 +94,9 @@ def url_ngrams(host: Column, path: Column) -> Column:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """``url, label`` of the built-in examples; 1 is to block."""
-    examples = [F.struct(F.lit(f"http://{url}").alias("url"), F.lit(label).alias("label"))
-                for urls, label in ((BLOCKED_URLS, 1.0), (ALLOWED_URLS, 0.0)) for url in urls]
+    labelled = [(f"http://{example}", label) for urls, label in ((BLOCKED_URLS, 1.0), (ALLOWED_URLS, 0.0))
+                for url in urls for example in (url, *(f"{url.split('/')[0]}/{path}" for path in ORDINARY_PATHS))]
+    examples = [F.struct(F.lit(url).alias("url"), F.lit(label).alias("label")) for url, label in labelled]
     return spark.range(0, 1, 1, 1).select(F.explode(F.array(*examples)).alias("example")).select("example.*")
 
 
