@@ -104,7 +104,11 @@ def fit(texts: Iterable[tuple[bytes, int]]) -> ToxicityModel:
     def forward(w: np.ndarray, b: float) -> np.ndarray:
         return np.bincount(row, x * w[slot], len(y)) + b
 
+    # Both classes weigh the same, also when there are few toxic examples.
+    share = np.where(y > 0, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+
     def backward(error: np.ndarray) -> tuple[np.ndarray, float]:
+        error = error * share
         return np.bincount(slot, x * error[row], len(weights)) / len(y), float(error.mean())
 
     # The step is the inverse of the loss's steepest curvature, found by power iteration.
@@ -155,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = FIT_R
 
     row = sample_labelled(docs, labels, "toxic", rows_per_class, id_column, text_column) \
         .repartition(1).mapInArrow(train, "weights binary, bias double").first()
-    return ToxicityModel(np.frombuffer(row["weights"], np.float32), row["bias"])
+    return ToxicityModel(np.frombuffer(row["weights"], np.float32), row["bias"]) if row else fit([])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score_column: str = "score",
