@@ -29,14 +29,15 @@ STEP_WORDS = 100_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _uniform(words: np.ndarray, draw: int, samples: int) -> np.ndarray:
-    """Two numbers in (0, 1) for each word hash and sample, the same wherever they are drawn."""
+def _uniform(words: np.ndarray, draw: int, samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Three numbers in (0, 1) for each word hash and sample, the same wherever they are drawn."""
     x = words[:, None] + _GOLDEN * np.arange(1 + draw * samples, 1 + (draw + 1) * samples, dtype=np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    halves = np.stack([x >> np.uint64(32), x & np.uint64(0xFFFFFFFF)])
-    return (halves.astype(np.float64) + 0.5) / 2**32
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    mask, scale = np.uint64(2**21 - 1), np.float32(2.0**-21)
+    return tuple(((x >> np.uint64(shift) & mask).astype(np.float32) + np.float32(0.5)) * scale for shift in (1, 22, 43))
 
 
 def sample_values(words: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
@@ -44,11 +45,15 @@ def sample_values(words: np.ndarray, weights: np.ndarray, samples: int) -> np.nd
 
     The value depends on the word and its quantized weight alone, so it also names the sample.
     """
-    rate = -np.log(_uniform(words, 0, samples)).sum(axis=0)
-    scale = np.log(-np.log(_uniform(words, 1, samples)).sum(axis=0))
-    shift = _uniform(words, 2, samples)[0]
-    steps = np.floor(np.log(weights)[:, None] / rate + shift)
-    return scale - rate * (steps - shift) - rate
+    a, b, shift = _uniform(words, 0, samples)
+    c, d, _ = _uniform(words, 1, samples)
+    rate, scale = -np.log(a * b), np.log(-np.log(c * d))
+    values = scale + rate * (shift - 1)
+    # A weight of 1 always lies on step 0.
+    more = weights > 1
+    steps = np.floor(np.log(weights[more])[:, None] / rate[more] + shift[more])
+    values[more] -= rate[more] * steps
+    return values
 
 
 def fingerprint_texts(texts: Iterable[bytes], samples: int = SAMPLES) -> list[str]:
@@ -60,11 +65,11 @@ def fingerprint_texts(texts: Iterable[bytes], samples: int = SAMPLES) -> list[st
         counts = Counter(text.lower().split())
         rows.extend([known.setdefault(term, len(known)) for term in counts.items()])
         sizes.append(len(counts))
-    best = np.full((len(sizes), samples), np.inf)
+    best = np.full((len(sizes), samples), np.inf, np.float32)
     if rows:
         words = np.array([xxhash.xxh64_intdigest(word) for word, _ in known], np.uint64)
-        weights = np.array([count for _, count in known], np.float64)
-        values = np.empty((len(known), samples))
+        weights = np.array([count for _, count in known], np.float32)
+        values = np.empty((len(known), samples), np.float32)
         for i in range(0, len(known), STEP_WORDS // 4):
             j = i + STEP_WORDS // 4
             values[i:j] = sample_values(words[i:j], weights[i:j], samples)
@@ -75,7 +80,7 @@ def fingerprint_texts(texts: Iterable[bytes], samples: int = SAMPLES) -> list[st
             here = filled[(bounds[filled + 1] > i) & (bounds[filled] < j)]
             least = np.minimum.reduceat(values[row[i:j]], np.maximum(bounds[here] - i, 0))
             best[here] = np.minimum(best[here], least)
-    bits = best.view(np.uint64)
+    bits = best.view(np.uint32).astype(np.uint64)
     short = ((bits * _GOLDEN) >> np.uint64(64 - 4 * DIGITS)).astype(">u2")
     return [row.tobytes().hex() for row in short]
 
@@ -97,8 +102,10 @@ def fingerprint(df: DataFrame, columns: dict[str, str], samples: int = SAMPLES,
             count = max(1, batch.num_rows * batch_bytes // max(batch.nbytes, 1))
             for start in range(0, batch.num_rows, count):
                 part = batch.slice(start, count)
-                made = [pa.array(fingerprint_texts(utf8(part.column(i)).to_pylist(), samples), pa.string())
-                        for i in range(len(columns))]
+                texts = [t for i in range(len(columns)) for t in utf8(part.column(i)).to_pylist()]
+                found = fingerprint_texts(texts, samples)
+                made = [pa.array(found[i: i + part.num_rows], pa.string())
+                        for i in range(0, len(found), part.num_rows)]
                 yield pa.RecordBatch.from_arrays([*part.columns[len(columns):], *made], schema.names)
 
     return df.select(*columns, *[f.name for f in kept]).mapInArrow(rows, schema)
