@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.tables import free_name, numbered, stored
+from lapse.llm.tables import free_name, in_small_batches, numbered, stored
 from lapse.llm.text import utf8
 from lapse.operators.relational import drop_keys
 
@@ -148,7 +148,7 @@ def duplicate_holders(docs: DataFrame, row_column: str, id_column: str = "doc_id
     largest ``row_column``; a NULL id only if there is no other. Each partition
     folds its own copies first, so a text with very many copies sends few rows on.
     """
-    digests = stored(docs.select(
+    digests = stored(in_small_batches(docs).select(
         F.col(row_column).alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column))
         .mapInArrow(_digests, DIGEST_SCHEMA), "digests")
     parts = -(-digests.count() // INDEX_ROWS) or 1

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapse.llm.tables import in_small_batches
 from lapse.llm.text import utf8
 
 SAMPLES = 64
@@ -108,7 +109,7 @@ def fingerprint(df: DataFrame, columns: dict[str, str], samples: int = SAMPLES,
                         for i in range(0, len(found), part.num_rows)]
                 yield pa.RecordBatch.from_arrays([*part.columns[len(columns):], *made], schema.names)
 
-    return df.select(*columns, *[f.name for f in kept]).mapInArrow(rows, schema)
+    return in_small_batches(df).select(*columns, *[f.name for f in kept]).mapInArrow(rows, schema)
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:

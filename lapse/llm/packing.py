@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from lapse.llm.tables import in_small_batches
 from lapse.llm.text import utf8
 
 END_OF_DOCUMENT = 0
 # Pieces that are packed together; a task holds so many at a time.
 PACKED_TOGETHER = 32_768
+# Fewer, if they carry more bytes than this.
+PACKED_BYTES = 48_000_000
 CACHED_WORDS = 600_000
 _MARKS = b".,!?;:|%*$&#"
 
@@ -77,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_colum
                 for start in range(0, len(ids), most):
                     rows.append((i, start, ids[start: start + most]))
                     held += min(most, len(ids) - start)
-                    if held > 16_000_000:
+                    if held > 4_000_000:
                         yield table(keys, rows)
                         rows, held = [], 0
             if rows:
@@ -90,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_colum
              pa.array([s // 4 for s in starts], pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
              pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col(id_column).cast("long"), text_column) \
+    return in_small_batches(docs).select(F.col(id_column).cast("long"), text_column) \
         .mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -164,7 +167,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             table = table.append_column("sequence_id", pa.array(bins + used)) \
                 .append_column("offset", pa.array(offsets))
             used, held, rows = used + int(bins.max()) + 1, [], 0
-            yield from table.to_batches(max_chunksize=4096)
+            yield from table.to_batches(max_chunksize=1024)
 
         for batch in batches:
             while batch.num_rows:
@@ -172,7 +175,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 batch = batch.slice(part.num_rows)
                 held.append(part)
                 rows += part.num_rows
-                if rows == PACKED_TOGETHER:
+                if rows == PACKED_TOGETHER or sum(b.nbytes for b in held) > PACKED_BYTES:
                     yield from group()
         if rows:
             yield from group()

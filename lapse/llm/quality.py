@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.tables import stored
+from lapse.llm.tables import in_small_batches, stored
 from lapse.llm.text import utf8
 
 FEATURES = 256
@@ -53,7 +53,8 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id", text_column:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))],
                                              ["doc_id", "stats"])
 
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(rows, "doc_id long, stats array<double>")
+    return in_small_batches(docs).select(F.col(id_column).cast("long"), text_column) \
+        .mapInArrow(rows, "doc_id long, stats array<double>")
 
 
 @dataclass

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
-from lapse.llm.tables import free_name, numbered, stored
+from lapse.llm.tables import free_name, in_small_batches, numbered, stored
 from lapse.llm.text import utf8
 from lapse.operators.relational import drop_keys
 
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_column: str = "doc_id",
                 [batch.column(0), batch.column(1), pa.array(found, pa.int64())], ["id", "row", "fp"])
 
     row = F.col(row_column) if row_column else F.lit(0)
-    return docs.select(F.col(id_column).cast("long"), row.cast("long"), text_column) \
+    return in_small_batches(docs).select(F.col(id_column).cast("long"), row.cast("long"), text_column) \
         .mapInArrow(rows, "id long, row long, fp long")
 
 

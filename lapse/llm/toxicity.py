@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapse.llm.tables import in_small_batches
 from lapse.llm.text import add_per_text, flat, steps, utf8
 
 NGRAMS = (4, 5)
@@ -178,4 +179,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score_column: str = "s
             scores = model.score(utf8(batch.column(text)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, score_column])
 
-    return docs.select(*names).mapInArrow(scored, schema)
+    return in_small_batches(docs).select(*names).mapInArrow(scored, schema)
