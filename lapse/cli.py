@@ -13,9 +13,9 @@ report. Scheduling (daily runs, purges every five minutes) is the caller's.
 from __future__ import annotations
 
 import argparse
-from datetime import datetime
+from datetime import datetime, timezone
 
-from lapse.plans.common import AS_OF, Tables
+from lapse.plans.common import Tables
 from lapse.plans.jobs import run_backup, run_purge
 from lapse.plans.site import Site, adopt_archive
 from lapse.plans.sweep import run_daily_sweep
@@ -37,11 +37,11 @@ def parse_args(argv=None) -> argparse.Namespace:
                         help="start the users collection from the archive_users table")
     dbclean = jobs.add_parser("dbclean", help="purge one paced batch of queued users")
     dbclean.add_argument("--site", required=True)
-    dbclean.add_argument("--now", default=None, help="run time (default: the current time)")
+    dbclean.add_argument("--now", default=None, help="run time in UTC (default: now)")
     dbclean.add_argument("--batch", type=int, default=None, help="fixed batch size")
     for sub in (daily, backup, dbclean):
         sub.add_argument("--tables", required=True, help="folder with one <table>.parquet each")
-        sub.add_argument("--as-of", default=str(AS_OF), help="the instant the rules use")
+        sub.add_argument("--as-of", default=None, help="the instant the rules use, in UTC (default: now)")
     return parser.parse_args(argv)
 
 
@@ -49,7 +49,8 @@ def main(argv=None, spark=None) -> list:
     args = parse_args(argv)
     spark = spark or build_session(app_name=f"lapse-{args.job}")
     tables = Tables(spark, args.tables)
-    as_of = datetime.fromisoformat(args.as_of)
+    current = datetime.now(timezone.utc).replace(tzinfo=None)
+    as_of = datetime.fromisoformat(args.as_of) if args.as_of else current
     if args.job == "daily":
         needed = sorted({r.table for r in GAME_SWEEP} | {r.parent for r in GAME_SWEEP if r.parent})
         rows = run_daily_sweep(spark, tables.many(*needed), args.out, GAME_SWEEP, as_of,
@@ -60,7 +61,7 @@ def main(argv=None, spark=None) -> list:
             adopt_archive(site, tables)
         rows = run_backup(tables, site, as_of)
     else:
-        now = datetime.fromisoformat(args.now) if args.now else datetime.now()
+        now = datetime.fromisoformat(args.now) if args.now else current
         rows = [run_purge(tables, Site(spark, args.site), now, n=args.batch)]
     for row in rows:
         print(row)

@@ -21,7 +21,8 @@ def table_stream(spark: SparkSession, root: str, name: str,
     stored as a single file streams that file.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(GAME_SCHEMAS[name])
+    # Late files may be much older than the newest one seen; none is too old to be read.
+    reader = spark.readStream.schema(GAME_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):

@@ -96,10 +96,11 @@ def test_command_line_jobs(spark, scratch):
     from tests.conftest import sf
 
     tables = sf("0.001")
-    swept = main(["daily", "--tables", tables, "--out", f"{scratch}/swept", "--keep-removed"], spark)
+    swept = main(["daily", "--tables", tables, "--out", f"{scratch}/swept", "--keep-removed",
+                  "--as-of", str(AS_OF)], spark)
     assert [r["rule"] for r in swept] == [1, 2, 3, 4, 5]
     site = f"{scratch}/site"
-    backup = main(["backup", "--tables", tables, "--site", site, "--adopt-archive"], spark)
+    backup = main(["backup", "--tables", tables, "--site", site, "--adopt-archive", "--as-of", str(AS_OF)], spark)
     assert {r.collection for r in backup} == {"users", "usercash", "inventory"}
     first = main(["dbclean", "--tables", tables, "--site", site, "--now", "2026-07-01 12:00:00"],
                  spark)[0]
