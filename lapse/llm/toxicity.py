@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 from lapse.llm.tables import in_small_batches
 from lapse.llm.text import add_per_text, flat, steps, utf8
 
-NGRAMS = (4, 5)
+NGRAMS = (4, 6)
 SLOT_BITS = 18
 # Labelled texts of each class that the classifier is fitted on.
 FIT_ROWS_PER_CLASS = 750
 # N-grams with a smaller log-count ratio, either way, are left out.
 LEAST_RATIO = 0.7
-_PASSES = 100
+_PASSES = 400
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
