@@ -80,7 +80,7 @@ FROM inventory WHERE userid IN (SELECT userid FROM queue)
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The largest table read whole with its declared schema, every file's footer checked."""
-    return read_table(spark, root, "inventory", verify="all")
+    return read_table(spark, root, "inventory")
 
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:

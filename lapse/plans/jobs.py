@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import ChainMap
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from lapse.functions.documents import rows_to_documents
 from lapse.functions.metrics import counted, observed, rows_seen
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
-from lapse.operators.relational import BROADCAST_KEY_LIMIT
+from lapse.operators.relational import BROADCAST_KEY_LIMIT, drop_keys
 from lapse.operators.purge import (
     batch_size_for,
     next_batch,
@@ -163,9 +164,37 @@ FROM runs
 
 
 def store_queue(site: Site, queue: DataFrame, as_of) -> None:
-    """Replace the stored queue: the new one becomes visible only when complete."""
+    """Replace the stored queue: the new one becomes visible only when complete.
+
+    The users table kept by earlier purges is forgotten with the old queue, so
+    that the next purge starts from the current users (``current_users``).
+    """
     tx = site.store.begin("queue", {"as_of": str(as_of)})
     tx.write("queue", queue.select("userid"))
+    tx.forget("users")
+    tx.commit()
+
+
+def current_users(tables: Tables, site: Site) -> DataFrame:
+    """The users table as it is now, without the users that this site has purged."""
+    store = site.store
+    merged = store.last_commit("purged")
+    since = store.read_all("batch", "userid bigint", after=merged.version if merged else 0)
+    if merged is None and store.last_commit("purge") is None:
+        return tables["users"]
+    purged = store.read("purged").unionByName(since) if merged else since
+    return drop_keys(tables["users"], "id", purged, "userid")
+
+
+def merge_purged(site: Site) -> None:
+    """Keep the ids of all purged batches in one folder instead of one for each batch."""
+    store = site.store
+    merged, last = store.last_commit("purged"), store.last_commit("purge")
+    if last is None or (merged and merged.version > last.version):
+        return
+    ids = store.read_all("batch", "userid bigint", after=merged.version if merged else 0)
+    tx = store.begin("purged")
+    tx.write("purged", ids.unionByName(store.read("purged")) if merged else ids)
     tx.commit()
 
 
@@ -216,8 +245,11 @@ def run_backup(tables: Tables, site: Site, as_of=AS_OF, specs=GAME_BACKUP,
 
     Collections are written in table name order. The backup is recorded as
     complete only after every collection is written; a stopped run is simply
-    run again, since inserting only new ids never duplicates a document.
+    run again, since inserting only new ids never duplicates a document. Users
+    purged earlier are neither queued nor archived again.
     """
+    merge_purged(site)
+    tables = ChainMap({"users": current_users(tables, site)}, tables)
     store_queue(site, candidate_queue(tables, as_of), as_of)
     queue = site.store.read("queue")
     queued = queue.count()
@@ -347,6 +379,16 @@ def remove_keys(tx, store, table: str, frame: DataFrame, key: str, batch: DataFr
     return before - rows_seen(counters["after"])
 
 
+def recorded_purge(site: Site, now) -> PurgeResult | None:
+    """What a purge at ``now`` did to the current queue, if it was committed."""
+    for commit in reversed(site.store.history()):
+        if commit.kind == "purge" and commit.note["now"] == str(as_datetime(now)):
+            return PurgeResult(**commit.note["result"])
+        if commit.kind == "queue":
+            return None
+    return None
+
+
 def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_archive: bool = True,
               commit: bool = True, specs=GAME_BACKUP) -> PurgeResult:
     """Delete one batch of queued users from users and the queue, together.
@@ -355,20 +397,25 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     ``now`` when ``n`` is None. Outputs go to new folders and become visible
     in one commit, so a run stopped at any point leaves the last committed
     users and queue in place; running again with the same ``now`` redoes the
-    same batch. ``commit=False`` stops just before the commit.
+    same batch. Once it is committed, running again with the same ``now``
+    deletes nothing and returns the same result. ``commit=False`` stops just
+    before the commit.
     """
+    done = recorded_purge(site, now)
+    if done is not None:
+        return done
     store = site.store
     resumed = store.unfinished()
     if require_archive and store.last_commit("backup") is None:
         raise ArchiveIncomplete("no complete backup recorded")
-    users = store.read("users", default=tables["users"])
+    users = store.read("users") if store.has("users") else current_users(tables, site)
     queue = store.read("queue")
     queued = queue.count()
     if require_archive:
         check_archive(tables, site, users, queue, queued, specs)
     size = n if n is not None else batch_size_for(queued, now)
     rows = min(size, queued)
-    tx = store.begin("purge", {"now": str(now), "queued": queued, "batch_size": size},
+    tx = store.begin("purge", {"now": str(as_datetime(now)), "queued": queued, "batch_size": size},
                      record_intent=True)
     chosen, picked = counted(next_batch(queue, size, queued), "batch",
                              first=F.min("userid"), last=F.max("userid"))
@@ -377,9 +424,10 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     first, last = observed(picked, "first"), observed(picked, "last")
     purged = remove_keys(tx, store, "users", users, "id", batch, rows, first, last)
     remaining = queued - remove_keys(tx, store, "queue", queue, "userid", batch, rows, first, last)
+    result = PurgeResult(queued, size, purged, remaining, first, last, commit, resumed)
     if commit:
-        tx.commit({"purged": purged, "remaining": remaining, "resumed": resumed})
-    return PurgeResult(queued, size, purged, remaining, first, last, commit, resumed)
+        tx.commit({"result": asdict(result)})
+    return result
 
 
 def _purge_frame(spark: SparkSession, result: PurgeResult) -> DataFrame:
@@ -409,21 +457,29 @@ def dbclean_resume_after_stop(spark: SparkSession, root: str, as_of=AS_OF,
     return _purge_frame(spark, run_purge(tables, site, now))
 
 
+def drain_queue(tables: Tables, site: Site, start, period: int = PURGE_PERIOD_SECONDS) -> list[tuple]:
+    """Purge every ``period`` seconds from ``start`` until the stored queue is empty.
+
+    A drain that was stopped goes on after its last committed run when it is
+    called again with the same ``start``, and returns the rows of all runs.
+    """
+    runs: list[tuple] = []
+    while True:
+        now = plus_seconds(start, period * len(runs))
+        if recorded_purge(site, now) is None and site.store.read("queue").isEmpty():
+            return runs
+        result = run_purge(tables, site, now)
+        runs.append((len(runs), as_datetime(now), result.queued, result.batch_size, result.purged,
+                     result.first_userid, result.last_userid, result.remaining))
+
+
 def drain_purge_queue(spark: SparkSession, root: str, as_of=AS_OF,
                       period: int = PURGE_PERIOD_SECONDS) -> DataFrame:
     """Purge runs every ``period`` seconds from ``as_of`` until the queue is empty."""
     tables = Tables(spark, root)
     site = prepared_site(tables, "drain")
     run_backup(tables, site, as_of)
-    runs = []
-    k = 0
-    while site.store.read("queue").count() > 0:
-        now = plus_seconds(as_of, period * k)
-        result = run_purge(tables, site, now)
-        runs.append((k, as_datetime(now), result.queued, result.batch_size, result.purged,
-                     result.first_userid, result.last_userid, result.remaining))
-        k += 1
-    return spark.createDataFrame(runs, DRAIN_SCHEMA)
+    return spark.createDataFrame(drain_queue(tables, site, as_of, period), DRAIN_SCHEMA)
 
 
 def purge_batch(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE_BATCH_ROWS) -> DataFrame:

@@ -59,7 +59,7 @@ class Commit:
     version: int
     kind: str
     note: dict
-    tables: dict[str, str]
+    tables: dict[str, str | None]
 
 
 class StateStore:
@@ -122,6 +122,10 @@ class StateStore:
                     current[name] = RangePart(name, path, lo, hi)
         return current
 
+    def has(self, table: str) -> bool:
+        """Whether ``table`` has a committed version that was not forgotten since."""
+        return self.parts(table) is not None or self.path_of(table) is not None
+
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         parts = self.parts(table)
         if parts is not None:
@@ -142,9 +146,9 @@ class StateStore:
                 return commit.tables[f"{table}_schema"]
         raise KeyError(f"{table} has no rows and no recorded schema")
 
-    def read_all(self, table: str, schema) -> DataFrame:
-        """Every committed version of ``table`` together, for tables kept as a log."""
-        paths = [c.tables[table] for c in self.history() if table in c.tables]
+    def read_all(self, table: str, schema, after: int = 0) -> DataFrame:
+        """Every version of ``table`` committed later than ``after``, for tables kept as a log."""
+        paths = [c.tables[table] for c in self.history() if c.version > after and c.tables.get(table)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -186,7 +190,7 @@ class Transaction:
     attempt: str
     kind: str
     note: dict
-    tables: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, str | None] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.store.root}/{table}/v{self.version:08d}-{self.attempt}"
@@ -265,6 +269,10 @@ class Transaction:
         self.tables[table] = path
         return path
 
+    def forget(self, table: str) -> None:
+        """From this commit on, ``table`` has no stored version."""
+        self.tables[table] = None
+
     def read(self, table: str) -> DataFrame:
         return self.store.spark.read.parquet(self.tables[table])
 

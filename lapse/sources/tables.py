@@ -6,7 +6,13 @@ with other types fails the read instead of silently yielding NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import (
     DecimalType,
     IntegerType,
@@ -80,8 +86,39 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
             f"{what}: stored columns {_shape(found)} differ from declared {_shape(declared)}")
 
 
-# Paths whose stored schema this process has already checked, per Spark application.
-_VERIFIED: set[tuple[str, str, str]] = set()
+def _matches(file: str, declared: StructType) -> bool:
+    """Whether a file's own footer has the declared columns; False also when it can't be told."""
+    try:
+        store, path = pa.fs.FileSystem.from_uri(file)
+        with store.open_input_file(path) as source:
+            found = from_arrow_schema(pa.parquet.read_schema(source), prefer_timestamp_ntz=True)
+    except (OSError, ValueError, TypeError, NotImplementedError):
+        return False
+    return _shape(found) == _shape(declared)
+
+
+def check_files(spark: SparkSession, files: list[str], declared: StructType) -> None:
+    """Fail unless each file by itself has the declared columns and types.
+
+    A column that only some files lack would read as NULLs. Tasks read the
+    footers and return the files that seem to differ; Spark's own reader then
+    decides on those. It also checks the files of a store that only it can open.
+    """
+    if len(files) > 1:
+        def differing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                names = [f for f in batch.column(0).to_pylist() if not _matches(f, declared)]
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
+
+        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+        files = [row["file"] for row in listed.mapInArrow(differing, "file string").collect()]
+    for file in files:
+        check_schema(spark.read.parquet(file).schema, declared, file)
+
+
+# Files whose schema this process has already checked, per Spark application.
+_VERIFIED: set[tuple[str, str]] = set()
 
 
 def read_table(
@@ -89,26 +126,19 @@ def read_table(
     root: str,
     name: str,
     schema: StructType | None = None,
-    verify: str = "footer",
 ) -> DataFrame:
-    """Read one table with its declared schema.
+    """Read one table with its declared schema, which every one of its files must have.
 
-    ``verify`` picks how the stored schema is checked before reading:
-    ``"footer"`` compares the schema Spark infers from the Parquet footer,
-    ``"all"`` merges the footers of every file (a distributed job), and
-    ``"none"`` trusts the files. A path checked once is not checked again by
-    the same application.
+    A file checked once is not checked again by the same application.
     """
     declared = schema or GAME_SCHEMAS[name]
     path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path, verify)
-    if verify != "none" and key not in _VERIFIED:
-        reader = spark.read
-        if verify == "all":
-            reader = reader.option("mergeSchema", "true")
-        check_schema(reader.parquet(path).schema, declared, path)
-        _VERIFIED.add(key)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(path)
+    application = spark.sparkContext.applicationId
+    unseen = [f for f in table.inputFiles() if (application, f) not in _VERIFIED]
+    check_files(spark, unseen, declared)
+    _VERIFIED.update((application, f) for f in unseen)
+    return table
 
 
 def read_jdbc_table(

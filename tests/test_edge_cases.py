@@ -202,6 +202,19 @@ def test_schema_mismatch_fails_the_read(spark, scratch):
         read_table(spark, scratch, "inventory")
 
 
+def test_one_file_without_a_column_fails_the_read(spark, scratch):
+    from lapse.plans.common import Tables
+    from lapse.sources.tables import GAME_SCHEMAS, SchemaMismatch, read_table
+
+    path = f"{scratch}/users.parquet"
+    users = spark.createDataFrame([(i, "n", 1, 5, None) for i in range(8)], GAME_SCHEMAS["users"])
+    users.repartition(3).write.parquet(path)
+    assert read_table(spark, scratch, "users").count() == 8
+    users.drop("clanid").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        Tables(spark, scratch)["users"]
+
+
 def test_unreadable_collection_fails(spark, scratch):
     import os
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from lapse.plans import jobs
-from lapse.plans.site import new_site
+from lapse.plans.site import Site, new_site
+from lapse.sources.state import Transaction
 from lapse.sources.tables import GAME_SCHEMAS
 from tests.test_edge_cases import AS_OF, LOGONS, USERS
 
@@ -40,8 +41,8 @@ def test_backup_then_paced_batches(spark, tables):
     assert rows["inventory"].inserted == 5 and rows["usercash"].inserted == 5
     assert sorted(r["userid"] for r in site.store.read("queue").collect()) == [1, 3, 5, 7, 11]
     batches, remaining = [], []
-    for _ in range(3):
-        result = jobs.run_purge(tables, site, AS_OF, n=2)
+    for k in range(3):
+        result = jobs.run_purge(tables, site, AS_OF + timedelta(minutes=5 * k), n=2)
         batches.append(sorted(r["userid"] for r in site.store.read("batch").collect()))
         remaining.append(result.remaining)
     assert batches == [[1, 3], [5, 7], [11]]
@@ -74,6 +75,69 @@ def test_stopped_purge_is_redone_once(spark, tables):
     assert sorted(r["userid"] for r in site.store.read("queue").collect()) == [5, 7, 11]
 
 
+class Stopped(Exception):
+    """Raised by the test in place of a crash."""
+
+
+@pytest.mark.parametrize("step", range(4))
+def test_purge_stopped_anywhere_deletes_one_batch(spark, tables, monkeypatch, step):
+    site = new_site(spark, "test-stops")
+    jobs.run_backup(tables, site, AS_OF)
+    calls = []
+
+    def stopping(method):
+        def run(*args, **kwargs):
+            out = method(*args, **kwargs)
+            calls.append(method.__name__)
+            if len(calls) == step + 1:
+                raise Stopped
+            return out
+        return run
+
+    with monkeypatch.context() as patched:
+        for name in ("write", "write_ranges", "commit"):
+            patched.setattr(Transaction, name, stopping(getattr(Transaction, name)))
+        try:
+            jobs.run_purge(tables, site, AS_OF, n=2)
+        except Stopped:
+            pass
+    assert calls == ["write", "write_ranges", "write_ranges", "commit"][: step + 1]
+    for _ in range(2):
+        again = jobs.run_purge(tables, Site(spark, site.root), AS_OF, n=2)
+        assert (again.queued, again.purged, again.remaining) == (5, 2, 3)
+    reopened = Site(spark, site.root)
+    assert sorted(r["userid"] for r in reopened.store.read("queue").collect()) == [5, 7, 11]
+    assert jobs.run_purge(tables, reopened, AS_OF + timedelta(minutes=5), n=2).first_userid == 5
+
+
+def test_second_day_skips_purged_users_and_keeps_new_ones(spark, tables):
+    site = new_site(spark, "test-days")
+    everyone = {i for i, _, _ in USERS}
+    jobs.run_backup(tables, site, AS_OF)
+    jobs.run_purge(tables, site, AS_OF, n=2)
+    new = spark.createDataFrame([(900, "new", 1, None, AS_OF)], GAME_SCHEMAS["users"])
+    for day, gone in ((1, {1, 3, 5, 7}), (2, {1, 3, 5, 7, 11})):
+        now = AS_OF + timedelta(days=day)
+        second = dict(tables, users=tables["users"].unionByName(new))
+        queued = {r.collection: r for r in jobs.run_backup(second, site, AS_OF)}["users"].extracted
+        assert queued == 5 - 2 * day
+        assert jobs.run_purge(second, site, now, n=2).purged == min(2, queued)
+        kept = sorted(r["id"] for r in site.store.read("users").collect())
+        assert kept == sorted(everyone - gone | {900})
+        assert sorted(r["id"] for r in jobs.current_users(second, site).collect()) == kept
+
+
+def test_stopped_drain_goes_on_after_its_last_run(spark, tables, monkeypatch):
+    monkeypatch.setattr(jobs, "batch_size_for", lambda queued, now: 2)
+    site, other = new_site(spark, "test-drain"), new_site(spark, "test-drain-whole")
+    for each in (site, other):
+        jobs.run_backup(tables, each, AS_OF)
+    jobs.run_purge(tables, site, AS_OF)
+    resumed = jobs.drain_queue(tables, Site(spark, site.root), AS_OF)
+    assert resumed == jobs.drain_queue(tables, other, AS_OF)
+    assert [r[4] for r in resumed] == [2, 2, 1]
+
+
 def test_uncommitted_queue_leaves_previous_one(spark, tables):
     site = new_site(spark, "test-stage")
     jobs.store_queue(site, tables["users"].selectExpr("id AS userid").where("id < 3"), AS_OF)
