@@ -21,9 +21,7 @@ SAMPLE_SEED = 20260701
 
 SWEPT_GUARD_TABLES_SQL = """
 n24 AS (SELECT * FROM nonstop24payments WHERE userid IS NOT NULL),
-psl_owned AS (SELECT * FROM paymentsystemslog WHERE userid IS NOT NULL),
-psl AS (SELECT * FROM psl_owned WHERE id IN
-        (SELECT p.id FROM psl_owned p INNER JOIN users u ON p.userid = u.id))"""
+psl AS (SELECT * FROM paymentsystemslog WHERE userid IN (SELECT id FROM users))"""
 
 RAW_GUARD_TABLES_SQL = """
 n24 AS (SELECT * FROM nonstop24payments),
@@ -193,10 +191,8 @@ FROM queue q
 QUEUE_RECHECK_SQL = """
 WITH n24 AS (SELECT * FROM nonstop24payments WHERE userid IS NOT NULL
                AND (paid IS NULL OR paid <= TIMESTAMP '2026-06-20 00:00:00')),
-psl_owned AS (SELECT * FROM paymentsystemslog WHERE userid IS NOT NULL
+psl AS (SELECT * FROM paymentsystemslog WHERE userid IN (SELECT id FROM users)
                AND (logged IS NULL OR logged <= TIMESTAMP '2026-06-20 00:00:00')),
-psl AS (SELECT * FROM psl_owned WHERE id IN
-        (SELECT p.id FROM psl_owned p INNER JOIN users u ON p.userid = u.id)),
 ct AS (SELECT * FROM cashtransfer WHERE sent IS NULL OR sent <= TIMESTAMP '2026-06-20 00:00:00'),
 gold AS (SELECT * FROM log_cash_gold WHERE logged IS NULL
                OR logged <= TIMESTAMP '2026-06-20 00:00:00'),

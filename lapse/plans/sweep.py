@@ -36,10 +36,7 @@ REPORT_SCHEMA = "rule int, table_name string, rows_before bigint, rows_removed b
 
 PURGE_NULL_KEYS_SQL = "SELECT * FROM nonstop24payments WHERE NOT (userid IS NULL)"
 
-PURGE_ORPHANS_SQL = """
-WITH psl AS (SELECT * FROM paymentsystemslog WHERE userid IS NOT NULL)
-SELECT * FROM psl WHERE id IN (SELECT p.id FROM psl p INNER JOIN users u ON p.userid = u.id)
-"""
+PURGE_ORPHANS_SQL = "SELECT * FROM paymentsystemslog WHERE userid IN (SELECT id FROM users)"""
 
 PURGE_EXPIRED_SQL = """
 SELECT * FROM persists_auth_keys
@@ -56,8 +53,7 @@ SELECT 'nonstop24payments' AS table_name, 1 AS rule, id AS row_id, userid
 FROM nonstop24payments WHERE userid IS NULL
 UNION ALL SELECT 'paymentsystemslog', 2, id, userid FROM paymentsystemslog WHERE userid IS NULL
 UNION ALL SELECT 'paymentsystemslog', 3, id, userid FROM paymentsystemslog
-  WHERE userid IS NOT NULL AND NOT id IN
-    (SELECT p.id FROM paymentsystemslog p INNER JOIN users u ON p.userid = u.id)
+  WHERE userid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users WHERE users.id = paymentsystemslog.userid)
 UNION ALL SELECT 'persists_auth_keys', 4, id, userid FROM persists_auth_keys
   WHERE exparedate < TIMESTAMP '2026-07-01 00:00:00'
 UNION ALL SELECT 'iptable', 5, id, userid FROM iptable
