@@ -57,7 +57,8 @@ def main(argv=None, spark=None) -> list:
                                keep_removed=args.keep_removed).report.collect()
     elif args.job == "backup":
         site = Site(spark, args.site)
-        if args.adopt_archive and not path_exists(spark, site.collection_path("users")):
+        started = site.adopted("users") or path_exists(spark, site.collection_path("users"))
+        if args.adopt_archive and not started:
             adopt_archive(site, tables)
         rows = run_backup(tables, site, as_of)
     else:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.documents import DOCUMENT_KEY
-from lapse.operators.relational import BROADCAST_KEY_LIMIT, checked_broadcast, keep_keys
+from lapse.operators.relational import checked_broadcast, keep_keys
 from lapse.policy import BackupSpec
 
 
 def extract_related(table: DataFrame, owner: str, queue: DataFrame, queue_key: str = "userid",
-                    limit: int = BROADCAST_KEY_LIMIT, queued: int | None = None) -> DataFrame:
+                    limit: int | None = None, queued: int | None = None) -> DataFrame:
     """Rows of ``table`` whose ``owner`` is queued, all columns unchanged.
 
     The queue is counted first; a queue within ``limit`` ids is broadcast, so

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.time import seconds_until_midnight
-from lapse.operators.relational import BROADCAST_KEY_LIMIT, first_n_keys
+from lapse.operators.relational import first_n_keys, may_broadcast
 from lapse.policy import BATCH_SLACK, PURGE_PERIOD_SECONDS
 
 
@@ -43,14 +43,14 @@ def next_batch(queue: DataFrame, n: int, queued: int | None = None,
 
 
 def without_keys(table: DataFrame, column: str, batch: DataFrame, batch_rows: int,
-                 key: str = "userid", limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                 key: str = "userid", limit: int | None = None) -> DataFrame:
     """``table`` without rows whose ``column`` is in the batch; NULLs are kept.
 
     The batch's row count is known, so it is broadcast when within ``limit``
     and the table is filtered in place; a larger batch is joined by shuffle.
     """
     keys = batch.select(F.col(key).alias("_batch_key"))
-    if batch_rows <= limit:
+    if may_broadcast(batch_rows, limit):
         keys = F.broadcast(keys)
     return table.join(keys, table[column] == keys["_batch_key"], "left_anti")
 

@@ -6,8 +6,8 @@
   counts the right side's NULLs first, then plans an ordinary anti join
   (sort-merge at scale), never a broadcast null-aware join.
 * ``keep_keys`` / ``drop_keys`` broadcast the key set only after counting it.
-* ``first_n_keys`` takes the n smallest keys without funnelling every
-  partition's top n into one task.
+* ``first_n_keys`` takes the n smallest keys as whole key ranges, and sorts
+  only the range in which the n-th key lies.
 """
 
 from __future__ import annotations
@@ -21,9 +21,17 @@ from lapse.session import cut_lineage
 BROADCAST_KEY_LIMIT = 2_000_000
 
 # An ordered limit sends up to n rows per partition to one task; below this
-# many rows in total that is cheaper than finding a threshold first.
+# many rows in total that is cheaper than splitting the keys into ranges.
 DIRECT_TOP_N_ROWS = 2_000_000
 
+# Rows in one range of ``first_n_keys``, about: what one task may have to sort.
+TOP_N_RANGE_ROWS = 1_000_000
+
+
+def may_broadcast(rows: int, limit: int | None = None) -> bool:
+    """Whether a key set of ``rows`` ids is small enough to broadcast."""
+    return rows <= (BROADCAST_KEY_LIMIT if limit is None else limit)
+
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """The rows a ``DELETE ... WHERE predicate`` keeps (FALSE or NULL)."""
@@ -67,7 +75,7 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
     return kept.where(F.col(left_key).isNotNull())
 
 
-def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, bool]:
+def checked_broadcast(keys: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
     """Materialise a key set in the checkpoint folder and broadcast it if small.
 
     Returns the (possibly broadcast-hinted) frame and whether it was small.
@@ -75,20 +83,20 @@ def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tupl
     same stored rows.
     """
     stored = cut_lineage(keys)
-    small = stored.count() <= limit
+    small = may_broadcast(stored.count(), limit)
     return (F.broadcast(stored) if small else stored), small
 
 
-def _sized(keys: DataFrame, rows: int | None, limit: int) -> DataFrame:
+def _sized(keys: DataFrame, rows: int | None, limit: int | None) -> DataFrame:
     """Broadcast a key set whose row count is known, or measure it first."""
     if rows is None:
         keys, _ = checked_broadcast(keys, limit)
         return keys
-    return F.broadcast(keys) if rows <= limit else keys
+    return F.broadcast(keys) if may_broadcast(rows, limit) else keys
 
 
 def keep_keys(df: DataFrame, column: str, keys: DataFrame, key: str,
-              limit: int = BROADCAST_KEY_LIMIT, rows: int | None = None) -> DataFrame:
+              limit: int | None = None, rows: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` is in ``keys.key`` (a semi join).
 
     ``rows`` is the known size of ``keys`` (for a stored key set); without it
@@ -99,7 +107,7 @@ def keep_keys(df: DataFrame, column: str, keys: DataFrame, key: str,
 
 
 def drop_keys(df: DataFrame, column: str, keys: DataFrame, key: str,
-              limit: int = BROADCAST_KEY_LIMIT, rows: int | None = None) -> DataFrame:
+              limit: int | None = None, rows: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` is not in ``keys.key``; NULLs match nothing."""
     right = _sized(keys.select(F.col(key).alias("_kk")), rows, limit)
     return df.join(right, df[column] == right["_kk"], "left_anti")
@@ -109,11 +117,11 @@ def first_n_keys(df: DataFrame, key: str, n: int, total: int | None = None) -> D
     """The ``n`` rows with the smallest ``key``, NULL keys last (``ORDER BY k LIMIT n``).
 
     A plain ``orderBy().limit(n)`` sends up to ``n`` rows from every partition
-    to one task. Here an approximate quantile first picks a threshold that a
-    little more than ``n`` rows lie under; only those rows reach the final sort.
-    The result is exact: the threshold is widened until at least ``n`` rows
-    lie under it. When ``n`` times the partition count is small, the plain
-    ordered limit is used directly.
+    to one task; it is used only while that is little. Otherwise the rows are
+    split into ranges of about ``TOP_N_RANGE_ROWS`` by key and counted per
+    range. Whole ranges are taken from the smallest key on, and only the one in
+    which the n-th row lies is sorted. Rows with equal keys may be split too,
+    so a frequent key makes no range larger.
     """
     if n <= 0:
         return df.limit(0)
@@ -121,19 +129,20 @@ def first_n_keys(df: DataFrame, key: str, n: int, total: int | None = None) -> D
         total = df.count()
     if n >= total:
         return df
+    order = F.asc_nulls_last(key)
     if n * df.rdd.getNumPartitions() <= DIRECT_TOP_N_ROWS:
-        return df.orderBy(F.asc_nulls_last(key)).limit(n)
-    col = F.col(key)
-    fraction = min(1.0, n / total * 1.02 + 1e-4)
-    while fraction < 1.0:
-        threshold = df.approxQuantile(key, [fraction], 0.001)
-        if not threshold:
+        return df.orderBy(order).limit(n)
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    ranged = cut_lineage(placed.repartitionByRange(-(-total // TOP_N_RANGE_ROWS), order, F.col("_place"))
+                         .withColumn("_range", F.spark_partition_id()))
+    taken = 0
+    for part, rows in sorted(map(tuple, ranged.groupBy("_range").count().collect())):
+        if taken + rows >= n:
             break
-        below = df.where(col <= F.lit(threshold[0]))
-        if below.count() >= n:
-            return below.orderBy(F.asc_nulls_last(key)).limit(n)
-        fraction = min(1.0, fraction * 2)
-    return df.orderBy(F.asc_nulls_last(key)).limit(n)
+        taken += rows
+    whole = ranged.where(F.col("_range") < part)
+    last = ranged.where(F.col("_range") == part).orderBy(order).limit(n - taken)
+    return whole.unionByName(last).select(*df.columns)
 
 
 def stack_columns(frames: list[tuple[str, DataFrame, str]], label: str = "guard",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lapse.functions.time import minus_interval, ts_lit
 from lapse.operators.relational import (
-    BROADCAST_KEY_LIMIT,
     checked_broadcast,
     delete_where,
     removed_where,
@@ -67,7 +66,7 @@ class OrphanSplit:
 
 
 def split_orphans(child: DataFrame, owner: str, parent: DataFrame, parent_key: str,
-                  limit: int = BROADCAST_KEY_LIMIT) -> OrphanSplit:
+                  limit: int | None = None) -> OrphanSplit:
     """Compute the orphan owners once; broadcast them if their count allows.
 
     With few orphans the child table is filtered by a broadcast anti join and
@@ -80,7 +79,7 @@ def split_orphans(child: DataFrame, owner: str, parent: DataFrame, parent_key: s
 
 
 def purge_orphans(child: DataFrame, parent: DataFrame, owner: str, parent_key: str,
-                  limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                  limit: int | None = None) -> DataFrame:
     """Keep rows whose owner equals some parent key; NULL owners are dropped.
 
     Repeated parent keys do not repeat rows; an empty parent drops every row.

@@ -12,7 +12,7 @@ from lapse.plans.common import AS_OF, Tables
 from lapse.plans.jobs import prepared_site, run_backup
 from lapse.plans.site import adopt_archive, new_site
 from lapse.policy import GAME_BACKUP
-from lapse.session import work_dir
+from lapse.session import cut_lineage, work_dir
 from lapse.sources.archive import append_documents, export_json, insert_new, read_collection
 from lapse.sources.tables import GAME_SCHEMAS, read_table, table_path
 
@@ -139,7 +139,8 @@ def archive_insert_new(spark: SparkSession, root: str) -> DataFrame:
     adopt_archive(site, tables)
     queue = candidate_queue(tables).select("userid")
     documents = docs.rows_to_documents(extract_related(tables["users"], "id", queue), "id")
-    insert_new(documents, site.collection_path("users"))
+    insert_new(documents, site.collection_path("users"),
+               collection=site.collection(tables, "users", "id"))
     return site.collection(tables, "users", "id")
 
 
@@ -161,7 +162,7 @@ def archived_still_present(spark: SparkSession, root: str) -> DataFrame:
 def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Before a new backup: per collection, the keys a purge would remove and those missing."""
     tables = Tables(spark, root)
-    queue = candidate_queue(tables).select("userid")
+    queue = cut_lineage(candidate_queue(tables).select("userid"))
     empty_root = work_dir(spark, "empty-collections")
     collections = {"users": tables["archive_users"]}
     for spec in GAME_BACKUP:
@@ -171,7 +172,7 @@ def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
     frames = {s.table: tables[s.table] for s in GAME_BACKUP}
     order = {"users": 0, "usercash": 1, "inventory": 2}
     specs = sorted(GAME_BACKUP, key=lambda s: order.get(s.table, 99))
-    return coverage(frames, specs, queue, collections)
+    return coverage(frames, specs, queue, collections, queued=queue.count())
 
 
 def export_archive_json(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

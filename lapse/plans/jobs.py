@@ -4,14 +4,15 @@
   ``inventory``, ``usercash`` and ``users`` rows as documents, inserting only
   new ones, and record the backup once all collections are written;
 * dbclean: after a complete backup, delete one paced batch of queued users
-  from ``users`` and from the queue, both changes committed together;
+  from ``users`` and from the queue, and their wallets and items with them, all
+  changes committed together;
 * drain: run dbclean every five minutes from midnight until the queue is empty.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from lapse.functions.documents import rows_to_documents
 from lapse.functions.metrics import counted, observed, rows_seen
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
-from lapse.operators.relational import BROADCAST_KEY_LIMIT, drop_keys
+from lapse.operators.relational import drop_keys, keep_keys
 from lapse.operators.purge import (
     batch_size_for,
     next_batch,
@@ -39,10 +40,10 @@ from lapse.plans.site import Site, adopt_archive, new_site
 from lapse.policy import GAME_BACKUP, GAME_TIERS, PURGE_PERIOD_SECONDS
 from lapse.session import cut_lineage
 from lapse.sources.archive import insert_new
-from lapse.sources.paths import total_bytes
 
 PURGE_RUN_AT = "2026-07-01 12:00:00"
 PURGE_BATCH_ROWS = 1000
+USERS = next(spec for spec in GAME_BACKUP if spec.table == "users")
 
 BACKUP_SCHEMA = "collection string, extracted bigint, inserted bigint, skipped bigint"
 PURGE_SCHEMA = "queued bigint, batch_size bigint, purged bigint, remaining bigint, drained boolean"
@@ -166,24 +167,27 @@ FROM runs
 def store_queue(site: Site, queue: DataFrame, as_of) -> None:
     """Replace the stored queue: the new one becomes visible only when complete.
 
-    The users table kept by earlier purges is forgotten with the old queue, so
-    that the next purge starts from the current users (``current_users``).
+    The tables kept by earlier purges are forgotten with the old queue, so that
+    the next purge starts from the current rows (``current_tables``).
     """
     tx = site.store.begin("queue", {"as_of": str(as_of)})
     tx.write("queue", queue.select("userid"))
-    tx.forget("users")
+    for spec in GAME_BACKUP:
+        tx.forget(spec.table)
     tx.commit()
 
 
-def current_users(tables: Tables, site: Site) -> DataFrame:
-    """The users table as it is now, without the users that this site has purged."""
+def current_tables(tables: Tables, site: Site, specs=GAME_BACKUP) -> dict[str, DataFrame]:
+    """The tables of ``specs`` as they are now, without rows of users that this site has purged."""
     store = site.store
     merged = store.last_commit("purged")
-    since = store.read_all("batch", "userid bigint", after=merged.version if merged else 0)
     if merged is None and store.last_commit("purge") is None:
-        return tables["users"]
-    purged = store.read("purged").unionByName(since) if merged else since
-    return drop_keys(tables["users"], "id", purged, "userid")
+        return {s.table: tables[s.table] for s in specs}
+    purged = store.read_all("batch", "userid bigint", after=merged.version if merged else 0)
+    if merged:
+        purged = store.read("purged").unionByName(purged)
+    rows = purged.count()
+    return {s.table: drop_keys(tables[s.table], s.owner, purged, "userid", rows=rows) for s in specs}
 
 
 def merge_purged(site: Site) -> None:
@@ -249,7 +253,7 @@ def run_backup(tables: Tables, site: Site, as_of=AS_OF, specs=GAME_BACKUP,
     purged earlier are neither queued nor archived again.
     """
     merge_purged(site)
-    tables = ChainMap({"users": current_users(tables, site)}, tables)
+    tables = ChainMap(current_tables(tables, site, [USERS]), tables)
     store_queue(site, candidate_queue(tables, as_of), as_of)
     queue = site.store.read("queue")
     queued = queue.count()
@@ -258,7 +262,8 @@ def run_backup(tables: Tables, site: Site, as_of=AS_OF, specs=GAME_BACKUP,
         if only is not None and spec.table not in only:
             continue
         extract = extract_related(tables[spec.table], spec.owner, queue, queued=queued)
-        counts = insert_new(rows_to_documents(extract, spec.key), site.collection_path(spec.table))
+        counts = insert_new(rows_to_documents(extract, spec.key), site.collection_path(spec.table),
+                            collection=site.collection(tables, spec.table, spec.key))
         rows.append(BackupRow(spec.table, counts.extracted, counts.inserted, counts.skipped))
     if only is None or {s.table for s in specs} <= set(only):
         tx = site.store.begin("backup", {"as_of": str(as_of)})
@@ -316,6 +321,7 @@ class PurgeResult:
     last_userid: int | None
     committed: bool
     resumed: list
+    removed: dict[str, int] = field(default_factory=dict)
 
     @property
     def drained(self) -> bool:
@@ -333,37 +339,28 @@ def check_archive(tables: Tables, site: Site, users: DataFrame, queue: DataFrame
         raise ArchiveIncomplete(f"documents missing per collection: {gaps}")
 
 
-# Target size of one key range of the users table and the queue while purging.
-RANGE_BYTES = 256 * 1024 * 1024
-
-
-def range_parts(frame: DataFrame) -> int:
-    """How many key ranges to keep a table in: about 256 MB of input each.
-
-    At most one per shuffle partition; a small table is one range.
-    """
-    spark = frame.sparkSession
-    size = total_bytes(spark, frame.inputFiles())
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, -(-size // RANGE_BYTES)))
+# Rows in one key range of a stored table, about.
+RANGE_ROWS = 5_000_000
 
 
 def remove_keys(tx, store, table: str, frame: DataFrame, key: str, batch: DataFrame, rows: int,
-                first, last) -> int:
+                first, last, spread: str | None = None) -> int:
     """Write ``table`` without the batch's keys; return how many rows were deleted.
 
     The first purge stores the table as contiguous key ranges. A batch holds
     the smallest queued ids, so it spans a narrow key range: later purges
     rewrite only the ranges it overlaps and keep every other range's folder.
+    ``spread`` is a column that orders the rows of one key, so that a key with
+    very many rows fills several ranges. An empty batch writes nothing.
     """
+    if not rows:
+        return 0
     parts = store.parts(table)
     if parts is None:
         before = frame.count()
-        _, after = tx.write_ranges(table, without_keys(frame, key, batch, rows), key,
-                                   range_parts(frame))
+        after = tx.write_ranges(table, without_keys(frame, key, batch, rows), key,
+                                max(1, -(-before // RANGE_ROWS)), spread)
         return before - rows_seen(after)
-    if first is None:
-        return 0
     touched = {name: part for name, part in parts.items() if part.overlaps(first, last)}
     if not touched:
         return 0
@@ -391,12 +388,12 @@ def recorded_purge(site: Site, now) -> PurgeResult | None:
 
 def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_archive: bool = True,
               commit: bool = True, specs=GAME_BACKUP) -> PurgeResult:
-    """Delete one batch of queued users from users and the queue, together.
+    """Delete one batch of queued users from the tables of ``specs`` and the queue, together.
 
     The batch is the ``n`` smallest queued ids, or the paced size for a run at
     ``now`` when ``n`` is None. Outputs go to new folders and become visible
     in one commit, so a run stopped at any point leaves the last committed
-    users and queue in place; running again with the same ``now`` redoes the
+    tables and queue in place; running again with the same ``now`` redoes the
     same batch. Once it is committed, running again with the same ``now``
     deletes nothing and returns the same result. ``commit=False`` stops just
     before the commit.
@@ -408,11 +405,14 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     resumed = store.unfinished()
     if require_archive and store.last_commit("backup") is None:
         raise ArchiveIncomplete("no complete backup recorded")
-    users = store.read("users") if store.has("users") else current_users(tables, site)
+    if store.has("users"):
+        frames = {s.table: store.read(s.table) for s in specs}
+    else:
+        frames = current_tables(tables, site, specs)
     queue = store.read("queue")
     queued = queue.count()
     if require_archive:
-        check_archive(tables, site, users, queue, queued, specs)
+        check_archive(tables, site, frames["users"], queue, queued, specs)
     size = n if n is not None else batch_size_for(queued, now)
     rows = min(size, queued)
     tx = store.begin("purge", {"now": str(as_datetime(now)), "queued": queued, "batch_size": size},
@@ -422,9 +422,10 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
     tx.write("batch", chosen)
     batch = tx.read("batch")
     first, last = observed(picked, "first"), observed(picked, "last")
-    purged = remove_keys(tx, store, "users", users, "id", batch, rows, first, last)
+    removed = {s.table: remove_keys(tx, store, s.table, frames[s.table], s.owner, batch, rows, first,
+                                    last, spread=s.key) for s in specs}
     remaining = queued - remove_keys(tx, store, "queue", queue, "userid", batch, rows, first, last)
-    result = PurgeResult(queued, size, purged, remaining, first, last, commit, resumed)
+    result = PurgeResult(queued, size, removed["users"], remaining, first, last, commit, resumed, removed)
     if commit:
         tx.commit({"result": asdict(result)})
     return result
@@ -482,41 +483,31 @@ def drain_purge_queue(spark: SparkSession, root: str, as_of=AS_OF,
     return spark.createDataFrame(drain_queue(tables, site, as_of, period), DRAIN_SCHEMA)
 
 
+def purged_site(tables: Tables, label: str, as_of, n: int, specs) -> tuple[Site, PurgeResult]:
+    """A new site whose queue is stored and purged once, without a backup."""
+    site = new_site(tables.spark, label)
+    store_queue(site, candidate_queue(tables, as_of), as_of)
+    return site, run_purge(tables, site, as_of, n=n, require_archive=False, specs=specs)
+
+
 def purge_batch(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE_BATCH_ROWS) -> DataFrame:
     """Store the queue, then remove its ``n`` smallest ids from users and the queue."""
-    tables = Tables(spark, root)
-    site = new_site(spark, "purge-batch")
-    store_queue(site, candidate_queue(tables, as_of), as_of)
-    run_purge(tables, site, as_of, n=n, require_archive=False)
+    site, _ = purged_site(Tables(spark, root), "purge-batch", as_of, n, [USERS])
     return site.store.read("batch")
 
 
 def purge_dependents(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE_BATCH_ROWS) -> DataFrame:
-    """After a purge batch, remove the batch's wallet and inventory rows."""
+    """Purge one batch with its wallets and items: rows removed and kept of each child table."""
     tables = Tables(spark, root)
-    site = new_site(spark, "purge-dependents")
-    store_queue(site, candidate_queue(tables, as_of), as_of)
-    result = run_purge(tables, site, as_of, n=n, require_archive=False)
-    batch = site.store.read("batch")
-    tx = site.store.begin("dependents", {"batch_size": n})
-    counts = []
-    for name in ("usercash", "inventory"):
-        table = tables[name]
-        before = table.count()
-        survivors, kept = counted(without_keys(table, "userid", batch, min(n, result.queued)),
-                                  f"{name}_kept")
-        tx.write(name, survivors)
-        counts.append((name, before - rows_seen(kept), rows_seen(kept)))
-    tx.commit()
+    site, result = purged_site(tables, "purge-dependents", as_of, n, GAME_BACKUP)
+    counts = [(s.table, result.removed[s.table], site.store.read(s.table, tables[s.table]).count())
+              for s in GAME_BACKUP if s is not USERS]
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")
 
 
 def purge_progress(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE_BATCH_ROWS) -> DataFrame:
     """After a purge batch: users left in the queue and whether it is drained."""
-    tables = Tables(spark, root)
-    site = new_site(spark, "purge-progress")
-    store_queue(site, candidate_queue(tables, as_of), as_of)
-    run_purge(tables, site, as_of, n=n, require_archive=False)
+    site, _ = purged_site(Tables(spark, root), "purge-progress", as_of, n, [USERS])
     return queue_progress(site.store.read("queue"))
 
 
@@ -538,10 +529,7 @@ def restore_users(site: Site, tables: Tables, purged: DataFrame, purged_rows: in
     ``_id`` renamed back to ``id`` and the users table's column order.
     """
     documents = site.collection(tables, "users", "id")
-    keys = purged.select(F.col("userid").alias("_id"))
-    if purged_rows <= BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
-    restored = documents.join(keys, "_id", "left_semi").withColumnRenamed("_id", "id")
+    restored = keep_keys(documents, "_id", purged, "userid", rows=purged_rows).withColumnRenamed("_id", "id")
     return restored.select(*[c for c in tables["users"].columns])
 
 
@@ -585,32 +573,28 @@ def restore_purged_dependents(spark: SparkSession, root: str, as_of=AS_OF,
                               n: int = PURGE_BATCH_ROWS) -> DataFrame:
     """Undo a purge of wallets and items from the archive, and check the result.
 
-    Backs up, purges one batch from users and its wallet and inventory rows,
-    then rebuilds those rows from the usercash and inventory collections. Per
-    table: rows restored, and whether they equal the removed rows exactly
-    (``exceptAll`` both ways, money compared as decimals).
+    Backs up, purges one batch with its wallets and items, then rebuilds those
+    rows from the usercash and inventory collections. Per table: rows restored,
+    and whether the purge left none of them and they equal the removed rows
+    exactly (``exceptAll`` both ways, money compared as decimals).
     """
     tables = Tables(spark, root)
     site = prepared_site(tables, "restore-dependents")
     run_backup(tables, site, as_of)
     result = run_purge(tables, site, as_of, n=n)
-    batch = site.store.read("batch").select(F.col("userid").alias("_purged"))
-    rows = min(n, result.queued)
-    keys = F.broadcast(batch) if rows <= BROADCAST_KEY_LIMIT else batch
-    parts = []
+    batch = site.store.read("batch")
+    counts = []
     for spec in GAME_BACKUP:
-        if spec.table == "users":
+        if spec is USERS:
             continue
         table = tables[spec.table]
-        removed = table.join(keys, table[spec.owner] == keys["_purged"], "left_semi")
         documents = site.collection(tables, spec.table, spec.key)
-        restored = documents_to_rows(documents, table, spec.key) \
-            .join(keys, F.col(spec.owner) == keys["_purged"], "left_semi")
-        same = removed.exceptAll(restored).isEmpty() and restored.exceptAll(removed).isEmpty()
-        parts.append(restored.agg(F.count(F.lit(1)).alias("rows_restored")).select(
-            F.lit(spec.table).alias("table_name"), "rows_restored",
-            F.lit(same).alias("restored_equals_removed")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        before, after, restored = (
+            keep_keys(rows, spec.owner, batch, "userid", rows=min(n, result.queued))
+            for rows in (table, site.store.read(spec.table, table),
+                         documents_to_rows(documents, table, spec.key)))
+        same = after.isEmpty() and before.exceptAll(restored).isEmpty() \
+            and restored.exceptAll(before).isEmpty()
+        counts.append((spec.table, restored.count(), same))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_restored bigint, restored_equals_removed boolean")

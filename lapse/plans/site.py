@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse.functions.documents import rows_to_documents
 from lapse.plans.common import Tables
 from lapse.session import work_dir
-from lapse.sources.archive import copy_collection, read_collection
+from lapse.sources.archive import read_collection
+from lapse.sources.paths import full_path
 from lapse.sources.state import StateStore
-from lapse.sources.tables import GAME_SCHEMAS
+from lapse.sources.tables import table_path
 
 
 @dataclass
@@ -28,10 +29,18 @@ class Site:
     def collection_path(self, table: str) -> str:
         return f"{self.root}/collections/{table}"
 
+    def adopted(self, table: str) -> str | None:
+        """The folder of an existing archive that ``table``'s collection starts from."""
+        return self.store.path_of(f"adopted_{table}")
+
     def collection(self, tables: Tables, table: str, key: str) -> DataFrame:
         """Read a collection with the document schema of ``table``."""
         schema = rows_to_documents(tables[table], key).schema
-        return read_collection(self.spark, self.collection_path(table), schema)
+        documents = read_collection(self.spark, self.collection_path(table), schema)
+        adopted = self.adopted(table)
+        if adopted:
+            documents = self.spark.read.schema(schema).parquet(adopted).unionByName(documents)
+        return documents
 
 
 def new_site(spark: SparkSession, label: str, root: str | None = None) -> Site:
@@ -41,6 +50,11 @@ def new_site(spark: SparkSession, label: str, root: str | None = None) -> Site:
 
 def adopt_archive(site: Site, tables: Tables, table: str = "users",
                   source: str = "archive_users") -> None:
-    """Start ``table``'s collection from an existing archive (copied, never moved)."""
-    copy_collection(tables[source].select(*[f.name for f in GAME_SCHEMAS[source].fields]),
-                    site.collection_path(table))
+    """Start ``table``'s collection from an existing archive, which is read where it lies.
+
+    The archive's files are checked once, and must stay in place from then on.
+    """
+    tables[source]
+    tx = site.store.begin("adopt")
+    tx.tables[f"adopted_{table}"] = full_path(site.spark, table_path(tables.root, source))
+    tx.commit()

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from lapse.functions.documents import DOCUMENT_KEY, JSON_OPTIONS
 from lapse.functions.metrics import counted, rows_seen
-from lapse.operators.relational import BROADCAST_KEY_LIMIT, checked_broadcast
+from lapse.operators.relational import checked_broadcast, drop_keys, keep_keys
+from lapse.session import cut_lineage
 from lapse.sources.paths import path_exists
 
 
@@ -62,37 +63,46 @@ class InsertCounts:
         return self.extracted - self.inserted
 
 
-def insert_new(docs: DataFrame, path: str, order_by: list | None = None,
-               limit: int = BROADCAST_KEY_LIMIT) -> InsertCounts:
-    """Append the documents whose ``_id`` is not yet in the collection.
+def new_documents(docs: DataFrame, collection: DataFrame, order_by: list | None = None,
+                  limit: int | None = None) -> tuple[DataFrame, int]:
+    """The documents whose ``_id`` the collection lacks, one per ``_id``; and how many came in.
 
-    The ids that are already archived are found on the narrow key columns
-    alone: the new documents' ids (broadcast when few) filter a scan of the
-    collection's ids, so the growing archive is never shuffled. The wide
-    documents are then filtered by a broadcast anti join when that set is
-    small (the usual case: only reruns hit it), or by a shuffle anti join. ``extracted`` is a count of the documents (only their
-    key columns are read); ``inserted`` is observed on the rows written.
+    Archived and repeated ids are found on the key columns alone. The new ids,
+    broadcast when few, filter a scan of the collection's ids, so the growing
+    archive is never shuffled. The wide documents are then filtered where they
+    lie. Only those with a repeated ``_id``, usually none, are shuffled to
+    choose one of each.
     """
-    spark = docs.sparkSession
-    extracted = docs.count()
-    new = first_per_key(docs, DOCUMENT_KEY, order_by)
-    if path_exists(spark, path):
-        ids = docs.select(DOCUMENT_KEY)
-        ids = F.broadcast(ids) if extracted <= limit else ids
-        existing = read_collection(spark, path, docs.schema).select(DOCUMENT_KEY)
-        archived = existing.join(ids, DOCUMENT_KEY, "left_semi").distinct()
-        archived, _ = checked_broadcast(archived, limit)
-        new = new.join(archived, DOCUMENT_KEY, "left_anti")
+    ids = cut_lineage(docs.groupBy(DOCUMENT_KEY).agg(F.count(F.lit(1)).alias("copies")))
+    row = ids.agg(F.count(F.lit(1)).alias("ids"), F.count_if(F.col("copies") > 1).alias("repeated"),
+                  F.coalesce(F.sum("copies"), F.lit(0)).alias("documents")).first()
+    archived = keep_keys(collection.select(DOCUMENT_KEY), DOCUMENT_KEY, ids, DOCUMENT_KEY, limit,
+                         rows=row["ids"]).distinct()
+    archived, _ = checked_broadcast(archived, limit)
+    new = docs.join(archived, DOCUMENT_KEY, "left_anti")
+    if row["repeated"]:
+        repeated = ids.where(F.col("copies") > 1)
+        once = drop_keys(new, DOCUMENT_KEY, repeated, DOCUMENT_KEY, limit, rows=row["repeated"])
+        often = keep_keys(new, DOCUMENT_KEY, repeated, DOCUMENT_KEY, limit, rows=row["repeated"])
+        new = once.unionByName(first_per_key(often, DOCUMENT_KEY, order_by))
+    return new, row["documents"]
+
+
+def insert_new(docs: DataFrame, path: str, order_by: list | None = None, limit: int | None = None,
+               collection: DataFrame | None = None) -> InsertCounts:
+    """Append the documents whose ``_id`` is not yet in the collection to ``path``.
+
+    ``collection`` is given where the collection has documents outside
+    ``path`` too. ``inserted`` is observed on the rows written.
+    """
+    if collection is None:
+        collection = read_collection(docs.sparkSession, path, docs.schema)
+    new, extracted = new_documents(docs, collection, order_by, limit)
     new, kept = counted(new, "documents_inserted")
     append_documents(new, path)
     return InsertCounts(extracted, rows_seen(kept))
 
 
-def copy_collection(source: DataFrame, path: str) -> None:
-    """Write an existing archive into a new collection folder (never over one)."""
-    source.write.mode("errorifexists").parquet(path)
-
-
 def export_json(docs: DataFrame, path: str) -> None:
     """Write documents as JSON lines: NULL fields kept, microsecond timestamps."""
     docs.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)

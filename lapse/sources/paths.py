@@ -69,10 +69,7 @@ def read_small_files(spark: SparkSession, folder: str, suffix: str) -> dict[str,
     return out
 
 
-def total_bytes(spark: SparkSession, files: list[str]) -> int:
-    """The summed length of the given files."""
-    total = 0
-    for name in files:
-        fs, hadoop_path = _fs(spark, name)
-        total += fs.getFileStatus(hadoop_path).getLen()
-    return total
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and folder, the same from wherever it is read."""
+    fs, hadoop_path = _fs(spark, path)
+    return fs.makeQualified(hadoop_path).toString()

@@ -132,7 +132,7 @@ class StateStore:
             paths = [p.path for p in parts.values() if p.path]
             if paths:
                 return self.spark.read.parquet(*paths)
-            return self.spark.read.parquet(self._schema_source(table))
+            return self.spark.createDataFrame([], self._schema(table))
         path = self.path_of(table)
         if path is None:
             if default is None:
@@ -140,10 +140,11 @@ class StateStore:
             return default
         return self.spark.read.parquet(path)
 
-    def _schema_source(self, table: str) -> str:
+    def _schema(self, table: str) -> StructType:
+        """The columns of a ranged table, as recorded when it was written whole."""
         for commit in reversed(self.history()):
-            if f"{table}_schema" in commit.tables:
-                return commit.tables[f"{table}_schema"]
+            if table in commit.note.get("schemas", {}):
+                return StructType.fromJson(commit.note["schemas"][table])
         raise KeyError(f"{table} has no rows and no recorded schema")
 
     def read_all(self, table: str, schema, after: int = 0) -> DataFrame:
@@ -205,17 +206,18 @@ class Transaction:
         self.tables[table] = path
         return path
 
-    def write_ranges(self, table: str, df: DataFrame, key: str, parts: int):
+    def write_ranges(self, table: str, df: DataFrame, key: str, parts: int, spread: str | None = None):
         """Write ``table`` as ``parts`` folders of contiguous ``key`` ranges.
 
         Later runs can then replace only the parts a change touches
-        (``rewrite_parts``). The bounds of each part are read back from the
-        written key column. Returns the parts and an observation of the rows
+        (``rewrite_parts``). Rows of one key are ordered by ``spread``, so that a
+        frequent key fills several parts. The bounds of each part are read back
+        from the written key column. Returns an observation of the rows
         written (counted above the range exchange, whose sampling pass would
         otherwise count the input twice).
         """
         path = self.path(table)
-        ranged = df.repartitionByRange(parts, F.col(key)).withColumn("part", F.spark_partition_id())
+        ranged = df.repartitionByRange(parts, key, spread or key).withColumn("part", F.spark_partition_id())
         ranged, written_rows = counted(ranged, f"{table}_written")
         ranged.write.mode("errorifexists").partitionBy("part").parquet(path)
         layout = StructType(df.schema.fields + [StructField("part", IntegerType(), True)])
@@ -226,10 +228,8 @@ class Transaction:
             name = f"{table}@{row['part']:05d}"
             out[name] = RangePart(name, f"{path}/part={row['part']}", row["lo"], row["hi"])
         self._record_parts(table, out, full=True)
-        self.tables[f"{table}_schema"] = self.path(f"{table}_schema")
-        self.store.spark.createDataFrame([], df.schema).write.mode("errorifexists") \
-            .parquet(self.tables[f"{table}_schema"])
-        return out, written_rows
+        self.note.setdefault("schemas", {})[table] = df.schema.jsonValue()
+        return written_rows
 
     def rewrite_parts(self, table: str, touched: dict[str, RangePart], change) -> dict[str, RangePart]:
         """Replace the ``touched`` parts by ``change(rows of those parts)``, one write.

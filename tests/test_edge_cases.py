@@ -168,6 +168,7 @@ def test_first_n_keys_matches_sorting(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "userid bigint").repartition(7)
     for direct_limit in (relational.DIRECT_TOP_N_ROWS, 0):
         monkeypatch.setattr(relational, "DIRECT_TOP_N_ROWS", direct_limit)
+        monkeypatch.setattr(relational, "TOP_N_RANGE_ROWS", 700)
         for n in (1, 37, 999, 4999, 5000, 7000):
             got = ids(first_n_keys(df, "userid", n))
             assert got == sorted(values)[:n]

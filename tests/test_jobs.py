@@ -49,6 +49,9 @@ def test_backup_then_paced_batches(spark, tables):
     assert remaining == [3, 1, 0]
     left = sorted(r["id"] for r in site.store.read("users").collect())
     assert left == [i for i, _, _ in USERS if i not in (1, 3, 5, 7, 11)]
+    assert sorted(r["userid"] for r in site.store.read("usercash").collect()) == left
+    items = {r["userid"] for r in site.store.read("inventory").collect()}
+    assert items == {None, *left}
     again = jobs.run_backup(tables, site, AS_OF)
     assert all(r.inserted == 0 for r in again if r.collection != "users")
 
@@ -79,7 +82,7 @@ class Stopped(Exception):
     """Raised by the test in place of a crash."""
 
 
-@pytest.mark.parametrize("step", range(4))
+@pytest.mark.parametrize("step", range(6))
 def test_purge_stopped_anywhere_deletes_one_batch(spark, tables, monkeypatch, step):
     site = new_site(spark, "test-stops")
     jobs.run_backup(tables, site, AS_OF)
@@ -101,7 +104,7 @@ def test_purge_stopped_anywhere_deletes_one_batch(spark, tables, monkeypatch, st
             jobs.run_purge(tables, site, AS_OF, n=2)
         except Stopped:
             pass
-    assert calls == ["write", "write_ranges", "write_ranges", "commit"][: step + 1]
+    assert calls == ["write", *["write_ranges"] * 4, "commit"][: step + 1]
     for _ in range(2):
         again = jobs.run_purge(tables, Site(spark, site.root), AS_OF, n=2)
         assert (again.queued, again.purged, again.remaining) == (5, 2, 3)
@@ -124,7 +127,7 @@ def test_second_day_skips_purged_users_and_keeps_new_ones(spark, tables):
         assert jobs.run_purge(second, site, now, n=2).purged == min(2, queued)
         kept = sorted(r["id"] for r in site.store.read("users").collect())
         assert kept == sorted(everyone - gone | {900})
-        assert sorted(r["id"] for r in jobs.current_users(second, site).collect()) == kept
+        assert sorted(r["id"] for r in jobs.current_tables(second, site)["users"].collect()) == kept
 
 
 def test_stopped_drain_goes_on_after_its_last_run(spark, tables, monkeypatch):
@@ -176,7 +179,7 @@ def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
     from lapse.plans.common import Tables
     from tests.conftest import sf
 
-    monkeypatch.setattr(jobs, "RANGE_BYTES", 1)
+    monkeypatch.setattr(jobs, "RANGE_ROWS", 800)
     tables = Tables(spark, sf("0.01"))
     site = jobs.prepared_site(tables, "test-ranges")
     jobs.run_backup(tables, site)
