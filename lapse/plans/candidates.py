@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.time import plus_seconds, ts_lit
 from lapse.operators import candidates as ops
 from lapse.operators.dormancy import dormant_entities, tiered_users
 from lapse.operators.relational import keep_keys, not_in
-from lapse.plans.common import AS_OF, Tables, guard_frames, guard_rows, guard_summary
+from lapse.plans.common import (AS_OF, Tables, guard_frames, guard_rows, guard_summary,
+                                sweep_drops_nulls)
 from lapse.policy import GAME_GUARDS, GAME_TIERS
 from lapse.session import cut_lineage
 from lapse.sources.tables import EVENT_TIME
@@ -271,7 +272,7 @@ def exclude_referenced(spark: SparkSession, root: str) -> DataFrame:
     """Users never named in any guard column (SQL NOT IN), whatever their activity."""
     tables = Tables(spark, root)
     users = tables["users"].select(F.col("id").alias("userid"))
-    return not_in(users, "userid", guard_rows(tables), "userid")
+    return not_in(users, "userid", guard_rows(tables), "userid", guard_summary(tables))
 
 
 def distinct_guard_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -286,49 +287,47 @@ def not_in_payment_users(spark: SparkSession, root: str) -> DataFrame:
     return not_in(users, "userid", tables["nonstop24payments"], "userid")
 
 
-def _guard_dimension(spark: SparkSession, guards=GAME_GUARDS) -> DataFrame:
-    return spark.createDataFrame([(g.name, i) for i, g in enumerate(guards)],
-                                 "guard string, guard_order int")
-
-
-def _null_counts(tables: Tables, swept: bool, name: str) -> DataFrame:
-    rows = ops.guard_values(guard_frames(tables, swept=swept))
-    return rows.groupBy("guard").agg(F.count_if(F.col("userid").isNull()).alias(name))
-
-
 def null_guard_blockers(spark: SparkSession, root: str) -> DataFrame:
-    """Per guard column, NULLs before and after the sweep; any swept NULL blocks the queue."""
-    tables = Tables(spark, root)
-    dim = _guard_dimension(spark)
-    raw = _null_counts(tables, False, "raw_nulls")
-    swept = _null_counts(tables, True, "swept_nulls")
-    out = dim.join(F.broadcast(raw), "guard", "left").join(F.broadcast(swept), "guard", "left")
-    swept_nulls = F.coalesce("swept_nulls", F.lit(0)).cast("bigint")
-    return out.select("guard",
-                      F.coalesce("raw_nulls", F.lit(0)).cast("bigint").alias("raw_nulls"),
-                      swept_nulls.alias("swept_nulls"),
-                      (swept_nulls > 0).alias("blocks"))
+    """Per guard column, NULLs before and after the sweep; any swept NULL blocks the queue.
+
+    The sweep's owner rules leave no NULL in a column, so the raw columns are
+    counted once and serve for both.
+    """
+    raw = ops.guard_values(guard_frames(Tables(spark, root), swept=False)) \
+        .groupBy("guard").agg(F.count_if(F.col("userid").isNull()).alias("raw_nulls"))
+    guards = spark.createDataFrame([(g.name, sweep_drops_nulls(g)) for g in GAME_GUARDS],
+                                   "guard string, cleaned boolean")
+    raw_nulls = F.coalesce("raw_nulls", F.lit(0)).cast("bigint")
+    out = guards.join(F.broadcast(raw), "guard", "left").select(
+        "guard", raw_nulls.alias("raw_nulls"),
+        F.when(F.col("cleaned"), F.lit(0).cast("bigint")).otherwise(raw_nulls).alias("swept_nulls"))
+    return out.withColumn("blocks", F.col("swept_nulls") > 0)
 
 
 def guard_hit_counts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Per guard column: NULLs, distinct ids, dormant clanless users it protects, alone or not."""
+    """Per guard column: NULLs, distinct ids, dormant clanless users it protects, alone or not.
+
+    One grouping counts each user's rows per guard; all four figures follow from it.
+    """
     tables = Tables(spark, root)
-    rows = guard_rows(tables)
-    nulls = rows.groupBy("guard").agg(F.count_if(F.col("userid").isNull()).alias("null_values"))
-    pairs = rows.where(F.col("userid").isNotNull()).distinct()
-    distinct_users = pairs.groupBy("guard").agg(F.count(F.lit(1)).alias("distinct_users"))
+    names = [g.name for g in GAME_GUARDS]
+    per_user = guard_rows(tables).groupBy("userid").agg(
+        *[F.count_if(F.col("guard") == name).alias(f"rows{i}") for i, name in enumerate(names)])
     dormant = dormant_entities(tables["users"], tables["userlogons"], GAME_TIERS, as_of,
-                               clanless=True).select("userid")
-    hits = pairs.join(dormant, "userid") \
-        .withColumn("n_guards", F.count(F.lit(1)).over(Window.partitionBy("userid")))
-    protected = hits.groupBy("guard").agg(
-        F.count(F.lit(1)).alias("protected"),
-        F.count_if(F.col("n_guards") == 1).alias("only_guard"))
-    out = _guard_dimension(spark).join(F.broadcast(nulls), "guard", "left") \
-        .join(F.broadcast(distinct_users), "guard", "left") \
-        .join(F.broadcast(protected), "guard", "left")
-    return out.select("guard", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                                 ("null_values", "distinct_users", "protected", "only_guard")])
+                               clanless=True).select("userid", F.lit(True).alias("dormant"))
+    known = F.col("userid").isNotNull()
+    hits = [known & (F.col(f"rows{i}") > 0) for i in range(len(names))]
+    guards = sum((hit.cast("int") for hit in hits[1:]), hits[0].cast("int"))
+    protected = F.col("dormant").isNotNull()
+    totals = per_user.join(dormant, "userid", "left").agg(*[
+        F.struct(
+            F.lit(name).alias("guard"),
+            F.coalesce(F.sum(F.when(~known, F.col(f"rows{i}"))), F.lit(0)).alias("null_values"),
+            F.count_if(hit).alias("distinct_users"),
+            F.count_if(hit & protected).alias("protected"),
+            F.count_if(hit & protected & (guards == 1)).alias("only_guard"),
+        ).alias(f"guard{i}") for i, (name, hit) in enumerate(zip(names, hits))])
+    return totals.select(F.inline(F.array(*totals.columns)))
 
 
 def candidate_explain(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -341,7 +340,7 @@ def candidate_explain(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     rows = guard_rows(tables)
     protected = ops.protected_keys(rows).where(F.col("userid").isNotNull()) \
         .select(F.col("userid"), F.lit(True).alias("guarded"))
-    nulls = ops.guard_null_total(rows)
+    _, nulls = guard_summary(tables)
     joined = people.join(span, "userid").join(protected, "userid", "left")
     dormant = F.col("oldest_logon") < F.col("cutoff")
     guarded = F.coalesce(F.col("guarded"), F.lit(False))
@@ -366,17 +365,19 @@ def upcoming_candidates(spark: SparkSession, root: str, as_of=AS_OF, days: int =
         .agg(F.min("lastentertime").alias("oldest_logon"))
     entering = people.join(oldest, "userid").where(
         (F.col("oldest_logon") >= F.col("cutoff")) & (F.col("oldest_logon") < F.col("later_cutoff")))
-    return not_in(entering, "userid", guard_rows(tables), "userid") \
+    return not_in(entering, "userid", guard_rows(tables), "userid", guard_summary(tables)) \
         .select("userid", "level", "oldest_logon")
 
 
 def candidate_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Per queued user: wallet balance, item count and exact item value."""
     tables = Tables(spark, root)
-    queue = candidate_queue(tables).select("userid")
-    items = keep_keys(tables["inventory"], "userid", queue, "userid") \
+    queue = cut_lineage(candidate_queue(tables).select("userid"))
+    queued = queue.count()
+    items = keep_keys(tables["inventory"], "userid", queue, "userid", rows=queued) \
         .groupBy("userid").agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("value"))
-    cash = tables["usercash"].select("userid", "balance")
+    cash = keep_keys(tables["usercash"], "userid", queue, "userid", rows=queued) \
+        .select("userid", "balance")
     out = queue.join(cash, "userid", "left").join(items, "userid", "left")
     return out.select(
         "userid", "balance",

@@ -73,6 +73,12 @@ def guard_frames(tables: Tables, guards=GAME_GUARDS, swept: bool = True,
     return out
 
 
+def sweep_drops_nulls(guard, sweep=GAME_SWEEP) -> bool:
+    """Whether the daily sweep leaves no NULL in a guard column (both owner rules drop them)."""
+    return any(r.table == guard.table and r.column == guard.column
+               and r.kind in ("null_owner", "orphan") for r in sweep)
+
+
 def guard_rows(tables: Tables, guards=GAME_GUARDS, swept: bool = True,
                visible_at=None) -> DataFrame:
     """All guard columns stacked as ``(guard, userid)``."""
@@ -95,11 +101,8 @@ def guard_summary(tables: Tables, guards=GAME_GUARDS, swept: bool = True, visibl
         if visible_at is not None and guard.table in EVENT_TIME:
             t = F.col(EVENT_TIME[guard.table])
             frame = frame.where(t.isNull() | (t <= ts_lit(visible_at)))
-        drops_nulls = swept and any(
-            r.table == guard.table and r.column == guard.column
-            and r.kind in ("null_owner", "orphan") for r in sweep)
         value = F.col(guard.column)
-        if drops_nulls:
+        if swept and sweep_drops_nulls(guard, sweep):
             value = F.coalesce(value, F.lit(0).cast("bigint"))
         parts.append(frame.select(value.alias("userid")))
     stacked = parts[0]

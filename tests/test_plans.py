@@ -8,6 +8,7 @@ import io
 import pytest
 
 from lapse.plans import archive, candidates, dormancy, sweep
+from lapse.sources.archive import new_documents
 from tests.conftest import sf
 
 
@@ -48,3 +49,11 @@ def test_not_in_does_not_broadcast_the_key_set(spark):
 def test_projection_reaches_the_scan(spark):
     text = plan_text(dormancy.users_by_tier(spark, sf("0.01")))
     assert "ReadSchema: struct<level:int,clanid:int>" in text
+
+
+def test_archiving_moves_no_whole_documents(spark):
+    documents = archive.rows_to_documents(spark, sf("0.01"))
+    new, extracted = new_documents(documents, documents.limit(0))
+    text = plan_text(new)
+    assert extracted > 0 and "attrs" in text
+    assert "hashpartitioning" not in text and "Sort" not in text
