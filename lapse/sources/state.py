@@ -25,6 +25,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from lapse.functions.metrics import counted
 from lapse.sources.paths import path_exists, read_small_files, write_small_file
 
+# A table kept as a base and deltas is merged into a new base after this many changes.
+MERGE_EVERY = 16
+
 RECORD = re.compile(r"^v(\d+)-([0-9a-f]+)\.json$")
 
 
@@ -147,6 +150,16 @@ class StateStore:
                 return StructType.fromJson(commit.note["schemas"][table])
         raise KeyError(f"{table} has no rows and no recorded schema")
 
+    def base_and_deltas(self, table: str) -> tuple[str | None, list[str]]:
+        """The folder of ``table`` and those of the ``<table>_delta`` versions committed after it."""
+        base, deltas = None, []
+        for commit in self.history():
+            if table in commit.tables:
+                base, deltas = commit.tables[table], []
+            if f"{table}_delta" in commit.tables:
+                deltas.append(commit.tables[f"{table}_delta"])
+        return base, deltas
+
     def read_all(self, table: str, schema, after: int = 0) -> DataFrame:
         """Every version of ``table`` committed later than ``after``, for tables kept as a log."""
         paths = [c.tables[table] for c in self.history() if c.version > after and c.tables.get(table)]

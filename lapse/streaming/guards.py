@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lapse.operators.relational import checked_broadcast
 from lapse.operators.sweep import purge_null_keys
 from lapse.policy import GAME_GUARDS, GAME_SWEEP
-from lapse.sources.state import StateStore
+from lapse.sources.state import MERGE_EVERY, StateStore
 from lapse.sources.tables import read_table
 from lapse.streaming.source import StreamPaths, run_available, stream_paths, table_stream
 
@@ -77,10 +77,25 @@ def new_guard_keys(batch: DataFrame, users: DataFrame, stored: DataFrame, orphan
     return new
 
 
+def stored_keys(store: StateStore) -> DataFrame:
+    """The stored set. Its base and deltas share no id, so they are only read together."""
+    base, deltas = store.base_and_deltas("keys")
+    paths = [base, *deltas] if base else deltas
+    if not paths:
+        return store.spark.createDataFrame([], KEY_SCHEMA)
+    return store.spark.read.schema(KEY_SCHEMA).parquet(*paths)
+
+
 class GuardKeySet:
-    """``foreachBatch`` handler: add a micro-batch's new ids to the stored set, once."""
+    """``foreachBatch`` handler: add a micro-batch's new ids to the stored set, once.
+
+    Each micro-batch stores its new ids as a delta. Every ``merge_every``
+    batches the whole set is written anew, so that few folders are read.
+    """
 
-    def __init__(self, store: StateStore, users: DataFrame, orphan_guards: list[str]):
+    def __init__(self, store: StateStore, users: DataFrame, orphan_guards: list[str],
+                 merge_every: int = MERGE_EVERY):
+        self.merge_every = merge_every
         self.store = store
         self.users = users
         self.orphan_guards = orphan_guards
@@ -91,11 +106,13 @@ class GuardKeySet:
         batch.persist()
         try:
             null_stored = self.store.has_note("null_stored", True)
-            stored = self.store.read_all("keys", KEY_SCHEMA)
+            stored = stored_keys(self.store)
             new = new_guard_keys(batch, self.users, stored, self.orphan_guards, null_stored)
             tx = self.store.begin("guard_keys", {"batch_id": batch_id})
-            tx.write("keys", new)
-            has_null = tx.read("keys").where(F.col("userid").isNull()).limit(1).count() > 0
+            merging = len(self.store.base_and_deltas("keys")[1]) + 1 >= self.merge_every
+            name = "keys" if merging else "keys_delta"
+            tx.write(name, stored.unionByName(new) if merging else new)
+            has_null = tx.read(name).where(F.col("userid").isNull()).limit(1).count() > 0
             tx.commit({"null_stored": null_stored or has_null})
         finally:
             batch.unpersist()
@@ -103,7 +120,8 @@ class GuardKeySet:
 
 def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
                    users: DataFrame | None = None,
-                   max_files_per_trigger: int | None = None) -> StateStore:
+                   max_files_per_trigger: int | None = None,
+                   merge_every: int = MERGE_EVERY) -> StateStore:
     users = users if users is not None else read_table(spark, root, "users")
     orphan_guards = [g.name for g in GAME_GUARDS
                      if any(r.kind == "orphan" and r.table == g.table and r.column == g.column
@@ -111,7 +129,7 @@ def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
     store = StateStore(spark, paths.table)
     writer = guard_value_stream(spark, root, max_files_per_trigger=max_files_per_trigger) \
         .writeStream \
-        .foreachBatch(GuardKeySet(store, users, orphan_guards)) \
+        .foreachBatch(GuardKeySet(store, users, orphan_guards, merge_every)) \
         .option("checkpointLocation", paths.checkpoint)
     run_available(writer)
     return StateStore(spark, paths.table)
@@ -120,4 +138,4 @@ def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
 def stream_guard_keys(spark: SparkSession, root: str) -> DataFrame:
     """The protected ids kept by a stream over the five guard tables."""
     paths = stream_paths(spark, "stream-guard-keys")
-    return run_guard_keys(spark, root, paths).read_all("keys", KEY_SCHEMA)
+    return stored_keys(run_guard_keys(spark, root, paths))

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from lapse.sources.state import StateStore
+from lapse.sources.state import MERGE_EVERY, StateStore
 from lapse.streaming.source import StreamPaths, run_available, stream_paths, table_stream
 
 LATEST_SCHEMA = StructType([StructField("userid", LongType(), True),
                             StructField("last_logon", TimestampNTZType(), True)])
-COMPACT_EVERY = 16
 
 STREAM_LATEST_LOGON_SQL = """
 SELECT userid, max(lastentertime) AS last_logon FROM userlogons GROUP BY userid
@@ -31,21 +30,10 @@ def latest_per_user(rows: DataFrame) -> DataFrame:
     return rows.groupBy("userid").agg(F.max("last_logon").alias("last_logon"))
 
 
-def pending_deltas(store: StateStore) -> tuple[str | None, list[str]]:
-    """The base folder and the delta folders committed after it."""
-    base, deltas = None, []
-    for commit in store.history():
-        if "latest" in commit.tables:
-            base, deltas = commit.tables["latest"], []
-        if "latest_delta" in commit.tables:
-            deltas.append(commit.tables["latest_delta"])
-    return base, deltas
-
-
 def latest_table(store: StateStore) -> DataFrame:
     """The upserted table: base and deltas reduced to one row per user."""
     spark = store.spark
-    base, deltas = pending_deltas(store)
+    base, deltas = store.base_and_deltas("latest")
     paths = ([base] if base else []) + deltas
     if not paths:
         return spark.createDataFrame([], LATEST_SCHEMA)
@@ -60,7 +48,7 @@ class LatestLogonUpsert:
     failure finds its commit and changes nothing.
     """
 
-    def __init__(self, store: StateStore, compact_every: int = COMPACT_EVERY):
+    def __init__(self, store: StateStore, compact_every: int = MERGE_EVERY):
         self.store = store
         self.compact_every = compact_every
 
@@ -71,7 +59,7 @@ class LatestLogonUpsert:
         if self.applied(batch_id):
             return
         incoming = batch.groupBy("userid").agg(F.max("lastentertime").alias("last_logon"))
-        _, deltas = pending_deltas(self.store)
+        _, deltas = self.store.base_and_deltas("latest")
         tx = self.store.begin("upsert", {"batch_id": batch_id})
         if len(deltas) + 1 >= self.compact_every:
             tx.write("latest", latest_per_user(latest_table(self.store).unionByName(incoming)))
@@ -82,7 +70,7 @@ class LatestLogonUpsert:
 
 def run_latest_logon(spark: SparkSession, root: str, paths: StreamPaths,
                      max_files_per_trigger: int | None = None,
-                     compact_every: int = COMPACT_EVERY) -> StateStore:
+                     compact_every: int = MERGE_EVERY) -> StateStore:
     store = StateStore(spark, paths.table)
     stream = table_stream(spark, root, "userlogons", max_files_per_trigger) \
         .select("userid", "lastentertime")

@@ -58,17 +58,19 @@ def payment_log_screen(batch: DataFrame, users: DataFrame) -> DataFrame:
 
     Only the batch's distinct owners are looked up: counted, broadcast when
     few, and used to filter a scan of ``users.id`` where it lies, so neither
-    the users table nor the wide log rows are shuffled for the check.
+    the users table nor the wide log rows are shuffled for the check. Where
+    the owners are too many to broadcast, the log rows are shuffled by owner;
+    rows without one take no part in the join, however many they are.
     """
     owners = batch.select("userid").where(F.col("userid").isNotNull()).distinct()
     owners, small = checked_broadcast(owners)
     known = users.select(F.col("id").alias("userid")).join(owners, "userid", "left_semi") \
         .distinct().withColumn("_known", F.lit(True))
     known = F.broadcast(known) if small else known
-    joined = batch.join(known, "userid", "left")
-    verdict = F.when(F.col("userid").isNull(), F.lit("null_owner")) \
-        .when(F.col("_known").isNull(), F.lit("orphan")).otherwise(F.lit("passed"))
-    return joined.select(*[F.col(c) for c in batch.columns], verdict.alias("verdict"))
+    owned = batch.where(F.col("userid").isNotNull()).join(known, "userid", "left") \
+        .select(*batch.columns, F.when(F.col("_known"), "passed").otherwise("orphan").alias("verdict"))
+    return owned.unionByName(batch.where(F.col("userid").isNull())
+                             .withColumn("verdict", F.lit("null_owner")))
 
 
 class PaymentLogScreen:

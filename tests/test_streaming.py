@@ -104,7 +104,7 @@ def test_payment_log_quarantine_restarts(spark, scratch):
 
 
 def test_guard_key_set_restarts(spark, scratch):
-    from lapse.streaming.guards import KEY_SCHEMA, run_guard_keys
+    from lapse.streaming.guards import run_guard_keys, stored_keys
 
     users = spark.createDataFrame([(i, f"user{i}", 1, None, None) for i in range(30)],
                                   GAME_SCHEMAS["users"])
@@ -121,13 +121,13 @@ def test_guard_key_set_restarts(spark, scratch):
     store("paymentsystemslog", [(i, 5000 + i if i % 3 == 0 else 12 + i, "card", None, None, "")
                                 for i in range(9)])
     paths = StreamPaths(f"{scratch}/stream")
-    first = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1)
-    assert None not in [r["userid"] for r in first.read_all("keys", KEY_SCHEMA).collect()]
+    first = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1, merge_every=3)
+    assert None not in [r["userid"] for r in stored_keys(first).collect()]
     store("cashtransfer", [(100, 2, None, None, None), (101, 25, 26, None, None)], "append")
     store("paymentsystemslog", [(100, 7000, "card", None, None, ""), (101, 27, "card", None, None, "")],
           "append")
-    result = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1)
-    got = [r["userid"] for r in result.read_all("keys", KEY_SCHEMA).collect()]
+    result = run_guard_keys(spark, db, paths, users, max_files_per_trigger=1, merge_every=3)
+    got = [r["userid"] for r in stored_keys(result).collect()]
     expected = ({i % 7 for i in range(12)} | {20 + i % 3 for i in range(12)}
                 | {3 + i % 4 for i in range(8)} | {9, 11} | {12 + i for i in range(9) if i % 3}
                 | {2, 25, 26, 27})
