@@ -5,7 +5,8 @@
     python -m lapse.cli dbclean --tables ROOT --site FOLDER [--now T] [--batch N]
 
 ``daily`` writes the swept tables to a new folder. ``backup`` rebuilds the
-queue and archives it into the site's collections. ``dbclean`` purges one
+queue and archives it into the site's collections; every guard table that the
+database holds protects its users, legacy ones too. ``dbclean`` purges one
 paced batch, refusing while any queued row lacks a document. Each prints its
 report. Scheduling (daily runs, purges every five minutes) is the caller's.
 """
@@ -17,7 +18,7 @@ from datetime import datetime, timezone
 
 from lapse.plans.common import Tables
 from lapse.plans.jobs import run_backup, run_purge
-from lapse.plans.site import Site, adopt_archive
+from lapse.plans.site import Site, adopt_archive, site_guards
 from lapse.plans.sweep import run_daily_sweep
 from lapse.policy import GAME_SWEEP
 from lapse.session import build_session
@@ -60,7 +61,7 @@ def main(argv=None, spark=None) -> list:
         started = site.adopted("users") or path_exists(spark, site.collection_path("users"))
         if args.adopt_archive and not started:
             adopt_archive(site, tables)
-        rows = run_backup(tables, site, as_of)
+        rows = run_backup(tables, site, as_of, guards=site_guards(tables, site))
     else:
         now = datetime.fromisoformat(args.now) if args.now else current
         rows = [run_purge(tables, Site(spark, args.site), now, n=args.batch)]

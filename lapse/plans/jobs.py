@@ -37,7 +37,7 @@ from lapse.plans.candidates import (
 )
 from lapse.plans.common import AS_OF, Tables
 from lapse.plans.site import Site, adopt_archive, new_site
-from lapse.policy import GAME_BACKUP, GAME_TIERS, PURGE_PERIOD_SECONDS
+from lapse.policy import GAME_BACKUP, GAME_GUARDS, GAME_TIERS, PURGE_PERIOD_SECONDS
 from lapse.session import cut_lineage
 from lapse.sources.archive import insert_new
 
@@ -164,13 +164,14 @@ FROM runs
 # --- queue staging ------------------------------------------------------------
 
 
-def store_queue(site: Site, queue: DataFrame, as_of) -> None:
+def store_queue(site: Site, queue: DataFrame, as_of, guards=GAME_GUARDS) -> None:
     """Replace the stored queue: the new one becomes visible only when complete.
 
     The tables kept by earlier purges are forgotten with the old queue, so that
-    the next purge starts from the current rows (``current_tables``).
+    the next purge starts from the current rows (``current_tables``). The names
+    of the ``guards`` that the queue was built with are recorded.
     """
-    tx = site.store.begin("queue", {"as_of": str(as_of)})
+    tx = site.store.begin("queue", {"as_of": str(as_of), "guards": [g.name for g in guards]})
     tx.write("queue", queue.select("userid"))
     for spec in GAME_BACKUP:
         tx.forget(spec.table)
@@ -244,17 +245,18 @@ class BackupRow:
 
 
 def run_backup(tables: Tables, site: Site, as_of=AS_OF, specs=GAME_BACKUP,
-               only: set[str] | None = None) -> list[BackupRow]:
+               only: set[str] | None = None, guards=GAME_GUARDS) -> list[BackupRow]:
     """Rebuild and store the queue, then archive each collection by insert-if-new.
 
     Collections are written in table name order. The backup is recorded as
     complete only after every collection is written; a stopped run is simply
     run again, since inserting only new ids never duplicates a document. Users
-    purged earlier are neither queued nor archived again.
+    purged earlier are neither queued nor archived again, and nobody named in a
+    column of ``guards`` is queued.
     """
     merge_purged(site)
     tables = ChainMap(current_tables(tables, site, [USERS]), tables)
-    store_queue(site, candidate_queue(tables, as_of), as_of)
+    store_queue(site, candidate_queue(tables, as_of, guards=guards), as_of, guards)
     queue = site.store.read("queue")
     queued = queue.count()
     rows = []

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapse.functions.documents import rows_to_documents
 from lapse.plans.common import Tables
+from lapse.policy import GAME_GUARDS, LEGACY_GUARDS, GuardColumn
 from lapse.session import work_dir
 from lapse.sources.archive import read_collection
-from lapse.sources.paths import full_path
+from lapse.sources.paths import full_path, path_exists
 from lapse.sources.state import StateStore
 from lapse.sources.tables import table_path
 
@@ -48,6 +49,19 @@ def new_site(spark: SparkSession, label: str, root: str | None = None) -> Site:
     return Site(spark, root or work_dir(spark, label))
 
 
+def site_guards(tables: Tables, site: Site) -> tuple[GuardColumn, ...]:
+    """All guard columns that protect the users of this site.
+
+    A legacy table counts when the database holds it, or when an earlier queue
+    of the site was built with it. If such a table is missing later, reading it
+    fails, instead of leaving its users without protection.
+    """
+    used = {name for commit in site.store.history() for name in commit.note.get("guards", [])}
+    return GAME_GUARDS + tuple(
+        guard for guard in LEGACY_GUARDS
+        if guard.name in used or path_exists(tables.spark, table_path(tables.root, guard.table)))
+
+
 def adopt_archive(site: Site, tables: Tables, table: str = "users",
                   source: str = "archive_users") -> None:
     """Start ``table``'s collection from an existing archive, which is read where it lies.

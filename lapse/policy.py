@@ -132,9 +132,9 @@ GAME_GUARDS = (
     GuardColumn("paymentsystemslog", "userid", swept=True),
 )
 
-# Payment tables of older versions of the game. Databases that still hold them
-# add these guards to GAME_GUARDS; a listed table that is missing is an error,
-# never an empty guard.
+# Ledgers and payment tables that only some databases of the game hold. Where
+# they exist they protect users like GAME_GUARDS (``plans.site.site_guards``); a
+# listed table that is missing is an error, never an empty guard.
 LEGACY_GUARDS = (
     GuardColumn("log_cash_artcrystals", "userid"),
     GuardColumn("easypaypayments", "userid"),

@@ -31,7 +31,7 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, kind, True) for name, kind in fields])
 
 
-# Declared schemas of the twelve tables of the player database.
+# Declared schemas of the tables of the player database.
 GAME_SCHEMAS: dict[str, StructType] = {
     "users": _schema(("id", BIGINT), ("name", STRING), ("level", INT), ("clanid", INT),
                      ("registered", TIMESTAMP)),
@@ -54,8 +54,19 @@ GAME_SCHEMAS: dict[str, StructType] = {
     "iptable": _schema(("id", BIGINT), ("userid", BIGINT), ("ip", STRING), ("add_date", TIMESTAMP)),
     "archive_users": _schema(("_id", BIGINT), ("name", STRING), ("level", INT), ("clanid", INT),
                              ("registered", TIMESTAMP)),
+    "log_cash_artcrystals": _schema(("id", BIGINT), ("userid", BIGINT), ("delta", BIGINT),
+                                    ("reason", STRING), ("logged", TIMESTAMP)),
+    **{gateway: _schema(("id", BIGINT), ("userid", BIGINT), ("amount", MONEY), ("paid", TIMESTAMP),
+                        ("ref", STRING))
+       for gateway in ("easypaypayments", "interkassapayments", "osmppayments")},
+    "payments_myworld": _schema(("userid", BIGINT)),
+    "payments_odkl": _schema(("userid", BIGINT)),
+    "payments_play_market": _schema(("userid", BIGINT)),
 }
 
+# Tables of which only the declared columns are known and read; their files may hold others.
+PARTLY_DECLARED = {"payments_myworld", "payments_odkl", "payments_play_market"}
+
 # The time column of each log table, used when a job needs "rows visible at t".
 EVENT_TIME = {
     "userlogons": "lastentertime",
@@ -64,6 +75,10 @@ EVENT_TIME = {
     "nonstop24payments": "paid",
     "log_cash_gold": "logged",
     "payments_app_store": "purchased",
+    "log_cash_artcrystals": "logged",
+    "easypaypayments": "paid",
+    "interkassapayments": "paid",
+    "osmppayments": "paid",
 }
 
 
@@ -80,13 +95,20 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def check_schema(found: StructType, declared: StructType, what: str) -> None:
+def _declared_part(found: StructType, declared: StructType) -> StructType:
+    """The declared columns that ``found`` has, in declared order."""
+    return StructType([found[name] for name in declared.names if name in found.names])
+
+
+def check_schema(found: StructType, declared: StructType, what: str, partly: bool = False) -> None:
+    if partly:
+        found = _declared_part(found, declared)
     if _shape(found) != _shape(declared):
         raise SchemaMismatch(
             f"{what}: stored columns {_shape(found)} differ from declared {_shape(declared)}")
 
 
-def _matches(file: str, declared: StructType) -> bool:
+def _matches(file: str, declared: StructType, partly: bool) -> bool:
     """Whether a file's own footer has the declared columns; False also when it can't be told."""
     try:
         store, path = pa.fs.FileSystem.from_uri(file)
@@ -94,27 +116,31 @@ def _matches(file: str, declared: StructType) -> bool:
             found = from_arrow_schema(pa.parquet.read_schema(source), prefer_timestamp_ntz=True)
     except (OSError, ValueError, TypeError, NotImplementedError):
         return False
+    if partly:
+        found = _declared_part(found, declared)
     return _shape(found) == _shape(declared)
 
 
-def check_files(spark: SparkSession, files: list[str], declared: StructType) -> None:
+def check_files(spark: SparkSession, files: list[str], declared: StructType,
+                partly: bool = False) -> None:
     """Fail unless each file by itself has the declared columns and types.
 
     A column that only some files lack would read as NULLs. Tasks read the
     footers and return the files that seem to differ; Spark's own reader then
     decides on those. It also checks the files of a store that only it can open.
+    With ``partly``, files may have other columns besides.
     """
     if len(files) > 1:
         def differing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                names = [f for f in batch.column(0).to_pylist() if not _matches(f, declared)]
+                names = [f for f in batch.column(0).to_pylist() if not _matches(f, declared, partly)]
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
 
         tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
         listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
         files = [row["file"] for row in listed.mapInArrow(differing, "file string").collect()]
     for file in files:
-        check_schema(spark.read.parquet(file).schema, declared, file)
+        check_schema(spark.read.parquet(file).schema, declared, file, partly)
 
 
 # Files whose schema this process has already checked, per Spark application.
@@ -136,7 +162,7 @@ def read_table(
     table = spark.read.schema(declared).parquet(path)
     application = spark.sparkContext.applicationId
     unseen = [f for f in table.inputFiles() if (application, f) not in _VERIFIED]
-    check_files(spark, unseen, declared)
+    check_files(spark, unseen, declared, partly=schema is None and name in PARTLY_DECLARED)
     _VERIFIED.update((application, f) for f in unseen)
     return table
 

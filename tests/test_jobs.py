@@ -175,6 +175,40 @@ def test_command_line_jobs(spark, scratch):
                                                                           first.queued)
 
 
+def test_command_line_spares_users_named_in_legacy_tables(spark, tables, scratch):
+    from lapse.cli import main
+
+    def backup():
+        main(["backup", "--tables", f"{scratch}/db", "--site", f"{scratch}/site", "--as-of", str(AS_OF)], spark)
+        return sorted(r["userid"] for r in Site(spark, f"{scratch}/site").store.read("queue").collect())
+
+    def store(name, rows):
+        rows.write.parquet(f"{scratch}/db/{name}.parquet")
+
+    for name, rows in tables.items():
+        store(name, rows)
+    assert backup() == [1, 3, 5, 7, 11]
+    store("osmppayments", spark.createDataFrame([(1, 3, None, None, None)], GAME_SCHEMAS["osmppayments"]))
+    store("payments_odkl", spark.createDataFrame([("a", 7), ("b", 8)], "order string, userid bigint").repartition(2))
+    assert backup() == [1, 5, 11]
+
+
+def test_backup_fails_when_a_used_guard_table_is_gone(spark, tables, scratch):
+    from lapse.plans.common import Tables
+    from lapse.plans.site import site_guards
+    from lapse.policy import GAME_GUARDS, LEGACY_GUARDS
+
+    site = new_site(spark, "test-guards")
+    named = dict(tables, easypaypayments=spark.createDataFrame([(1, 3, None, None, None)],
+                                                               GAME_SCHEMAS["easypaypayments"]))
+    used = GAME_GUARDS + tuple(g for g in LEGACY_GUARDS if g.table == "easypaypayments")
+    jobs.run_backup(named, site, AS_OF, guards=used)
+    later = site_guards(Tables(spark, scratch), Site(spark, site.root))
+    assert later == used
+    with pytest.raises(KeyError):
+        jobs.run_backup(tables, site, AS_OF, guards=later)
+
+
 def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
     from lapse.plans.common import Tables
     from tests.conftest import sf
