@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import exact_dedup, mixing, packing, quality, simhash, toxicity, url_filter, warc
+from lapse.llm import exact_dedup, mixing, near_vectors, packing, quality, simhash, toxicity, url_filter, warc
 from lapse.llm.tables import read_corpus, stored
 from lapse.session import work_dir
 
@@ -15,6 +15,7 @@ MIX_REPEATS = 2
 SHINGLE_WORDS = 4
 SIMHASH_DISTANCE = 4
 SEQUENCE_TOKENS = 2048
+VECTOR_COSINE = 0.98
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
@@ -89,3 +90,10 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     model = url_filter.train_url_classifier(url_filter.labelled_urls(spark))
     return url_filter.judge_urls(read_corpus(spark, folder, "pages"), URL_RULES, model)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, how many of its label are near-duplicates, and which one stays."""
+    found = near_vectors.near_vectors(read_corpus(spark, folder, "embeddings"), VECTOR_COSINE)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
