@@ -18,11 +18,10 @@ from datetime import datetime, timezone
 
 from lapse.plans.common import Tables
 from lapse.plans.jobs import run_backup, run_purge
-from lapse.plans.site import Site, adopt_archive, site_guards
+from lapse.plans.site import Site, adopt_archive, collection_name, site_guards
 from lapse.plans.sweep import run_daily_sweep
 from lapse.policy import GAME_SWEEP
 from lapse.session import build_session
-from lapse.sources.paths import path_exists
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -58,8 +57,7 @@ def main(argv=None, spark=None) -> list:
                                keep_removed=args.keep_removed).report.collect()
     elif args.job == "backup":
         site = Site(spark, args.site)
-        started = site.adopted("users") or path_exists(spark, site.collection_path("users"))
-        if args.adopt_archive and not started:
+        if args.adopt_archive and not site.store.has(collection_name("users")):
             adopt_archive(site, tables)
         rows = run_backup(tables, site, as_of, guards=site_guards(tables, site))
     else:

@@ -10,10 +10,10 @@ from lapse.operators.archive import archive_coverage as coverage, extract_relate
 from lapse.plans.candidates import PURGE_QUEUE_SQL, candidate_queue
 from lapse.plans.common import AS_OF, Tables
 from lapse.plans.jobs import prepared_site, run_backup
-from lapse.plans.site import adopt_archive, new_site
+from lapse.plans.site import adopt_archive, insert_documents, new_site
 from lapse.policy import GAME_BACKUP
 from lapse.session import cut_lineage, work_dir
-from lapse.sources.archive import append_documents, export_json, insert_new, read_collection
+from lapse.sources.archive import append_documents, export_json, read_collection
 from lapse.sources.tables import GAME_SCHEMAS, read_table, table_path
 
 QUEUE_SQL = f"SELECT userid FROM ({PURGE_QUEUE_SQL}) q"
@@ -139,8 +139,9 @@ def archive_insert_new(spark: SparkSession, root: str) -> DataFrame:
     adopt_archive(site, tables)
     queue = candidate_queue(tables).select("userid")
     documents = docs.rows_to_documents(extract_related(tables["users"], "id", queue), "id")
-    insert_new(documents, site.collection_path("users"),
-               collection=site.collection(tables, "users", "id"))
+    tx = site.store.begin("insert")
+    insert_documents(site, tx, "users", documents)
+    tx.commit()
     return site.collection(tables, "users", "id")
 
 

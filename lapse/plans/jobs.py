@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.documents import rows_to_documents
-from lapse.functions.metrics import counted, observed, rows_seen
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
 from lapse.operators.relational import drop_keys, keep_keys
@@ -36,10 +35,10 @@ from lapse.plans.candidates import (
     candidate_queue,
 )
 from lapse.plans.common import AS_OF, Tables
-from lapse.plans.site import Site, adopt_archive, new_site
-from lapse.policy import GAME_BACKUP, GAME_GUARDS, GAME_TIERS, PURGE_PERIOD_SECONDS
+from lapse.plans.site import Site, adopt_archive, insert_documents, new_site
+from lapse.policy import BackupSpec, GAME_BACKUP, GAME_GUARDS, GAME_TIERS, PURGE_PERIOD_SECONDS
 from lapse.session import cut_lineage
-from lapse.sources.archive import insert_new
+from lapse.sources.state import Transaction, owner_range
 
 PURGE_RUN_AT = "2026-07-01 12:00:00"
 PURGE_BATCH_ROWS = 1000
@@ -169,38 +168,31 @@ def store_queue(site: Site, queue: DataFrame, as_of, guards=GAME_GUARDS) -> None
 
     The tables kept by earlier purges are forgotten with the old queue, so that
     the next purge starts from the current rows (``current_tables``). The names
-    of the ``guards`` that the queue was built with are recorded.
+    of all ``guards`` that the site's queues were ever built with are kept.
     """
-    tx = site.store.begin("queue", {"as_of": str(as_of), "guards": [g.name for g in guards]})
+    names = {g.name for g in guards} | set(site.store.note("queue").get("guards", []))
+    tx = site.store.begin("queue", {"as_of": str(as_of), "guards": sorted(names)})
     tx.write("queue", queue.select("userid"))
-    for spec in GAME_BACKUP:
-        tx.forget(spec.table)
-    tx.commit()
+    tx.forget(*[spec.table for spec in GAME_BACKUP])
+    tx.commit(clear=["backup", "purge"])
 
 
 def current_tables(tables: Tables, site: Site, specs=GAME_BACKUP) -> dict[str, DataFrame]:
     """The tables of ``specs`` as they are now, without rows of users that this site has purged."""
     store = site.store
-    merged = store.last_commit("purged")
-    if merged is None and store.last_commit("purge") is None:
+    if not store.has("purged"):
         return {s.table: tables[s.table] for s in specs}
-    purged = store.read_all("batch", "userid bigint", after=merged.version if merged else 0)
-    if merged:
-        purged = store.read("purged").unionByName(purged)
-    rows = purged.count()
+    purged, rows = store.read("purged"), store.count("purged")
     return {s.table: drop_keys(tables[s.table], s.owner, purged, "userid", rows=rows) for s in specs}
 
 
 def merge_purged(site: Site) -> None:
     """Keep the ids of all purged batches in one folder instead of one for each batch."""
-    store = site.store
-    merged, last = store.last_commit("purged"), store.last_commit("purge")
-    if last is None or (merged and merged.version > last.version):
-        return
-    ids = store.read_all("batch", "userid bigint", after=merged.version if merged else 0)
-    tx = store.begin("purged")
-    tx.write("purged", ids.unionByName(store.read("purged")) if merged else ids)
-    tx.commit()
+    purged = site.store.table("purged")
+    if purged and len(purged.folders) > 1:
+        tx = site.store.begin("purged")
+        tx.write("purged", site.store.read("purged"))
+        tx.commit()
 
 
 def queue_stage_append(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -208,9 +200,10 @@ def queue_stage_append(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     tables = Tables(spark, root)
     site = new_site(spark, "queue-stage")
     queue = cut_lineage(candidate_queue(tables, as_of).select("userid", "tier"))
-    tx = site.store.begin("queue", {"as_of": str(as_of), "staged": "by tier"})
+    tx = site.store.begin("queue", {"as_of": str(as_of)})
+    tx.forget("queue")
     for tier in GAME_TIERS.names:
-        tx.append("queue", queue.where(F.col("tier") == tier))
+        tx.add("queue", queue.where(F.col("tier") == tier))
     tx.commit()
     return site.store.read("queue")
 
@@ -258,14 +251,15 @@ def run_backup(tables: Tables, site: Site, as_of=AS_OF, specs=GAME_BACKUP,
     tables = ChainMap(current_tables(tables, site, [USERS]), tables)
     store_queue(site, candidate_queue(tables, as_of, guards=guards), as_of, guards)
     queue = site.store.read("queue")
-    queued = queue.count()
+    queued = site.store.count("queue")
     rows = []
     for spec in backup_order(specs):
         if only is not None and spec.table not in only:
             continue
         extract = extract_related(tables[spec.table], spec.owner, queue, queued=queued)
-        counts = insert_new(rows_to_documents(extract, spec.key), site.collection_path(spec.table),
-                            collection=site.collection(tables, spec.table, spec.key))
+        tx = site.store.begin("documents")
+        counts = insert_documents(site, tx, spec.table, rows_to_documents(extract, spec.key))
+        tx.commit()
         rows.append(BackupRow(spec.table, counts.extracted, counts.inserted, counts.skipped))
     if only is None or {s.table for s in specs} <= set(only):
         tx = site.store.begin("backup", {"as_of": str(as_of)})
@@ -341,51 +335,25 @@ def check_archive(tables: Tables, site: Site, users: DataFrame, queue: DataFrame
         raise ArchiveIncomplete(f"documents missing per collection: {gaps}")
 
 
-# Rows in one key range of a stored table, about.
-RANGE_ROWS = 5_000_000
-
+def remove_owners(tx: Transaction, table: str, frame: DataFrame, spec: BackupSpec, batch: DataFrame, rows: int) -> int:
+    """Store ``table`` without the rows of the batch's users; return how many were deleted.
 
-def remove_keys(tx, store, table: str, frame: DataFrame, key: str, batch: DataFrame, rows: int,
-                first, last, spread: str | None = None) -> int:
-    """Write ``table`` without the batch's keys; return how many rows were deleted.
-
-    The first purge stores the table as contiguous key ranges. A batch holds
-    the smallest queued ids, so it spans a narrow key range: later purges
-    rewrite only the ranges it overlaps and keep every other range's folder.
-    ``spread`` is a column that orders the rows of one key, so that a key with
-    very many rows fills several ranges. An empty batch writes nothing.
+    ``frame`` holds its rows if it is not stored yet. Then all of them are written, by ranges
+    of owner ids. Otherwise only the ranges in which the batch's users lie are written again.
+    An empty batch writes nothing.
     """
     if not rows:
         return 0
-    parts = store.parts(table)
-    if parts is None:
-        before = frame.count()
-        after = tx.write_ranges(table, without_keys(frame, key, batch, rows), key,
-                                max(1, -(-before // RANGE_ROWS)), spread)
-        return before - rows_seen(after)
-    touched = {name: part for name, part in parts.items() if part.overlaps(first, last)}
-    if not touched:
-        return 0
-    spark = frame.sparkSession
-    before = spark.read.parquet(*[p.path for p in touched.values()]).count()
-    counters = {}
-
-    def change(part_rows: DataFrame) -> DataFrame:
-        kept, counters["after"] = counted(without_keys(part_rows, key, batch, rows), f"{table}_after")
-        return kept
-
-    tx.rewrite_parts(table, touched, change)
-    return before - rows_seen(counters["after"])
+    if table in tx.tables:
+        ranges = [r[0] for r in batch.select(owner_range("userid")).distinct().collect()]
+        return tx.rewrite(table, spec.owner, ranges, lambda part: without_keys(part, spec.owner, batch, rows))
+    return frame.count() - tx.add_by_owner(table, without_keys(frame, spec.owner, batch, rows), spec.owner, spec.key)
 
 
 def recorded_purge(site: Site, now) -> PurgeResult | None:
     """What a purge at ``now`` did to the current queue, if it was committed."""
-    for commit in reversed(site.store.history()):
-        if commit.kind == "purge" and commit.note["now"] == str(as_datetime(now)):
-            return PurgeResult(**commit.note["result"])
-        if commit.kind == "queue":
-            return None
-    return None
+    result = site.store.note("purge").get("runs", {}).get(str(as_datetime(now)))
+    return PurgeResult(**result) if result else None
 
 
 def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_archive: bool = True,
@@ -405,31 +373,23 @@ def run_purge(tables: Tables, site: Site, now, n: int | None = None, require_arc
         return done
     store = site.store
     resumed = store.unfinished()
-    if require_archive and store.last_commit("backup") is None:
+    if require_archive and not store.note("backup"):
         raise ArchiveIncomplete("no complete backup recorded")
-    if store.has("users"):
-        frames = {s.table: store.read(s.table) for s in specs}
-    else:
-        frames = current_tables(tables, site, specs)
-    queue = store.read("queue")
-    queued = queue.count()
+    frames = {**current_tables(tables, site, specs), **{s.table: store.read(s.table) for s in specs if store.has(s.table)}}
+    queue, queued = store.read("queue"), store.count("queue")
     if require_archive:
         check_archive(tables, site, frames["users"], queue, queued, specs)
     size = n if n is not None else batch_size_for(queued, now)
-    rows = min(size, queued)
-    tx = store.begin("purge", {"now": str(as_datetime(now)), "queued": queued, "batch_size": size},
-                     record_intent=True)
-    chosen, picked = counted(next_batch(queue, size, queued), "batch",
-                             first=F.min("userid"), last=F.max("userid"))
-    tx.write("batch", chosen)
+    tx = store.begin("purge", {"now": str(as_datetime(now))}, record_intent=True)
+    rows = tx.write("batch", next_batch(queue, size, queued))
     batch = tx.read("batch")
-    first, last = observed(picked, "first"), observed(picked, "last")
-    removed = {s.table: remove_keys(tx, store, s.table, frames[s.table], s.owner, batch, rows, first,
-                                    last, spread=s.key) for s in specs}
-    remaining = queued - remove_keys(tx, store, "queue", queue, "userid", batch, rows, first, last)
+    first, last = batch.agg(F.min("userid"), F.max("userid")).first()
+    removed = {s.table: remove_owners(tx, s.table, frames[s.table], s, batch, rows) for s in specs}
+    remaining = tx.write("queue", without_keys(queue, "userid", batch, rows)) if rows else queued
+    tx.use_folder("purged", tx.tables["batch"].folders[0], batch.schema)
     result = PurgeResult(queued, size, removed["users"], remaining, first, last, commit, resumed, removed)
     if commit:
-        tx.commit({"result": asdict(result)})
+        tx.commit({"runs": {**store.note("purge").get("runs", {}), str(as_datetime(now)): asdict(result)}})
     return result
 
 
@@ -502,7 +462,8 @@ def purge_dependents(spark: SparkSession, root: str, as_of=AS_OF, n: int = PURGE
     """Purge one batch with its wallets and items: rows removed and kept of each child table."""
     tables = Tables(spark, root)
     site, result = purged_site(tables, "purge-dependents", as_of, n, GAME_BACKUP)
-    counts = [(s.table, result.removed[s.table], site.store.read(s.table, tables[s.table]).count())
+    counts = [(s.table, result.removed[s.table],
+               site.store.count(s.table) if site.store.has(s.table) else tables[s.table].count())
               for s in GAME_BACKUP if s is not USERS]
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,15 @@ from lapse.functions.documents import rows_to_documents
 from lapse.plans.common import Tables
 from lapse.policy import GAME_GUARDS, LEGACY_GUARDS, GuardColumn
 from lapse.session import work_dir
-from lapse.sources.archive import read_collection
-from lapse.sources.paths import full_path, path_exists
-from lapse.sources.state import StateStore
+from lapse.sources.archive import InsertCounts, new_documents
+from lapse.sources.paths import path_exists
+from lapse.sources.state import StateStore, Transaction
 from lapse.sources.tables import table_path
 
 
 @dataclass
 class Site:
-    """A state store (users, queue, batches) and a folder of archive collections."""
+    """The stored tables, purge queue and archive collections of one deployment."""
 
     spark: SparkSession
     root: str
@@ -27,21 +28,23 @@ class Site:
     def __post_init__(self) -> None:
         self.store = StateStore(self.spark, f"{self.root}/state")
 
-    def collection_path(self, table: str) -> str:
-        return f"{self.root}/collections/{table}"
+    def collection(self, tables: Mapping[str, DataFrame], table: str, key: str) -> DataFrame:
+        """All documents of the collection that ``table`` is archived to; none before the first backup."""
+        if self.store.has(collection_name(table)):
+            return self.store.read(collection_name(table))
+        return self.spark.createDataFrame([], rows_to_documents(tables[table], key).schema)
 
-    def adopted(self, table: str) -> str | None:
-        """The folder of an existing archive that ``table``'s collection starts from."""
-        return self.store.path_of(f"adopted_{table}")
 
-    def collection(self, tables: Tables, table: str, key: str) -> DataFrame:
-        """Read a collection with the document schema of ``table``."""
-        schema = rows_to_documents(tables[table], key).schema
-        documents = read_collection(self.spark, self.collection_path(table), schema)
-        adopted = self.adopted(table)
-        if adopted:
-            documents = self.spark.read.schema(schema).parquet(adopted).unionByName(documents)
-        return documents
+def collection_name(table: str) -> str:
+    return f"{table}_documents"
+
+
+def insert_documents(site: Site, tx: Transaction, table: str, documents: DataFrame) -> InsertCounts:
+    """Add the documents whose ``_id`` the collection of ``table`` lacks, as part of ``tx``."""
+    name = collection_name(table)
+    collection = tx.read(name) if name in tx.tables else site.spark.createDataFrame([], documents.schema)
+    new, extracted = new_documents(documents, collection)
+    return InsertCounts(extracted, tx.add(name, new))
 
 
 def new_site(spark: SparkSession, label: str, root: str | None = None) -> Site:
@@ -56,7 +59,7 @@ def site_guards(tables: Tables, site: Site) -> tuple[GuardColumn, ...]:
     of the site was built with it. If such a table is missing later, reading it
     fails, instead of leaving its users without protection.
     """
-    used = {name for commit in site.store.history() for name in commit.note.get("guards", [])}
+    used = site.store.note("queue").get("guards", [])
     return GAME_GUARDS + tuple(
         guard for guard in LEGACY_GUARDS
         if guard.name in used or path_exists(tables.spark, table_path(tables.root, guard.table)))
@@ -68,7 +71,7 @@ def adopt_archive(site: Site, tables: Tables, table: str = "users",
 
     The archive's files are checked once, and must stay in place from then on.
     """
-    tables[source]
+    documents = tables[source]
     tx = site.store.begin("adopt")
-    tx.tables[f"adopted_{table}"] = full_path(site.spark, table_path(tables.root, source))
+    tx.use_folder(collection_name(table), table_path(tables.root, source), documents.schema)
     tx.commit()

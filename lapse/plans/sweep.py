@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.functions.metrics import counted, rows_seen
 from lapse.functions.time import minus_interval, ts_lit
 from lapse.operators import sweep as ops
 from lapse.plans.common import AS_OF, Tables
@@ -129,8 +128,8 @@ def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     (never over its input); with ``keep_removed`` the removed rows go to
     ``<out_root>/removed/<table>.parquet``. The rows each rule sees are counted first (count
     jobs read no columns of a plain scan, and only the filtered columns of a
-    partly swept table); the rows left after a table's last rule are observed
-    during its write. Tables without a rule are not rewritten.
+    partly swept table); the rows left after a table's last rule are those in
+    its written files. Tables without a rule are not rewritten.
     """
     splits = ops.orphan_splits(rules, tables)
     current = {r.table: tables[r.table] for r in rules}
@@ -142,12 +141,12 @@ def run_daily_sweep(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     paths, left = {}, {}
     for name, frame in current.items():
         paths[name] = table_path(out_root, name)
-        written, left[name] = counted(frame, f"swept_{name}")
-        written.write.mode("errorifexists").parquet(paths[name])
+        frame.write.mode("errorifexists").parquet(paths[name])
+        left[name] = spark.read.schema(frame.schema).parquet(paths[name]).count()
     rows = []
     for i, rule in enumerate(rules):
         later = [j for j in range(i + 1, len(rules)) if rules[j].table == rule.table]
-        after = seen[later[0]] if later else rows_seen(left[rule.table])
+        after = seen[later[0]] if later else left[rule.table]
         rows.append((rule.number, rule.table, seen[i], seen[i] - after, after))
     removed_paths = write_removed(tables, rules, as_of, out_root) if keep_removed else {}
     return SweepResult(spark.createDataFrame(rows, REPORT_SCHEMA), paths, removed_paths)

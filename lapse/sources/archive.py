@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapse.functions.documents import DOCUMENT_KEY, JSON_OPTIONS
-from lapse.functions.metrics import counted, rows_seen
 from lapse.operators.relational import checked_broadcast, drop_keys, keep_keys
 from lapse.session import cut_lineage
 from lapse.sources.paths import path_exists
@@ -88,19 +87,16 @@ def new_documents(docs: DataFrame, collection: DataFrame, order_by: list | None
     return new, row["documents"]
 
 
-def insert_new(docs: DataFrame, path: str, order_by: list | None = None, limit: int | None = None,
-               collection: DataFrame | None = None) -> InsertCounts:
-    """Append the documents whose ``_id`` is not yet in the collection to ``path``.
+def insert_new(docs: DataFrame, path: str, order_by: list | None = None, limit: int | None = None) -> InsertCounts:
+    """Append the documents whose ``_id`` is not yet in the collection at ``path``.
 
-    ``collection`` is given where the collection has documents outside
-    ``path`` too. ``inserted`` is observed on the rows written.
+    ``inserted`` is the growth of the collection, which the footers of its files tell.
     """
-    if collection is None:
-        collection = read_collection(docs.sparkSession, path, docs.schema)
+    collection = read_collection(docs.sparkSession, path, docs.schema)
+    before = collection.count()
     new, extracted = new_documents(docs, collection, order_by, limit)
-    new, kept = counted(new, "documents_inserted")
     append_documents(new, path)
-    return InsertCounts(extracted, rows_seen(kept))
+    return InsertCounts(extracted, read_collection(docs.sparkSession, path, docs.schema).count() - before)
 
 
 def export_json(docs: DataFrame, path: str) -> None:

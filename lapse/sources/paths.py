@@ -1,7 +1,7 @@
 """File-system operations through the cluster's Hadoop file system.
 
-Used for small metadata only (existence checks and commit records); table data
-is always read and written by Spark.
+Used for names, small records and clearing up only; table data is always read and
+written by Spark.
 """
 
 from __future__ import annotations
@@ -44,29 +44,29 @@ def write_small_file(spark: SparkSession, folder: str, name: str, text: str) ->
         raise FileExistsError(f"{folder}/{name} already exists")
 
 
-def read_small_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
-    """Name -> text of the visible files of ``folder`` ending in ``suffix``."""
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all visible files and folders in ``folder``; none if it does not exist."""
     fs, hadoop_folder = _fs(spark, folder)
     if not fs.exists(hadoop_folder):
-        return {}
-    jvm = spark.sparkContext._jvm
-    out = {}
-    for status in fs.listStatus(hadoop_folder):
-        name = status.getPath().getName()
-        if name.startswith(".") or not name.endswith(suffix):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        out[name] = "\n".join(lines)
-    return out
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_folder)]
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hadoop_path = _fs(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder and all in it. Only for folders that the same run has written."""
+    fs, hadoop_folder = _fs(spark, folder)
+    fs.delete(hadoop_folder, True)
 
 
 def full_path(spark: SparkSession, path: str) -> str:

@@ -1,14 +1,13 @@
-"""Committed job state: versioned tables that change together or not at all.
+"""Stored tables that change together or not at all.
 
-A job run writes each output table to a folder of its own and then publishes a
-commit record: a small JSON file under ``_commits`` naming the folders. Readers
-see only committed folders, so a run that stops midway leaves the previous
-state intact, and several tables (users and the purge queue) change at once.
-A run that must be resumable first publishes an intent under ``_intents``; an
-intent newer than the latest commit marks a run that stopped before committing.
+A job writes new folders, then publishes one small record that names every folder each
+table consists of. Readers open the newest record and nothing else, so a job that stops
+midway leaves the tables as they were, and several tables change at once. Tables that are
+purged by owner are partitioned by ranges of owner ids, so a purge writes only the
+partitions in which it deletes, and new rows only add folders.
 
-Every data folder is new (``errorifexists``), so no write ever replaces data
-that a plan may still be reading. One writer at a time is assumed.
+Nothing is ever written over: data that a plan may still be reading stays in place until
+``clear_unused``. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,62 +15,59 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lapse.functions.metrics import counted
-from lapse.sources.paths import path_exists, read_small_files, write_small_file
+from lapse.sources.paths import delete_folder, folder_names, full_path, read_small_file, write_small_file
 
-# A table kept as a base and deltas is merged into a new base after this many changes.
+# A table that grows by a folder for each change is merged into one folder after this many.
 MERGE_EVERY = 16
 
-RECORD = re.compile(r"^v(\d+)-([0-9a-f]+)\.json$")
+# The partition column of tables stored by owner, and how many owner ids share a partition.
+OWNER_RANGE = "owner_range"
+RANGE_IDS = 1_000_000
 
+RECORD = re.compile(r"^v(\d+)-[0-9a-f]+\.json$")
 
-def _record_name(version: int, attempt: str) -> str:
-    return f"v{version:08d}-{attempt}.json"
 
+def owner_range(owner: str) -> Column:
+    """The number of the partition for an owner id; NULL for rows without an owner."""
+    return F.expr(f"`{owner}` div {RANGE_IDS}")
 
-def _records(spark: SparkSession, folder: str) -> list[tuple[int, str, dict]]:
-    out = []
-    for name, text in read_small_files(spark, folder, ".json").items():
-        match = RECORD.match(name)
-        if match:
-            out.append((int(match.group(1)), match.group(2), json.loads(text)))
-    return sorted(out, key=lambda r: (r[0], r[1]))
 
+def _version(name: str) -> int:
+    match = RECORD.match(name)
+    return int(match.group(1)) if match else 0
 
-@dataclass
-class RangePart:
-    """One key range of a ranged table: its folder (None once empty) and bounds."""
-
-    name: str
-    path: str | None
-    lo: int | None
-    hi: int | None
 
-    def overlaps(self, lo: int, hi: int) -> bool:
-        return self.path is not None and self.lo is not None and self.hi >= lo and self.lo <= hi
+@dataclass
+class StoredTable:
+    """The folders that a table consists of, and its columns."""
 
+    folders: list[str]
+    schema: dict
+    additions: int = 0
 
-@dataclass
-class Commit:
-    version: int
-    kind: str
-    note: dict
-    tables: dict[str, str | None]
+    def in_ranges(self, ranges: Iterable[int]) -> list[str]:
+        """The folders of these partitions."""
+        ends = tuple(f"/{OWNER_RANGE}={r}" for r in ranges)
+        return [folder for folder in self.folders if folder.endswith(ends)]
 
 
 class StateStore:
-    """Versioned, committed tables under one root folder."""
+    """Stored tables under one root folder, and what the jobs noted with their last changes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._history: list[Commit] | None = None
+        self._state: tuple[int, dict[str, StoredTable], dict[str, dict]] | None = None
+        # Folders written through this object, by the version folder they lie in.
+        self._made: dict[str, set[str]] = defaultdict(set)
 
     @property
     def commits_path(self) -> str:
@@ -81,222 +77,198 @@ class StateStore:
     def intents_path(self) -> str:
         return f"{self.root}/_intents"
 
-    def history(self) -> list[Commit]:
-        """All commits in version order.
+    @property
+    def state(self) -> tuple[int, dict[str, StoredTable], dict[str, dict]]:
+        """``(version, tables, notes)`` as the newest record has them; it is read once."""
+        if self._state is None:
+            newest = max((n for n in folder_names(self.spark, self.commits_path) if _version(n)), default=None)
+            if newest is None:
+                self._state = 0, {}, {}
+            else:
+                record = json.loads(read_small_file(self.spark, f"{self.commits_path}/{newest}"))
+                self._state = _version(newest), {t: StoredTable(**s) for t, s in record["tables"].items()}, record["notes"]
+        return self._state
 
-        The log is read once per store object; this store's own commits are
-        added as they happen.
-        """
-        if self._history is None:
-            self._history = [Commit(v, r["kind"], r.get("note", {}), r.get("tables", {}))
-                             for v, _, r in _records(self.spark, self.commits_path)]
-        return list(self._history)
-
-    def latest_version(self) -> int:
-        history = self.history()
-        return history[-1].version if history else 0
-
-    def path_of(self, table: str) -> str | None:
-        """The folder of the latest committed version of ``table``."""
-        for commit in reversed(self.history()):
-            if table in commit.tables:
-                return commit.tables[table]
-        return None
-
-    def parts(self, table: str) -> dict[str, RangePart] | None:
-        """The key-range parts of ``table``, or None when it is stored whole.
-
-        A ranged table is written whole once (``Transaction.write_ranges``);
-        later commits replace single parts and leave the others where they are.
-        """
-        current: dict[str, RangePart] | None = None
-        for commit in self.history():
-            if table in commit.tables:
-                current = None
-            if table in commit.note.get("ranged_full", []):
-                current = {}
-            if current is None:
-                continue
-            bounds = commit.note.get("bounds", {})
-            for name, path in commit.tables.items():
-                if name.startswith(f"{table}@"):
-                    lo, hi = bounds.get(name, (current[name].lo, current[name].hi)
-                                        if name in current else (None, None))
-                    current[name] = RangePart(name, path, lo, hi)
-        return current
-
-    def has(self, table: str) -> bool:
-        """Whether ``table`` has a committed version that was not forgotten since."""
-        return self.parts(table) is not None or self.path_of(table) is not None
-
-    def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
-        parts = self.parts(table)
-        if parts is not None:
-            paths = [p.path for p in parts.values() if p.path]
-            if paths:
-                return self.spark.read.parquet(*paths)
-            return self.spark.createDataFrame([], self._schema(table))
-        path = self.path_of(table)
-        if path is None:
+    @property
+    def version(self) -> int:
+        return self.state[0]
+
+    def note(self, kind: str) -> dict:
+        """What the last change of this kind noted; empty if there was none."""
+        return self.state[2].get(kind, {})
+
+    def table(self, name: str) -> StoredTable | None:
+        return self.state[1].get(name)
+
+    def has(self, name: str) -> bool:
+        return name in self.state[1]
+
+    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
+        """All rows of a stored table; ``default`` if it isn't stored."""
+        stored = self.table(name)
+        if stored is None:
             if default is None:
-                raise KeyError(f"no committed version of {table} in {self.root}")
+                raise KeyError(f"{name} is not stored in {self.root}")
             return default
-        return self.spark.read.parquet(path)
-
-    def _schema(self, table: str) -> StructType:
-        """The columns of a ranged table, as recorded when it was written whole."""
-        for commit in reversed(self.history()):
-            if table in commit.note.get("schemas", {}):
-                return StructType.fromJson(commit.note["schemas"][table])
-        raise KeyError(f"{table} has no rows and no recorded schema")
-
-    def base_and_deltas(self, table: str) -> tuple[str | None, list[str]]:
-        """The folder of ``table`` and those of the ``<table>_delta`` versions committed after it."""
-        base, deltas = None, []
-        for commit in self.history():
-            if table in commit.tables:
-                base, deltas = commit.tables[table], []
-            if f"{table}_delta" in commit.tables:
-                deltas.append(commit.tables[f"{table}_delta"])
-        return base, deltas
-
-    def read_all(self, table: str, schema, after: int = 0) -> DataFrame:
-        """Every version of ``table`` committed later than ``after``, for tables kept as a log."""
-        paths = [c.tables[table] for c in self.history() if c.version > after and c.tables.get(table)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def has_note(self, key: str, value) -> bool:
-        """Whether some commit recorded ``value`` under ``key`` (a replayed batch id)."""
-        return any(c.note.get(key) == value for c in self.history())
-
-    def last_commit(self, kind: str) -> Commit | None:
-        for commit in reversed(self.history()):
-            if commit.kind == kind:
-                return commit
-        return None
+        return self.read_folders(stored.folders, stored.schema)
+
+    def read_folders(self, folders: list[str], schema: dict) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        if not folders:
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(*folders)
+
+    def rows(self, folders: list[str]) -> int:
+        """The number of rows in the written files, which their footers tell."""
+        return self.spark.read.parquet(*folders).count() if folders else 0
+
+    def count(self, name: str) -> int:
+        """The number of rows of a stored table."""
+        return self.rows(self.state[1][name].folders)
 
     def unfinished(self) -> list[dict]:
-        """Intents newer than the latest commit: runs that stopped before committing."""
-        latest = self.latest_version()
-        return [{"version": v, "attempt": a, **record}
-                for v, a, record in _records(self.spark, self.intents_path) if v > latest]
+        """Runs that announced a change after the last one and stopped before making it."""
+        return [json.loads(read_small_file(self.spark, f"{self.intents_path}/{name}"))
+                for name in folder_names(self.spark, self.intents_path) if _version(name) > self.version]
 
     def begin(self, kind: str, note: dict | None = None, record_intent: bool = False) -> "Transaction":
-        """Start a run that writes new table versions.
+        """Start a change of the stored tables.
 
         ``record_intent`` leaves a trace before anything is written, so that a
-        later run can tell that this one stopped before committing.
+        later run can tell that this one stopped before its end.
         """
-        tx = Transaction(self, self.latest_version() + 1, uuid.uuid4().hex[:12], kind,
-                         dict(note or {}))
+        tx = Transaction(self, self.version + 1, uuid.uuid4().hex[:12], kind, dict(note or {}), dict(self.state[1]))
         if record_intent:
-            write_small_file(self.spark, self.intents_path, _record_name(tx.version, tx.attempt),
+            write_small_file(self.spark, self.intents_path, tx.record_name,
                              json.dumps({"kind": kind, "note": tx.note}, default=str))
         return tx
 
+    def clear_unused(self) -> None:
+        """Delete the folders that this object wrote and no table consists of any more.
+
+        Call it when no DataFrame read from an earlier version is in use. Folders
+        that other processes left are not touched.
+        """
+        used = {folder for table in self.state[1].values() for folder in table.folders}
+        for version, folders in list(self._made.items()):
+            unused = folders - used
+            if unused == folders:
+                delete_folder(self.spark, version)
+                del self._made[version]
+            else:
+                for folder in unused:
+                    delete_folder(self.spark, folder)
+                self._made[version] = folders & used
+
 
 @dataclass
 class Transaction:
+    """One change of stored tables; nothing of it shows before ``commit``."""
+
     store: StateStore
     version: int
     attempt: str
     kind: str
     note: dict
-    tables: dict[str, str | None] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
 
-    def path(self, table: str) -> str:
-        return f"{self.store.root}/{table}/v{self.version:08d}-{self.attempt}"
+    @property
+    def record_name(self) -> str:
+        return f"v{self.version:08d}-{self.attempt}.json"
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write a new version of ``table``; visible only after ``commit``."""
-        path = self.path(table)
+    def _write(self, table: str, df: DataFrame, partition_by: str | None = None) -> list[str]:
+        """Write ``df`` to a folder of its own; return the folders that hold its rows."""
+        path = full_path(self.store.spark, f"{self.store.root}/{table}/v{self.version:08d}-{self.attempt}-{uuid.uuid4().hex[:4]}")
+        self.store._made[path].add(path)
         writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self.tables[table] = path
-        return path
-
-    def write_ranges(self, table: str, df: DataFrame, key: str, parts: int, spread: str | None = None):
-        """Write ``table`` as ``parts`` folders of contiguous ``key`` ranges.
-
-        Later runs can then replace only the parts a change touches
-        (``rewrite_parts``). Rows of one key are ordered by ``spread``, so that a
-        frequent key fills several parts. The bounds of each part are read back
-        from the written key column. Returns an observation of the rows
-        written (counted above the range exchange, whose sampling pass would
-        otherwise count the input twice).
+        if partition_by is None:
+            writer.parquet(path)
+            return [path]
+        writer.partitionBy(partition_by).parquet(path)
+        parts = [f"{path}/{name}" for name in folder_names(self.store.spark, path) if name.startswith(f"{partition_by}=")]
+        if parts:
+            self.store._made[path] = set(parts)
+        return parts
+
+    def _set(self, table: str, folders: list[str], schema: StructType) -> None:
+        self.tables[table] = StoredTable(folders, schema.jsonValue())
+
+    def write(self, table: str, df: DataFrame) -> int:
+        """Replace ``table`` by ``df``; return the number of rows written."""
+        folders = self._write(table, df)
+        self._set(table, folders, df.schema)
+        return self.store.rows(folders)
+
+    def add(self, table: str, df: DataFrame) -> int:
+        """Add the rows of ``df`` to ``table``, which may not exist yet; return how many."""
+        folders = self._write(table, df)
+        self._set(table, self._folders(table) + folders, df.schema)
+        return self.store.rows(folders)
+
+    def add_batch(self, table: str, df: DataFrame, every: int = MERGE_EVERY) -> int:
+        """Add the rows of one of very many small changes; return how many rows were written.
+
+        Every ``every``-th addition also takes in the folders of those before it, every
+        ``every``-squared-th those merged ones, and so on. So a row is written a few times
+        at most, and few folders are left however many changes there were.
         """
-        path = self.path(table)
-        ranged = df.repartitionByRange(parts, key, spread or key).withColumn("part", F.spark_partition_id())
-        ranged, written_rows = counted(ranged, f"{table}_written")
-        ranged.write.mode("errorifexists").partitionBy("part").parquet(path)
-        layout = StructType(df.schema.fields + [StructField("part", IntegerType(), True)])
-        written = self.store.spark.read.schema(layout).parquet(path)
-        rows = written.groupBy("part").agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
-        out = {}
-        for row in rows:
-            name = f"{table}@{row['part']:05d}"
-            out[name] = RangePart(name, f"{path}/part={row['part']}", row["lo"], row["hi"])
-        self._record_parts(table, out, full=True)
-        self.note.setdefault("schemas", {})[table] = df.schema.jsonValue()
-        return written_rows
-
-    def rewrite_parts(self, table: str, touched: dict[str, RangePart], change) -> dict[str, RangePart]:
-        """Replace the ``touched`` parts by ``change(rows of those parts)``, one write.
-
-        Rows keep their part; a part left without rows is recorded as empty.
+        stored = self.tables.get(table, StoredTable([], df.schema.jsonValue()))
+        nth, merged = stored.additions + 1, 0
+        while nth % every ** (merged + 1) == 0:
+            merged += 1
+        kept = len(stored.folders) - merged * (every - 1)
+        if merged:
+            df = self.store.read_folders(stored.folders[kept:], stored.schema).unionByName(df)
+        folders = self._write(table, df)
+        self.tables[table] = StoredTable(stored.folders[:kept] + folders, stored.schema, nth)
+        return self.store.rows(folders)
+
+    def add_by_owner(self, table: str, df: DataFrame, owner: str, order: str) -> int:
+        """Add rows to a table that is partitioned by ranges of ``owner``; return how many.
+
+        ``order`` is a column that tells the rows of one owner apart, so that an
+        owner with very many rows is written by several tasks.
+        """
+        ranged = df.withColumn(OWNER_RANGE, owner_range(owner)).repartitionByRange(OWNER_RANGE, owner, order)
+        folders = self._write(table, ranged, OWNER_RANGE)
+        self._set(table, self._folders(table) + folders, df.schema)
+        return self.store.rows(folders)
+
+    def rewrite(self, table: str, owner: str, ranges: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the rows of some owner ranges by ``change(rows)``; return how many rows fewer there are.
+
+        All other partitions stay where they are.
         """
-        if not touched:
-            return {}
-        spark = self.store.spark
-        frames = [spark.read.parquet(p.path).withColumn("part", F.lit(int(p.name.split("@")[1])))
-                  for p in touched.values()]
-        rows = frames[0]
-        for frame in frames[1:]:
-            rows = rows.unionByName(frame)
-        path = self.path(table)
-        change(rows).write.mode("errorifexists").partitionBy("part").parquet(path)
-        out = {}
-        for name, part in touched.items():
-            folder = f"{path}/part={int(name.split('@')[1])}"
-            out[name] = RangePart(name, folder if path_exists(spark, folder) else None,
-                                  part.lo, part.hi)
-        self._record_parts(table, out, full=False)
-        return out
-
-    def _record_parts(self, table: str, parts: dict[str, RangePart], full: bool) -> None:
-        for name, part in parts.items():
-            self.tables[name] = part.path
-        bounds = self.note.setdefault("bounds", {})
-        bounds.update({name: [part.lo, part.hi] for name, part in parts.items()})
-        if full:
-            self.note.setdefault("ranged_full", []).append(table)
-
-    def append(self, table: str, df: DataFrame) -> str:
-        """Append rows to this run's version of ``table`` (starting empty)."""
-        path = self.path(table)
-        df.write.mode("append").parquet(path)
-        self.tables[table] = path
-        return path
-
-    def forget(self, table: str) -> None:
-        """From this commit on, ``table`` has no stored version."""
-        self.tables[table] = None
+        stored = self.tables[table]
+        old = stored.in_ranges(ranges)
+        if not old:
+            return 0
+        changed = change(self.store.read_folders(old, stored.schema)).withColumn(OWNER_RANGE, owner_range(owner))
+        new = self._write(table, changed, OWNER_RANGE)
+        kept = set(stored.folders) - set(old)
+        self.tables[table] = StoredTable([f for f in stored.folders if f in kept] + new, stored.schema)
+        return self.store.rows(old) - self.store.rows(new)
+
+    def use_folder(self, table: str, folder: str, schema: StructType) -> None:
+        """Let ``table`` also hold the rows of an existing folder or file, which stays where it is."""
+        self._set(table, self._folders(table) + [full_path(self.store.spark, folder)], schema)
+
+    def forget(self, *tables: str) -> None:
+        """From this change on, these tables are not stored."""
+        for table in tables:
+            self.tables.pop(table, None)
+
+    def _folders(self, table: str) -> list[str]:
+        return self.tables[table].folders if table in self.tables else []
 
     def read(self, table: str) -> DataFrame:
-        return self.store.spark.read.parquet(self.tables[table])
-
-    def commit(self, note: dict | None = None) -> Commit:
-        """Make every table written in this run visible at once."""
-        self.note.update(note or {})
-        record = json.loads(json.dumps(
-            {"kind": self.kind, "note": self.note, "tables": dict(sorted(self.tables.items()))},
-            default=str))
-        write_small_file(self.store.spark, self.store.commits_path,
-                         _record_name(self.version, self.attempt), json.dumps(record))
-        commit = Commit(self.version, self.kind, record["note"], record["tables"])
-        self.store._history = self.store.history() + [commit]
-        return commit
+        """A table as this change leaves it."""
+        return self.store.read_folders(self.tables[table].folders, self.tables[table].schema)
+
+    def commit(self, note: dict | None = None, clear: Iterable[str] = ()) -> None:
+        """Make the whole change visible at once. Notes of the kinds in ``clear`` are forgotten."""
+        notes = {kind: old for kind, old in self.store.state[2].items() if kind not in set(clear)}
+        notes[self.kind] = {**self.note, **(note or {})}
+        record = json.dumps({"tables": {t: asdict(s) for t, s in sorted(self.tables.items())}, "notes": notes}, default=str)
+        write_small_file(self.store.spark, self.store.commits_path, self.record_name, record)
+        self.store._state = self.version, dict(self.tables), json.loads(record)["notes"]

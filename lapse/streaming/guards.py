@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lapse.operators.relational import checked_broadcast
-from lapse.operators.sweep import purge_null_keys
 from lapse.policy import GAME_GUARDS, GAME_SWEEP
-from lapse.sources.state import MERGE_EVERY, StateStore
+from lapse.sources.state import MERGE_EVERY, StateStore, Transaction
 from lapse.sources.tables import read_table
-from lapse.streaming.source import StreamPaths, run_available, stream_paths, table_stream
+from lapse.streaming.source import SOURCE, StreamPaths, run_batches, stream_paths, table_stream
 
 KEY_SCHEMA = StructType([StructField("userid", LongType(), True)])
 
@@ -30,22 +29,15 @@ SELECT DISTINCT userid FROM (
 
 
 def guard_value_stream(spark: SparkSession, root: str, guards=GAME_GUARDS,
-                       sweep=GAME_SWEEP, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The guard columns of all guard tables as one stream of ``(guard, userid)``.
-
-    The sweep's NULL-owner rules apply here, row by row; orphan rules need the
-    users table and are applied per micro-batch.
-    """
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The guard columns of all guard tables as one stream of ``(guard, userid)``, with their sources."""
     streams: dict[str, DataFrame] = {}
     parts = []
     for guard in guards:
         if guard.table not in streams:
             streams[guard.table] = table_stream(spark, root, guard.table, max_files_per_trigger)
         frame = streams[guard.table].select(F.lit(guard.name).alias("guard"),
-                                            F.col(guard.column).alias("userid"))
-        if any(r.kind == "null_owner" and r.table == guard.table and r.column == guard.column
-               for r in sweep):
-            frame = purge_null_keys(frame, "userid")
+                                            F.col(guard.column).alias("userid"), *SOURCE)
         parts.append(frame)
     stacked = parts[0]
     for part in parts[1:]:
@@ -78,44 +70,25 @@ def new_guard_keys(batch: DataFrame, users: DataFrame, stored: DataFrame, orphan
 
 
 def stored_keys(store: StateStore) -> DataFrame:
-    """The stored set. Its base and deltas share no id, so they are only read together."""
-    base, deltas = store.base_and_deltas("keys")
-    paths = [base, *deltas] if base else deltas
-    if not paths:
-        return store.spark.createDataFrame([], KEY_SCHEMA)
-    return store.spark.read.schema(KEY_SCHEMA).parquet(*paths)
+    """The stored set; no id is in it twice."""
+    return store.read("keys", store.spark.createDataFrame([], KEY_SCHEMA))
 
 
-class GuardKeySet:
-    """``foreachBatch`` handler: add a micro-batch's new ids to the stored set, once.
+def guards_ruled(kind: str, guards=GAME_GUARDS, sweep=GAME_SWEEP) -> list[str]:
+    """The guard columns that the daily sweep has a rule of this kind for."""
+    return [g.name for g in guards if any(r.kind == kind and (r.table, r.column) == (g.table, g.column) for r in sweep)]
 
-    Each micro-batch stores its new ids as a delta. Every ``merge_every``
-    batches the whole set is written anew, so that few folders are read.
-    """
 
-    def __init__(self, store: StateStore, users: DataFrame, orphan_guards: list[str],
-                 merge_every: int = MERGE_EVERY):
-        self.merge_every = merge_every
-        self.store = store
-        self.users = users
-        self.orphan_guards = orphan_guards
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.has_note("batch_id", batch_id):
-            return
-        batch.persist()
-        try:
-            null_stored = self.store.has_note("null_stored", True)
-            stored = stored_keys(self.store)
-            new = new_guard_keys(batch, self.users, stored, self.orphan_guards, null_stored)
-            tx = self.store.begin("guard_keys", {"batch_id": batch_id})
-            merging = len(self.store.base_and_deltas("keys")[1]) + 1 >= self.merge_every
-            name = "keys" if merging else "keys_delta"
-            tx.write(name, stored.unionByName(new) if merging else new)
-            has_null = tx.read(name).where(F.col("userid").isNull()).limit(1).count() > 0
-            tx.commit({"null_stored": null_stored or has_null})
-        finally:
-            batch.unpersist()
+def add_guard_keys(users: DataFrame, merge_every: int = MERGE_EVERY):
+    """Adds the new ids of a micro-batch, as the sweep's owner rules leave them, to the table ``keys``."""
+    def change(tx: Transaction, batch: DataFrame) -> dict:
+        null_stored = tx.store.note("guard_keys").get("null_stored", False)
+        batch = batch.where(F.col("userid").isNotNull() | ~F.col("guard").isin(guards_ruled("null_owner")))
+        new = new_guard_keys(batch, users, stored_keys(tx.store), guards_ruled("orphan"), null_stored)
+        tx.add_batch("keys", new, merge_every)
+        return {"null_stored": null_stored or not tx.read("keys").where(F.col("userid").isNull()).isEmpty()}
+
+    return change
 
 
 def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
@@ -123,16 +96,8 @@ def run_guard_keys(spark: SparkSession, root: str, paths: StreamPaths,
                    max_files_per_trigger: int | None = None,
                    merge_every: int = MERGE_EVERY) -> StateStore:
     users = users if users is not None else read_table(spark, root, "users")
-    orphan_guards = [g.name for g in GAME_GUARDS
-                     if any(r.kind == "orphan" and r.table == g.table and r.column == g.column
-                            for r in GAME_SWEEP)]
-    store = StateStore(spark, paths.table)
-    writer = guard_value_stream(spark, root, max_files_per_trigger=max_files_per_trigger) \
-        .writeStream \
-        .foreachBatch(GuardKeySet(store, users, orphan_guards, merge_every)) \
-        .option("checkpointLocation", paths.checkpoint)
-    run_available(writer)
-    return StateStore(spark, paths.table)
+    stream = guard_value_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
+    return run_batches(stream, paths, "guard_keys", add_guard_keys(users, merge_every))
 
 
 def stream_guard_keys(spark: SparkSession, root: str) -> DataFrame:

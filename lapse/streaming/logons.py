@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from lapse.sources.state import MERGE_EVERY, StateStore
-from lapse.streaming.source import StreamPaths, run_available, stream_paths, table_stream
+from lapse.sources.state import MERGE_EVERY, StateStore, Transaction
+from lapse.streaming.source import SOURCE, StreamPaths, run_batches, stream_paths, table_stream
 
 LATEST_SCHEMA = StructType([StructField("userid", LongType(), True),
                             StructField("last_logon", TimestampNTZType(), True)])
@@ -31,53 +31,33 @@ def latest_per_user(rows: DataFrame) -> DataFrame:
 
 
 def latest_table(store: StateStore) -> DataFrame:
-    """The upserted table: base and deltas reduced to one row per user."""
-    spark = store.spark
-    base, deltas = store.base_and_deltas("latest")
-    paths = ([base] if base else []) + deltas
-    if not paths:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    rows = spark.read.schema(LATEST_SCHEMA).parquet(*paths)
-    return rows if not deltas else latest_per_user(rows)
-
-
-class LatestLogonUpsert:
-    """``foreachBatch`` handler: commit each micro-batch's latest times once.
-
-    The batch id is recorded with each commit; a batch replayed after a
-    failure finds its commit and changes nothing.
-    """
-
-    def __init__(self, store: StateStore, compact_every: int = MERGE_EVERY):
-        self.store = store
-        self.compact_every = compact_every
-
-    def applied(self, batch_id: int) -> bool:
-        return self.store.has_note("batch_id", batch_id)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.applied(batch_id):
-            return
-        incoming = batch.groupBy("userid").agg(F.max("lastentertime").alias("last_logon"))
-        _, deltas = self.store.base_and_deltas("latest")
-        tx = self.store.begin("upsert", {"batch_id": batch_id})
-        if len(deltas) + 1 >= self.compact_every:
-            tx.write("latest", latest_per_user(latest_table(self.store).unionByName(incoming)))
+    """The upserted table: one row per user from the base and the changes since."""
+    stored = store.table("latest")
+    if stored is None:
+        return store.spark.createDataFrame([], LATEST_SCHEMA)
+    rows = store.read("latest")
+    return rows if len(stored.folders) == 1 else latest_per_user(rows)
+
+
+def upsert_latest(compact_every: int = MERGE_EVERY):
+    """Stores the latest times of a micro-batch; every ``compact_every`` batches all are merged."""
+    def change(tx: Transaction, batch: DataFrame) -> None:
+        incoming = latest_per_user(batch.withColumnRenamed("lastentertime", "last_logon"))
+        stored = tx.store.table("latest")
+        if stored and len(stored.folders) >= compact_every:
+            tx.write("latest", latest_per_user(tx.store.read("latest").unionByName(incoming)))
         else:
-            tx.write("latest_delta", incoming)
-        tx.commit()
+            tx.add("latest", incoming)
+
+    return change
 
 
 def run_latest_logon(spark: SparkSession, root: str, paths: StreamPaths,
                      max_files_per_trigger: int | None = None,
                      compact_every: int = MERGE_EVERY) -> StateStore:
-    store = StateStore(spark, paths.table)
     stream = table_stream(spark, root, "userlogons", max_files_per_trigger) \
-        .select("userid", "lastentertime")
-    writer = stream.writeStream.foreachBatch(LatestLogonUpsert(store, compact_every)) \
-        .option("checkpointLocation", paths.checkpoint)
-    run_available(writer)
-    return StateStore(spark, paths.table)
+        .select("userid", "lastentertime", *SOURCE)
+    return run_batches(stream, paths, "upsert", upsert_latest(compact_every))
 
 
 def stream_latest_logon(spark: SparkSession, root: str) -> DataFrame:

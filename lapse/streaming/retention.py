@@ -1,9 +1,8 @@
 """Continuous sweep rules: address retention, key expiry and log quarantine.
 
 The retention rules are the batch operators of ``lapse.operators.sweep``
-applied to a streaming DataFrame; none needs state, so late rows are judged
-like any other. The payment log is screened per micro-batch against the users
-table.
+applied to each micro-batch; none needs state, so late rows are judged like any
+other. The payment log is screened against the users table.
 """
 
 from __future__ import annotations
@@ -16,9 +15,9 @@ from lapse.operators.relational import checked_broadcast
 from lapse.operators.sweep import expired_rows, purge_older_than
 from lapse.plans.common import AS_OF
 from lapse.policy import GAME_SWEEP
-from lapse.sources.state import StateStore
+from lapse.sources.state import StateStore, Transaction
 from lapse.sources.tables import GAME_SCHEMAS, read_table
-from lapse.streaming.source import StreamPaths, file_sink, run_available, stream_paths, table_stream
+from lapse.streaming.source import StreamPaths, run_batches, stream_paths, table_stream
 
 QUARANTINE_SCHEMA = "id bigint, userid bigint, reason string"
 
@@ -42,15 +41,15 @@ WHERE userid IS NOT NULL AND userid NOT IN (SELECT id FROM users)
 """
 
 
-def iptable_retention_stream(stream: DataFrame, as_of=AS_OF) -> DataFrame:
+def iptable_retention(rows: DataFrame, as_of=AS_OF) -> DataFrame:
     """Address rows inside the retention window; older rows dropped as they arrive."""
     rule = next(r for r in GAME_SWEEP if r.table == "iptable")
-    return purge_older_than(stream, rule.column, as_of, rule.age)
+    return purge_older_than(rows, rule.column, as_of, rule.age)
 
 
-def auth_key_expiry_stream(stream: DataFrame, as_of=AS_OF) -> DataFrame:
+def expired_auth_keys(rows: DataFrame, as_of=AS_OF) -> DataFrame:
     """Keys whose expiry is before ``as_of``: the ones to delete."""
-    return expired_rows(stream, "exparedate", as_of).select("id", "userid", "exparedate")
+    return expired_rows(rows, "exparedate", as_of).select("id", "userid", "exparedate")
 
 
 def payment_log_screen(batch: DataFrame, users: DataFrame) -> DataFrame:
@@ -73,42 +72,29 @@ def payment_log_screen(batch: DataFrame, users: DataFrame) -> DataFrame:
                              .withColumn("verdict", F.lit("null_owner")))
 
 
-class PaymentLogScreen:
-    """``foreachBatch`` handler: screen one micro-batch and commit it once.
+def screen_batch(users: DataFrame):
+    """Adds the rows of a micro-batch to the tables ``passed`` and ``quarantined``, together."""
+    def change(tx: Transaction, batch: DataFrame) -> None:
+        tagged = payment_log_screen(batch, users)
+        passed = F.col("verdict") == "passed"
+        tx.add_batch("quarantined", tagged.where(~passed))
+        tx.add_batch("passed", tagged.where(passed))
 
-    Passed rows and quarantined rows are written apart, as new versions of
-    the ``passed`` and ``quarantined`` logs, in one commit; the micro-batch id
-    is recorded with it, so a batch replayed after a failure changes nothing.
-    """
-
-    def __init__(self, store: StateStore, users: DataFrame):
-        self.store = store
-        self.users = users
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.has_note("batch_id", batch_id):
-            return
-        batch.persist()
-        try:
-            tagged = payment_log_screen(batch, self.users)
-            passed = F.col("verdict") == "passed"
-            tx = self.store.begin("screen", {"batch_id": batch_id})
-            tx.write("quarantined", tagged.where(~passed))
-            tx.write("passed", tagged.where(passed))
-            tx.commit()
-        finally:
-            batch.unpersist()
+    return change
 
 
 def run_iptable_retention(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None) -> StateStore:
+    """Keep the address rows inside the retention window in the table ``kept``."""
     stream = table_stream(spark, root, "iptable", max_files_per_trigger)
-    run_available(file_sink(iptable_retention_stream(stream, as_of), paths))
+    return run_batches(stream, paths, "addresses",
+                       lambda tx, batch: {"rows": tx.add_batch("kept", iptable_retention(batch, as_of))})
 
 
-def run_auth_key_expiry(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF) -> None:
-    stream = table_stream(spark, root, "persists_auth_keys")
-    run_available(file_sink(auth_key_expiry_stream(stream, as_of), paths))
+def run_auth_key_expiry(spark: SparkSession, root: str, paths: StreamPaths, as_of=AS_OF) -> StateStore:
+    """Collect the expired keys, which are to be deleted, in the table ``expired``."""
+    return run_batches(table_stream(spark, root, "persists_auth_keys"), paths, "keys",
+                       lambda tx, batch: {"rows": tx.add_batch("expired", expired_auth_keys(batch, as_of))})
 
 
 def run_payment_log_quarantine(spark: SparkSession, root: str, paths: StreamPaths,
@@ -117,11 +103,7 @@ def run_payment_log_quarantine(spark: SparkSession, root: str, paths: StreamPath
     """Screen the payment log stream; returns the store holding the screened rows."""
     stream = table_stream(spark, root, "paymentsystemslog", max_files_per_trigger)
     users = users if users is not None else read_table(spark, root, "users")
-    store = StateStore(spark, paths.table)
-    writer = stream.writeStream.foreachBatch(PaymentLogScreen(store, users)) \
-        .option("checkpointLocation", paths.checkpoint)
-    run_available(writer)
-    return StateStore(spark, paths.table)
+    return run_batches(stream, paths, "screen", screen_batch(users))
 
 
 SCREENED_SCHEMA = StructType(GAME_SCHEMAS["paymentsystemslog"].fields
@@ -130,21 +112,18 @@ SCREENED_SCHEMA = StructType(GAME_SCHEMAS["paymentsystemslog"].fields
 
 def stream_iptable_retention(spark: SparkSession, root: str) -> DataFrame:
     """The address table kept to its two-day window by a stream; the kept rows."""
-    paths = stream_paths(spark, "stream-iptable")
-    run_iptable_retention(spark, root, paths)
-    return spark.read.schema(GAME_SCHEMAS["iptable"]).parquet(paths.sink)
+    return run_iptable_retention(spark, root, stream_paths(spark, "stream-iptable")) \
+        .read("kept", spark.createDataFrame([], GAME_SCHEMAS["iptable"]))
 
 
 def stream_auth_key_expiry(spark: SparkSession, root: str) -> DataFrame:
     """Remembered-login keys emitted for deletion once expired."""
-    paths = stream_paths(spark, "stream-auth-keys")
-    run_auth_key_expiry(spark, root, paths)
-    return spark.read.schema("id bigint, userid bigint, exparedate timestamp_ntz").parquet(paths.sink)
+    return run_auth_key_expiry(spark, root, stream_paths(spark, "stream-auth-keys")) \
+        .read("expired", spark.createDataFrame([], "id bigint, userid bigint, exparedate timestamp_ntz"))
 
 
 def stream_payment_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Payment log rows diverted to quarantine as they stream in: id, userid, reason."""
-    paths = stream_paths(spark, "stream-payment-quarantine")
-    store = run_payment_log_quarantine(spark, root, paths)
-    return store.read_all("quarantined", SCREENED_SCHEMA) \
+    store = run_payment_log_quarantine(spark, root, stream_paths(spark, "stream-payment-quarantine"))
+    return store.read("quarantined", spark.createDataFrame([], SCREENED_SCHEMA)) \
         .select("id", "userid", F.col("verdict").alias("reason"))

@@ -9,6 +9,8 @@ import pytest
 
 from lapse.plans import jobs
 from lapse.plans.site import Site, new_site
+from lapse.policy import GAME_BACKUP
+from lapse.sources import state
 from lapse.sources.state import Transaction
 from lapse.sources.tables import GAME_SCHEMAS
 from tests.test_edge_cases import AS_OF, LOGONS, USERS
@@ -98,13 +100,13 @@ def test_purge_stopped_anywhere_deletes_one_batch(spark, tables, monkeypatch, st
         return run
 
     with monkeypatch.context() as patched:
-        for name in ("write", "write_ranges", "commit"):
+        for name in ("write", "add_by_owner", "commit"):
             patched.setattr(Transaction, name, stopping(getattr(Transaction, name)))
         try:
             jobs.run_purge(tables, site, AS_OF, n=2)
         except Stopped:
             pass
-    assert calls == ["write", *["write_ranges"] * 4, "commit"][: step + 1]
+    assert calls == ["write", *["add_by_owner"] * 3, "write", "commit"][: step + 1]
     for _ in range(2):
         again = jobs.run_purge(tables, Site(spark, site.root), AS_OF, n=2)
         assert (again.queued, again.purged, again.remaining) == (5, 2, 3)
@@ -213,17 +215,17 @@ def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
     from lapse.plans.common import Tables
     from tests.conftest import sf
 
-    monkeypatch.setattr(jobs, "RANGE_ROWS", 800)
+    monkeypatch.setattr(state, "RANGE_IDS", 1000)
     tables = Tables(spark, sf("0.01"))
     site = jobs.prepared_site(tables, "test-ranges")
     jobs.run_backup(tables, site)
     jobs.run_purge(tables, site, "2026-07-01 12:00:00", n=40)
-    parts_before = site.store.parts("users")
-    assert len(parts_before) > 2
+    before = {s.table: site.store.table(s.table).folders for s in GAME_BACKUP}
+    assert all(len(folders) > 2 for folders in before.values())
     second = jobs.run_purge(tables, site, "2026-07-01 12:05:00", n=40)
-    parts_after = site.store.parts("users")
-    changed = [name for name in parts_after if parts_after[name].path != parts_before[name].path]
-    assert 0 < len(changed) < len(parts_before)
+    for table, folders in before.items():
+        after = site.store.table(table).folders
+        assert 0 < len(set(after) - set(folders)) < len(folders) - 1
     assert second.purged == 40
     remaining = {r["id"] for r in site.store.read("users").collect()}
     batches = {r["userid"] for r in site.store.read("batch").collect()}

@@ -8,11 +8,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from lapse.operators.sweep import purge_older_than
+from lapse.policy import GAME_GUARDS
+from lapse.sources.paths import folder_names
+from lapse.sources.state import StateStore
 from lapse.sources.tables import GAME_SCHEMAS
+from lapse.streaming.guards import run_guard_keys, stored_keys
 from lapse.streaming.logons import latest_table, run_latest_logon
-from lapse.streaming.retention import run_iptable_retention
-from lapse.streaming.source import StreamPaths
+from lapse.streaming.retention import run_auth_key_expiry, run_iptable_retention, run_payment_log_quarantine, screen_batch
+from lapse.streaming.source import StreamPaths, apply_batch, with_source
 
 AS_OF = datetime(2026, 7, 1)
 
@@ -30,14 +38,14 @@ def test_iptable_stream_restarts_exactly_once(spark, scratch):
     first = spark.createDataFrame(address_rows(0, 60), GAME_SCHEMAS["iptable"])
     first.repartition(3).write.parquet(source)
     paths = StreamPaths(f"{scratch}/stream")
-    run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF, max_files_per_trigger=1)
+    store = run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF, max_files_per_trigger=1)
     kept_first = purge_older_than(first, "add_date", AS_OF, timedelta(days=2)).count()
-    assert spark.read.parquet(paths.sink).count() == kept_first
+    assert store.count("kept") == kept_first
     late = spark.createDataFrame(address_rows(60, 30), GAME_SCHEMAS["iptable"])
     late.repartition(2).write.mode("append").parquet(source)
     run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF, max_files_per_trigger=1)
-    run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF)
-    got = sorted(r["id"] for r in spark.read.parquet(paths.sink).collect())
+    store = run_iptable_retention(spark, f"{scratch}/db", paths, AS_OF)
+    got = sorted(r["id"] for r in store.read("kept").collect())
     everything = spark.read.schema(GAME_SCHEMAS["iptable"]).parquet(source)
     expected = sorted(r["id"] for r in purge_older_than(everything, "add_date", AS_OF,
                                                          timedelta(days=2)).collect())
@@ -57,8 +65,7 @@ def test_latest_logon_upsert_restarts(spark, scratch):
         .mode("append").parquet(source)
     store = run_latest_logon(spark, f"{scratch}/db", paths, max_files_per_trigger=1,
                              compact_every=3)
-    assert any("latest" in c.tables for c in store.history())
-    assert sum("latest_delta" in c.tables for c in store.history()) >= 2
+    assert 1 < len(store.table("latest").folders) <= 3 < store.version
     got = {r["userid"]: r["last_logon"] for r in latest_table(store).collect()}
     stored = spark.read.parquet(source).collect()
     expected = {}
@@ -72,12 +79,6 @@ def test_latest_logon_upsert_restarts(spark, scratch):
 
 
 def test_payment_log_quarantine_restarts(spark, scratch):
-    from lapse.streaming.retention import (
-        SCREENED_SCHEMA,
-        PaymentLogScreen,
-        run_payment_log_quarantine,
-    )
-
     users = spark.createDataFrame([(i, f"user{i}", 1, None, None) for i in range(20)],
                                   GAME_SCHEMAS["users"])
     rows = []
@@ -91,21 +92,18 @@ def test_payment_log_quarantine_restarts(spark, scratch):
     run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, max_files_per_trigger=1)
     spark.createDataFrame(rows[40:], schema).repartition(2).write.mode("append").parquet(source)
     store = run_payment_log_quarantine(spark, f"{scratch}/db", paths, users, max_files_per_trigger=1)
-    screened = store.read_all("quarantined", SCREENED_SCHEMA).collect() + \
-        store.read_all("passed", SCREENED_SCHEMA).collect()
+    screened = store.read("quarantined").collect() + store.read("passed").collect()
     assert sorted(r["id"] for r in screened) == list(range(90))
     expected = {i: ("null_owner" if o is None else "orphan" if o >= 20 else "passed")
                 for i, o, *_ in rows}
     assert {r["id"]: r["verdict"] for r in screened} == expected
-    versions = len(store.history())
-    replay = spark.read.schema(schema).parquet(source)
-    PaymentLogScreen(store, users)(replay, 0)
-    assert len(store.history()) == versions
+    version = store.version
+    replay = with_source(spark.read.schema(schema).parquet(source), "paymentsystemslog")
+    apply_batch(store, "screen", screen_batch(users), replay, 0)
+    assert store.version == version
 
 
 def test_guard_key_set_restarts(spark, scratch):
-    from lapse.streaming.guards import run_guard_keys, stored_keys
-
     users = spark.createDataFrame([(i, f"user{i}", 1, None, None) for i in range(30)],
                                   GAME_SCHEMAS["users"])
     db = f"{scratch}/db"
@@ -134,3 +132,30 @@ def test_guard_key_set_restarts(spark, scratch):
     assert len(got) == len(set(got))
     assert sorted(v for v in got if v is not None) == sorted(expected)
     assert got.count(None) == 1
+
+
+@pytest.mark.parametrize("table, missing, run", [
+    ("iptable", "add_date", run_iptable_retention), ("persists_auth_keys", "exparedate", run_auth_key_expiry),
+    ("userlogons", "lastentertime", run_latest_logon), ("paymentsystemslog", "userid", run_payment_log_quarantine),
+    ("nonstop24payments", "userid", run_guard_keys)])
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, scratch, table, missing, run):
+    for name in {g.table for g in GAME_GUARDS} | {"users", table}:
+        spark.createDataFrame([], GAME_SCHEMAS[name]).write.parquet(f"{scratch}/db/{name}.parquet")
+    spark.range(3).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in GAME_SCHEMAS[table] if f.name != missing]) \
+        .write.mode("append").parquet(f"{scratch}/db/{table}.parquet")
+    with pytest.raises(StreamingQueryException, match="differ from declared"):
+        run(spark, f"{scratch}/db", StreamPaths(f"{scratch}/stream"))
+
+
+def test_many_small_changes_leave_few_folders(spark, scratch):
+    store = StateStore(spark, scratch)
+    for i in range(30):
+        tx = store.begin("numbers")
+        tx.add_batch("numbers", spark.range(i, i + 1), every=3)
+        tx.commit()
+        assert store.count("numbers") == i + 1
+    assert len(store.table("numbers").folders) == 2
+    kept = len(folder_names(spark, f"{scratch}/numbers"))
+    store.clear_unused()
+    assert len(folder_names(spark, f"{scratch}/numbers")) == 2 < kept
+    assert sorted(r[0] for r in StateStore(spark, scratch).read("numbers").collect()) == list(range(30))
