@@ -265,6 +265,10 @@ class Transaction:
         """A table as this change leaves it."""
         return self.store.read_folders(self.tables[table].folders, self.tables[table].schema)
 
+    def count(self, table: str) -> int:
+        """The number of rows of a table as this change leaves it."""
+        return self.store.rows(self.tables[table].folders)
+
     def commit(self, note: dict | None = None, clear: Iterable[str] = ()) -> None:
         """Make the whole change visible at once. Notes of the kinds in ``clear`` are forgotten."""
         notes = {kind: old for kind, old in self.store.state[2].items() if kind not in set(clear)}

@@ -81,6 +81,9 @@ EVENT_TIME = {
     "osmppayments": "paid",
 }
 
+# When a row came into the database, for tables whose new rows are taken in run by run.
+ARRIVAL_TIME = {**EVENT_TIME, "users": "registered", "iptable": "add_date"}
+
 
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from its declared schema."""
