@@ -53,6 +53,16 @@ def rows_to_documents(df: DataFrame, key: str, money_as_double: bool = True) ->
     return decimals_to_double(docs) if money_as_double else docs
 
 
+def documents_to_rows(documents: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Archive documents back in the table's shape: ``_id`` renamed, money cast back.
+
+    Money was stored as the nearest double; casting back to the table's
+    decimal type recovers the exact value for amounts below about 10^13.
+    """
+    rows = documents.withColumnRenamed(DOCUMENT_KEY, key)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+
+
 def json_document(df: DataFrame) -> Column:
     """The whole row as JSON text, NULL fields kept, microsecond timestamps."""
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS)

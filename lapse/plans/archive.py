@@ -195,3 +195,39 @@ def export_archive_json(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+ARCHIVED_ACCOUNTS_SQL = f"""
+WITH queue AS ({QUEUE_SQL}),
+people AS (SELECT * FROM archive_users UNION ALL
+           SELECT * FROM users WHERE id IN (SELECT userid FROM queue) AND id NOT IN (SELECT _id FROM archive_users)),
+items AS (SELECT userid, list({{'_id': id, 'item': item, 'price': CAST(price AS DOUBLE), 'acquired': acquired, 'attrs': attrs}}
+                              ORDER BY id) AS items
+          FROM inventory WHERE userid IN (SELECT userid FROM queue) GROUP BY userid),
+wallets AS (SELECT userid, CAST(balance AS DOUBLE) AS balance, updated FROM usercash WHERE userid IN (SELECT userid FROM queue))
+SELECT p._id, p.name, p.level, p.clanid, p.registered, w.balance, w.updated, coalesce(i.items, []) AS items
+FROM people p LEFT JOIN wallets w ON w.userid = p._id LEFT JOIN items i ON i.userid = p._id
+"""
+
+
+def accounts(users: DataFrame, wallets: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents of three collections put together: one account for each of ``users``.
+
+    ``items`` lists the player's items by their ``_id``; it is empty if there are none. Items are
+    grouped once and joined as one row for each player, so a player with very many items is no
+    skewed join. Such a player's list must fit into one row.
+    """
+    fields = F.struct(*[c for c in items.columns if c != "userid"])
+    owned = items.where(F.col("userid").isNotNull()).groupBy(F.col("userid").alias("_id")) \
+        .agg(F.sort_array(F.collect_list(fields)).alias("items"))
+    return users.join(wallets, "_id", "left").join(owned, "_id", "left") \
+        .withColumn("items", F.coalesce("items", F.array().cast(owned.schema["items"].dataType)))
+
+
+def archived_accounts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Every archived player with wallet and items, as a backup leaves the three collections."""
+    tables = Tables(spark, root)
+    site = prepared_site(tables, "accounts")
+    run_backup(tables, site, as_of)
+    documents = {s.table: site.collection(tables, s.table, s.key) for s in GAME_BACKUP}
+    return accounts(documents["users"], documents["usercash"], documents["inventory"])

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.functions.documents import rows_to_documents
+from lapse.functions.documents import documents_to_rows, rows_to_documents
 from lapse.functions.time import as_datetime, plus_seconds, seconds_until_midnight
 from lapse.operators.archive import archive_coverage, backup_order, coverage_gaps, extract_related
 from lapse.operators.relational import drop_keys, keep_keys
@@ -178,12 +178,20 @@ def store_queue(site: Site, queue: DataFrame, as_of, guards=GAME_GUARDS) -> None
 
 
 def current_tables(tables: Tables, site: Site, specs=GAME_BACKUP) -> dict[str, DataFrame]:
-    """The tables of ``specs`` as they are now, without rows of users that this site has purged."""
+    """The tables of ``specs`` as they are now, without rows of users that this site has purged.
+
+    Users that were restored from the archive count as rows of ``users``, also if it lacks them.
+    """
     store = site.store
-    if not store.has("purged"):
-        return {s.table: tables[s.table] for s in specs}
-    purged, rows = store.read("purged"), store.count("purged")
-    return {s.table: drop_keys(tables[s.table], s.owner, purged, "userid", rows=rows) for s in specs}
+    current = {s.table: tables[s.table] for s in specs}
+    if store.has("restored") and "users" in current:
+        restored, rows = store.read("restored"), store.count("restored")
+        present = keep_keys(tables["users"].select("id"), "id", restored, "id", rows=rows)
+        current["users"] = tables["users"].unionByName(drop_keys(restored, "id", present, "id", rows=rows).dropDuplicates(["id"]))
+    if store.has("purged"):
+        purged, rows = store.read("purged"), store.count("purged")
+        current = {s.table: drop_keys(current[s.table], s.owner, purged, "userid", rows=rows) for s in specs}
+    return current
 
 
 def merge_purged(site: Site) -> None:
@@ -522,16 +530,6 @@ SELECT 'inventory',
 """
 
 
-def documents_to_rows(documents: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Archive documents back in the table's shape: ``_id`` renamed, money cast back.
-
-    Money was stored as the nearest double; casting back to the table's
-    decimal type recovers the exact value for amounts below about 10^13.
-    """
-    rows = documents.withColumnRenamed("_id", key)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
-
-
 def restore_purged_dependents(spark: SparkSession, root: str, as_of=AS_OF,
                               n: int = PURGE_BATCH_ROWS) -> DataFrame:
     """Undo a purge of wallets and items from the archive, and check the result.

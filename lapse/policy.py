@@ -197,6 +197,45 @@ GAME_BACKUP = (
     BackupSpec("users", "id", "id"),
 )
 
+@dataclass(frozen=True)
+class OwnerLink:
+    """Rows of ``table`` belong to the row of ``parent`` whose ``parent_key`` equals their ``owner``."""
+
+    table: str
+    owner: str
+    parent: str
+    parent_key: str
+
+
+@dataclass(frozen=True)
+class CascadePolicy:
+    """Which entities go when they have been inactive, and which tables' rows go with them.
+
+    ``entity`` and ``key`` name the entities; their activity is the time ``ts`` of the rows that the
+    first of ``links`` gives them. ``links`` lead from owners to owned rows, owners first.
+    """
+
+    entity: str
+    key: str
+    ts: str
+    links: tuple[OwnerLink, ...]
+
+    def __post_init__(self) -> None:
+        known = {self.entity}
+        for link in self.links:
+            if link.parent not in known:
+                raise ValueError(f"{link.table} belongs to {link.parent}, which no earlier link reaches")
+            known.add(link.table)
+        if not self.links or self.links[0].parent != self.entity:
+            raise ValueError("the first link must lead to the rows that show activity")
+
+
+# A shop's customers with their orders and the orders' line items.
+SHOP_CASCADE = CascadePolicy("customer", "c_custkey", "o_orderdate", (
+    OwnerLink("orders", "o_custkey", "customer", "c_custkey"),
+    OwnerLink("lineitem", "l_orderkey", "orders", "o_orderkey"),
+))
+
 # Purge pacing: one batch every five minutes, plus a fixed slack per batch.
 PURGE_PERIOD_SECONDS = 300
 BATCH_SLACK = 50

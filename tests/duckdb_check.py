@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,6 +23,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, Row):
+        value = value.asDict()
+    if isinstance(value, dict):
+        return ("struct", *((name, _norm(part)) for name, part in value.items()))
+    if isinstance(value, list):
+        return ("list", *map(_norm, value))
     if isinstance(value, decimal.Decimal):
         return ("dec", str(value.normalize()) if value == value.to_integral() else
                 format(value, "f").rstrip("0"))
