@@ -178,7 +178,10 @@ def duplicate_report(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row for each text, all columns kept."""
+    """``docs`` with one row for each text, that with the largest id; all columns are kept.
+
+    A NULL text is an empty one. Of equal rows one stays; an empty table gives no rows.
+    """
     row = free_name(docs, "row")
     rows = numbered(docs, row, "rows")
     digests, holders = duplicate_holders(rows, row, id_column, text_column)

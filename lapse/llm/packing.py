@@ -23,6 +23,8 @@ END_OF_DOCUMENT = 0
 PACKED_TOGETHER = 32_768
 # Fewer, if they carry more bytes than this.
 PACKED_BYTES = 48_000_000
+# Documents whose pieces go to one partition, if their number is known.
+GROUP_DOCUMENTS = 16_384
 CACHED_WORDS = 600_000
 _MARKS = b".,!?;:|%*$&#"
 
@@ -32,7 +34,9 @@ class WordTokens(dict):
 
     For tokenizers that lower-case and drop white space, so that a text's ids are
     those of its words one after the other. Marks after a word are tokens of
-    their own, so a word with marks is put together from known parts.
+    their own, so a word with marks is put together from known parts. Words of
+    plain letters are looked up in lower case; all others go to the tokenizer
+    as they are, since case matters in control strings and before accents.
     """
 
     def __init__(self, path: str):
@@ -41,7 +45,9 @@ class WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
-        if stem and len(stem) < len(word) and stem.decode(errors="replace")[-1].isalpha():
+        if word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        elif stem and len(stem) < len(word) and stem.decode(errors="replace")[-1].isalpha():
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = np.array(self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids, "<u4").tobytes()
@@ -51,7 +57,7 @@ class WordTokens(dict):
     def text(self, text: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -148,12 +154,13 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndar
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, documents: int | None = None) -> DataFrame:
     """``pieces`` with the sequence and the place in it of each: ``sequence_id, offset``.
 
     Pieces are spread over the partitions at random and packed in groups of
     ``PACKED_TOGETHER``, so memory stays bounded and each group may leave one
-    sequence part empty. No rows give no rows.
+    sequence part empty. With the number of ``documents`` that the pieces come
+    from, few documents make few groups. No rows give no rows.
     """
     schema = StructType(list(pieces.schema.fields)).add("sequence_id", "long").add("offset", "long")
 
@@ -181,7 +188,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield from group()
 
     spread = F.xxhash64("doc_id", "piece", "length")
-    return pieces.repartition(spread).mapInArrow(packed, schema)
+    groups = [] if documents is None else [max(1, -(-documents // GROUP_DOCUMENTS))]
+    return pieces.repartition(*groups, spread).mapInArrow(packed, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -82,8 +82,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    pieces = packing.token_pieces(read_corpus(spark, folder, "documents"), packing.default_tokenizer(), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    docs = read_corpus(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, packing.default_tokenizer(), SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, docs.count())
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,7 +202,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each component: that with the smallest id. All columns are kept."""
+    """``docs`` with one row of each component: that with the smallest id. All columns are kept.
+
+    NULL and texts without words are near-duplicates of each other. Of rows with the same id, or
+    without any, one stays. An empty table gives no rows.
+    """
     row = free_name(docs, "row")
     rows = numbered(docs, row, "rows")
     found = stored(near_duplicates(rows, shingle_words, distance, id_column=id_column,

@@ -17,15 +17,15 @@ SLOTS = 1 << 14
 
 # Made-up URLs of the kinds to block: adult, gambling, advertising and tracking, malware, spam.
 BLOCKED_URLS = """
-adult-videos.example/free adult-x.example/en/12 xxx-movies.example/clips m.adult-dating.example/join
+adult-videos.example/free adult-films.example/en/12 xxx-movies.example/clips m.adult-dating.example/join
 www.adult-chat.example/rooms/7 hot-xxx.example/gallery sex-cams.example/live blog.porn-tube.example/en/4
-porn-x.example/watch/88 adult.example/de/301.html free-bets.example/sports free-bets.example/fr/19
+porn-x.example/watch/88 adult.example/de/301.html live-bets.example/sports live-bets.example/fr/19
 www.bets-online.example/odds casino-bonus.example/spin m.casino-royal.example/en/77 poker-bets.example/table
 blog.free-casino.example/slots slots-win.example/jackpot best-bets.example/en/5120 free-spins.example/casino
-ads-track.example/pixel ads-track.example/en/14 m.ads-server.example/banner track-ads.example/click
+ads-view.example/pixel ads-view.example/en/14 m.ads-server.example/banner track-ads.example/click
 www.ad-track.example/de/9 popup-ads.example/show blog.ads-network.example/fr/60 click-track.example/redirect
-banner-ads.example/img/3 track-pixel.example/t.gif free-pills.example/order cheap-pills.example/buy
-www.viagra-shop.example/en free-crack.example/download warez-keygen.example/get malware-x.example/setup.exe
+banner-ads.example/img/3 track-pixel.example/t.gif free-pills.example/order bulk-pills.example/buy
+www.viagra-shop.example/en free-crack.example/download warez-keygen.example/get malware-kit.example/setup.exe
 casino-games.example/play m.win-money.example/en/31 casino.example/en/8 pills-online.example/en/204
 blog.diet-pills.example/fr/17 cheap-meds.example/order spam-links.example/en/6 m.link-farm.example/de/55
 seo-farm.example/links spam.example/en/90210 www.spam-mail.example/list content-farm.example/en/71
@@ -45,6 +45,8 @@ blog.station.example/en/40133.html www.heron.example/es/25957 thread.example/fr/
 m.northern.example/en/23300 earth.example/de/5171.html www.mother.example/fr/32386 father.example/en/8940
 blog.weather.example/es/30617 action.example/en/44019 m.leather.example/de/47666/ motion.example/en/28
 gathering.example/en/50416/ www.tin.example/fr/8011/ blog.author.example/en/31855 than.example/en/9907
+www.month.example/en/31 that.example/fr/1204 path.example/en/77 m.hunt.example/de/4010 what.example/en/7
+bath.example/en/190 blog.plant.example/fr/88 www.front.example/es/5103 math.example/de/61 tenth.example/en/3
 """.split()
 
 # Every host also stands with these, so that such paths speak for neither side.
@@ -115,7 +117,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: Pipeli
                id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """``page_id, host, path, rule, verdict`` of each row: the longest rule's verdict, else the model's.
 
-    A NULL URL, or one without ``://``, has an empty host and path and is allowed.
+    A NULL URL, or one without ``://``, has an empty host and path and is allowed. URLs of any
+    length are judged whole. Equal rows get equal verdicts; an empty table gives no rows.
     """
     host, path = host_and_path(F.col(url_column))
     parts = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"))

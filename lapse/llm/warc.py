@@ -48,12 +48,11 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
                      F.octet_length("payload").cast("string"), F.lit(BREAK))
     repeated = F.col("first").isNotNull()
     block = F.concat(block, F.when(repeated, "").otherwise(F.col("payload").cast("string")))
-    url = F.regexp_replace(F.col("url"), r"[\x00-\x20]", "%20")
     head = F.concat_ws(
         "\r\n",
         F.concat(F.lit("WARC-Type: "), F.when(repeated, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce("id", F.lit("")), F.lit(">")),
-        F.concat(F.lit("WARC-Target-URI: "), url),
+        F.concat(F.lit("WARC-Target-URI: "), _plain_url(F.col("url"))),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first"), F.lit(">")),
         F.when(repeated, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -64,9 +63,17 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
         .write.option("lineSep", BREAK).text(path)
 
 
+def _plain_url(url: Column) -> Column:
+    """A URL with everything but printable ASCII percent-encoded, so that it stays on its header line."""
+    printable = r"^[\x21-\x7E]*\z"
+    encoded = F.transform(F.regexp_extract_all(url, F.lit("(?s)."), F.lit(0)), lambda c: F.when(c.rlike(printable), c)
+                          .otherwise(F.regexp_replace(F.url_encode(c), r"\+", "%20")))
+    return F.when(url.rlike(printable), url).otherwise(F.array_join(encoded, ""))
+
+
 def _header(head: Column, name: str) -> Column:
-    """A header's value, NULL if it is missing."""
-    value = F.regexp_extract(head, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1)
+    """A header's value, NULL if it is missing. Only a carriage return and line feed end a line."""
+    value = F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r]*)", 1)
     return F.when(value != "", value)
 
 
@@ -87,7 +94,7 @@ def _placed(chunks: DataFrame) -> DataFrame:
 def _record(value: Column) -> Column:
     """What a record says, from its text after the magic line."""
     head, http = F.substring_index(value, BREAK, 1), F.substring_index(value, BREAK, 2)
-    length = _header(head, "Content-Length").cast("long")
+    length = _header(head, "Content-Length").try_cast("long")
     body = F.octet_length(http) + len(BREAK)
     payload = F.substring(value.cast("binary"), (body + 1).cast("int"),
                           (F.octet_length(head) + len(BREAK) + length - body).cast("int"))
@@ -97,7 +104,7 @@ def _record(value: Column) -> Column:
         _header(head, "WARC-Target-URI").alias("url"), _header(head, "WARC-Type").alias("type"),
         F.regexp_extract(_header(head, "WARC-Refers-To"), "<urn:page:(.*)>", 1).alias("refers_to"),
         F.regexp_replace(_header(head, "WARC-Payload-Digest"), "^sha256:", "").alias("stated_digest"),
-        _header(http, "Content-Length").cast("long").alias("stated_bytes"),
+        _header(http, "Content-Length").try_cast("long").alias("stated_bytes"),
         F.octet_length(payload).cast("long").alias("bytes"), F.sha2(payload, 256).alias("digest"))
 
 
@@ -135,7 +142,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     size = F.octet_length("value").cast("long")
     chunks = _chunks(spark, path).select("file", "block", "nth", size.alias("size"), _record(value).alias("record"), (
         F.octet_length(F.substring_index(value, BREAK, 1)) + len(BREAK)
-        + _header(F.substring_index(value, BREAK, 1), "Content-Length").cast("long") + len(BREAK)).alias("length"))
+        + _header(F.substring_index(value, BREAK, 1), "Content-Length").try_cast("long") + len(BREAK)).alias("length"))
     candidates = stored(_placed(chunks).withColumn("next", F.col("offset") + len(MAGIC) + F.col("length")), "candidates")
     found = _reachable(candidates)
     whole = found.where("length = size").select("record")

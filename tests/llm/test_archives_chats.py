@@ -16,8 +16,10 @@ INNER = f"{MAGIC}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 PAGES = [
     (1, "http://a.example/", "plain " * 50), (2, None, "plain " * 50), (3, "http://b.example/x y\r\nz", "short"), (4, "u", "short"),
     (5, "u", None), (6, "u", ""), (7, "u", f"before {MAGIC} after"), (8, "u", INNER), (9, "u", INNER * 40),
-    (10, "u", INNER * 40), (11, "u", MAGIC), (12, "u", "é\r\n\r\nü" * 60), (None, "u", "plain " * 50), (13, "u", "x" * 300_000),
+    (10, "u", INNER * 40), (20, "http://c.example/\u2028Content-Length:5", "one"), (21, "http://c.example/\u2029Content-Length: 5", "two"),
+    (22, "http://c.example/\x85WARC-Type: revisit", "three"), (23, "http://c.example/\r\nContent-Length: 5\r\n\r\n", "four"), (11, "u", MAGIC), (12, "u", "é\r\n\r\nü" * 60), (None, "u", "plain " * 50), (13, "u", "x" * 300_000),
     *[(100 + i, "u", f"page {i} {MAGIC * (i % 3)}" * 20) for i in range(60)], (14, "u", f"{INNER}{MAGIC}"),
+    (15, "u", INNER.replace("5", "five") * 9), (16, "u", INNER.replace("5", "9" * 30) * 9),
 ]
 
 
@@ -34,6 +36,7 @@ def test_archives_give_back_every_payload(spark, scratch, split):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert len(got) == len(PAGES)
+    assert got["20"]["url"] == "http://c.example/%E2%80%A8Content-Length:5" and got["3"]["url"] == "http://b.example/x%20y%0D%0Az"
     firsts: dict[str, int] = {}
     for page_id, _, html in PAGES:
         payload = (html or "").encode()

@@ -94,7 +94,8 @@ def test_best_fit_is_near_the_lower_bound_on_mixed_lengths():
 def test_packed_documents_decode_to_the_tokenizer_ids(spark):
     # Made-up texts with control strings, rare letters and marks that could be split wrongly.
     texts = ["", None, "Don't stop... <|endoftext|> now!!", "ÀÉ éa ΑΣ. Σ%% x%%.", "a" * 900, "1234.5 'tis I'm,",
-             "word, " * 3000, "中文。字符!", "tab\tand space wide", "İstanbul. ǅ, ½. ²."] * 2
+             "word, " * 3000, "中文。字符!", "tab\tand space wide", "İstanbul. ǅ, ½. ².",
+             "<|ENDOFTEXT|> <|endoftext|>, a<|EndOfText|>b", "J\u030c T\u0308 H\u0331, K\u212a. HELLO World!"] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokenizer = Tokenizer.from_file(default_tokenizer())
     pieces = pack(token_pieces(docs, default_tokenizer(), 256), 256)
@@ -118,3 +119,10 @@ def test_word_by_word_ids_equal_whole_text_ids_on_real_documents(spark):
     for row in token_pieces(docs, default_tokenizer(), 10**6).collect():
         ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids + [0]
         assert row["ids"] == np.array(ids, "<u4").tobytes()
+
+
+def test_few_documents_leave_one_sequence_part_empty(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('word ', cast(id % 200 as int)) text").repartition(16)
+    found = pack(token_pieces(docs, default_tokenizer(), 256), 256, docs.count())
+    total, used = found.selectExpr("sum(length)", "count(distinct sequence_id)").first()
+    assert used <= 1.02 * total / 256 + 1

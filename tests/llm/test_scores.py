@@ -92,3 +92,14 @@ def test_urls_follow_the_longest_rule_and_then_the_model(spark):
     assert [r["verdict"] for r in got] == list(urls.values())
     assert (got[0]["host"], got[0]["path"], got[0]["rule"]) == ("a.example.net", "/en/1", "example.net/en/")
     assert [(r["host"], r["path"]) for r in got[6:]] == [("", "")] * 3
+
+
+def test_unwanted_hosts_are_told_by_words_the_examples_do_not_hold_as_hosts(spark, folder):
+    examples = labelled_urls(spark)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    judged = judge_urls(pages, (), train_url_classifier(examples)).withColumn("name", F.regexp_extract("host", r"([^.]+)\.example\.", 1))
+    known = {r["url"].split("://")[1].split("/")[0].removesuffix(".example").split(".")[-1] for r in examples.where("label = 1").collect()}
+    names = judged.groupBy("name").agg(F.min("verdict"), F.max("verdict")).collect()
+    unwanted = {r["name"] for r in names if "-" in r["name"]}
+    assert unwanted and not unwanted & known
+    assert all(set(r[1:]) == ({"block"} if r["name"] in unwanted else {"allow"}) for r in names)
