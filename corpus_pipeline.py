@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame that is stored
 as Parquet and read again as the next stage's documents. All but the last return
-the columns of the documents table.
+the columns of the documents table. Every stage takes an empty table and gives one;
+a NULL text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -17,24 +18,27 @@ from lapse.llm.tables import free_name, read_corpus, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
+    """Documents that the toxicity classifier doesn't reject. Empty texts are kept."""
     score = free_name(docs, "toxicity")
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, folder), score)
     return scored.where(F.col(score) < 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text: that with the largest id. Of all empty texts, one stays."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates: that with the smallest id."""
     return simhash.drop_near_duplicates(docs, SHINGLE_WORDS, SIMHASH_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents and passages that the mix takes, repeated ones as often as taken."""
+    """The documents and passages that the mix takes, repeated ones as often as taken.
+
+    Documents without words have nothing to give and drop out.
+    """
     mixed = mixing.mixed_texts(mixing.mix_sources(docs, source_weight, MIX_VOLUME, MIX_REPEATS))
     if "n_chars" in mixed.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -42,9 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences: token ids, and the documents they come from."""
+    """Training sequences: token ids, and the documents they come from. Every text ends with an end mark."""
     pieces = packing.token_pieces(docs, packing.default_tokenizer(), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS, docs.count())
 
 
 STAGES = [
