@@ -1,14 +1,15 @@
-"""Run the three retention jobs from the command line (for cron or spark-submit).
+"""Run the retention jobs from the command line (for cron or spark-submit).
 
     python -m lapse.cli daily   --tables ROOT --out FOLDER [--as-of T] [--keep-removed]
     python -m lapse.cli backup  --tables ROOT --site FOLDER [--as-of T] [--adopt-archive]
     python -m lapse.cli dbclean --tables ROOT --site FOLDER [--now T] [--batch N]
+    python -m lapse.cli cycle   --tables ROOT --site FOLDER [--as-of T] [--adopt-archive]
 
 ``daily`` writes the swept tables to a new folder. ``backup`` rebuilds the
 queue and archives it into the site's collections; every guard table that the
 database holds protects its users, legacy ones too. ``dbclean`` purges one
-paced batch, refusing while any queued row lacks a document. Each prints its
-report. Scheduling (daily runs, purges every five minutes) is the caller's.
+paced batch, refusing while any queued row lacks a document. ``cycle`` does all
+three at once over tables that the site keeps itself. Each prints its report. Scheduling (daily runs, purges every five minutes) is the caller's.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from datetime import datetime, timezone
 
 from lapse.plans.common import Tables
 from lapse.plans.jobs import run_backup, run_purge
+from lapse.plans.retention import run_retention
 from lapse.plans.site import Site, adopt_archive, collection_name, site_guards
 from lapse.plans.sweep import run_daily_sweep
 from lapse.policy import GAME_SWEEP
@@ -39,7 +41,11 @@ def parse_args(argv=None) -> argparse.Namespace:
     dbclean.add_argument("--site", required=True)
     dbclean.add_argument("--now", default=None, help="run time in UTC (default: now)")
     dbclean.add_argument("--batch", type=int, default=None, help="fixed batch size")
-    for sub in (daily, backup, dbclean):
+    cycle = jobs.add_parser("cycle", help="sweep, back up and purge the site's own tables and what arrived since")
+    cycle.add_argument("--site", required=True)
+    cycle.add_argument("--adopt-archive", action="store_true",
+                       help="start the users collection from the archive_users table")
+    for sub in (daily, backup, dbclean, cycle):
         sub.add_argument("--tables", required=True, help="folder with one <table>.parquet each")
         sub.add_argument("--as-of", default=None, help="the instant the rules use, in UTC (default: now)")
     return parser.parse_args(argv)
@@ -55,11 +61,13 @@ def main(argv=None, spark=None) -> list:
         needed = sorted({r.table for r in GAME_SWEEP} | {r.parent for r in GAME_SWEEP if r.parent})
         rows = run_daily_sweep(spark, tables.many(*needed), args.out, GAME_SWEEP, as_of,
                                keep_removed=args.keep_removed).report.collect()
-    elif args.job == "backup":
+    elif args.job in ("backup", "cycle"):
         site = Site(spark, args.site)
         if args.adopt_archive and not site.store.has(collection_name("users")):
             adopt_archive(site, tables)
-        rows = run_backup(tables, site, as_of, guards=site_guards(tables, site))
+        guards = site_guards(tables, site)
+        rows = run_backup(tables, site, as_of, guards=guards) if args.job == "backup" else \
+            [run_retention(tables, site, as_of, guards)]
     else:
         now = datetime.fromisoformat(args.now) if args.now else current
         rows = [run_purge(tables, Site(spark, args.site), now, n=args.batch)]

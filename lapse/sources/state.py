@@ -135,8 +135,10 @@ class StateStore:
         """Start a change of the stored tables.
 
         ``record_intent`` leaves a trace before anything is written, so that a
-        later run can tell that this one stopped before its end.
+        later run can tell that this one stopped before its end. The change
+        starts from the newest record, whichever process wrote it.
         """
+        self._state = None
         tx = Transaction(self, self.version + 1, uuid.uuid4().hex[:12], kind, dict(note or {}), dict(self.state[1]))
         if record_intent:
             write_small_file(self.spark, self.intents_path, tx.record_name,

@@ -85,7 +85,7 @@ def test_second_run_goes_on_after_stops_and_leaves_other_partitions(spark, monke
     assert retention.run_retention(tables, Site(spark, site.root), runs[1]) == counts
     assert first & set(Site(spark, site.root).store.table("inventory").folders)
     with pytest.raises(ValueError, match="later run"):
-        retention.run_retention(tables, site, runs[0])
+        retention.run_retention(tables, whole, runs[0])
     whole.store.clear_unused()
     for name in ("users", "inventory", "queue"):
         used = {folder.split(f"/{name}/")[1].split("/")[0] for folder in whole.store.table(name).folders}
