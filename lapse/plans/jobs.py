@@ -35,7 +35,7 @@ from lapse.plans.candidates import (
     candidate_queue,
 )
 from lapse.plans.common import AS_OF, Tables
-from lapse.plans.site import Site, adopt_archive, insert_documents, new_site
+from lapse.plans.site import Site, adopt_archive, insert_documents, new_site, with_openings
 from lapse.policy import BackupSpec, GAME_BACKUP, GAME_GUARDS, GAME_TIERS, PURGE_PERIOD_SECONDS
 from lapse.session import cut_lineage
 from lapse.sources.state import Transaction, owner_range
@@ -256,7 +256,7 @@ def run_backup(tables: Tables, site: Site, as_of=AS_OF, specs=GAME_BACKUP,
     column of ``guards`` is queued.
     """
     merge_purged(site)
-    tables = ChainMap(current_tables(tables, site, [USERS]), tables)
+    tables = ChainMap(current_tables(tables, site, [USERS]), with_openings(tables, site), tables)
     store_queue(site, candidate_queue(tables, as_of, guards=guards), as_of, guards)
     queue = site.store.read("queue")
     queued = site.store.count("queue")

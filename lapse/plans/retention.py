@@ -22,7 +22,7 @@ from lapse.operators.sweep import daily_sweep
 from lapse.plans.candidates import candidate_queue
 from lapse.plans.common import AS_OF, Tables
 from lapse.plans.jobs import check_archive, prepared_site, remove_owners
-from lapse.plans.site import Site, insert_documents
+from lapse.plans.site import Site, insert_documents, with_openings
 from lapse.policy import GAME_BACKUP, GAME_GUARDS, GAME_SWEEP, LEGACY_GUARDS
 from lapse.sources.state import Transaction
 from lapse.sources.tables import ARRIVAL_TIME
@@ -112,6 +112,7 @@ def run_retention(tables: Tables, site: Site, as_of=None, guards=WEEK_GUARDS, sw
     def queue_users(tx: Transaction) -> dict[str, int]:
         current = {name: store.read(name) for name in {*owned, *swept}}
         logs = {name: arrived(tables, name, as_of) for name in {"userlogons", *(g.table for g in guards)} - set(current)}
+        logs.update(with_openings(logs, site))
         return {"queued": tx.write("queue", candidate_queue({**logs, **current}, as_of, guards=guards, swept=False).select("userid"))}
 
     step("arrive", arrive)

@@ -17,6 +17,10 @@ from lapse.sources.state import StateStore, Transaction
 from lapse.sources.tables import table_path
 
 
+# Ledgers whose old entries may be folded into opening balances.
+LEDGERS = ("log_cash_gold", "log_cash_artcrystals")
+
+
 @dataclass
 class Site:
     """The stored tables, purge queue and archive collections of one deployment."""
@@ -47,6 +51,16 @@ def insert_documents(site: Site, tx: Transaction, table: str, documents: DataFra
     return InsertCounts(extracted, tx.add(name, new))
 
 
+def openings_name(ledger: str) -> str:
+    return f"{ledger}_openings"
+
+
+def with_openings(tables: Mapping[str, DataFrame], site: Site) -> dict[str, DataFrame]:
+    """The ledgers that this site has folded, each opening balance a row that names its player."""
+    return {ledger: tables[ledger].unionByName(site.store.read(openings_name(ledger)).select("userid"), allowMissingColumns=True)
+            for ledger in LEDGERS if site.store.has(openings_name(ledger))}
+
+
 def new_site(spark: SparkSession, label: str, root: str | None = None) -> Site:
     """A site in a new folder (by default under the session's checkpoint root)."""
     return Site(spark, root or work_dir(spark, label))

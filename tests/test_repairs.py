@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from lapse.functions.time import ts_lit
-from lapse.plans import archive, customers, jobs, repairs, retention
+from lapse.plans import archive, customers, jobs, ledgers, repairs, retention
 from lapse.plans.common import Tables
 from lapse.plans.site import new_site
 from lapse.policy import GAME_BACKUP, SHOP_CASCADE, CascadePolicy, OwnerLink
@@ -21,6 +23,7 @@ CASES = {
     "restore_protected_users": (repairs.restore_protected_users, repairs.RESTORE_PROTECTED_USERS_SQL),
     "clear_purge_leftovers": (repairs.clear_purge_leftovers, repairs.CLEAR_PURGE_LEFTOVERS_SQL),
     "archived_accounts": (archive.archived_accounts, archive.ARCHIVED_ACCOUNTS_SQL),
+    "fold_currency_ledgers": (ledgers.fold_currency_ledgers, ledgers.FOLD_CURRENCY_LEDGERS_SQL),
     "customer_retention": (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
 }
 
@@ -89,3 +92,18 @@ def test_dormant_owners_go_with_all_they_own(spark, scratch):
     assert all(rows.isEmpty() for rows in again.values())
     with pytest.raises(ValueError):
         CascadePolicy("customer", "c_custkey", "o_orderdate", (OwnerLink("lineitem", "l_orderkey", "orders", "o_orderkey"),))
+
+
+def test_folded_ledgers_keep_totals_and_go_on_protecting(spark, tables):
+    entries = [(1, 3, 10, "", datetime(2000, 1, 1)), (2, 3, -4, "", datetime(2000, 6, 1)), (3, 3, 1, "", None),
+               (4, 5, None, "", datetime(2000, 1, 1)), (5, 7, 2**62, "", datetime(2000, 1, 1)), (6, 7, 2**62, "", datetime(2000, 1, 1))]
+    gold = spark.createDataFrame(entries, GAME_SCHEMAS["log_cash_gold"])
+    site = new_site(spark, "test-ledgers")
+    named = dict(tables, log_cash_gold=gold)
+    for cutoff, expected in (("2000-03-01", {3: (1, 10, 2), 5: (1, 0, 0), 7: (2, 2**63, 0)}), ("2000-09-01", {3: (1, -4, 1)}), ("2000-09-01", {})):
+        found = ledgers.fold_ledgers(named, site, ts_lit(cutoff), ["log_cash_gold"]).collect()
+        assert {r["userid"]: (r["folded_rows"], int(r["opening"]), r["kept_rows"]) for r in found} == expected
+    balances = {r["userid"]: int(r["opening"]) for r in site.store.read("log_cash_gold_openings").collect()}
+    assert balances == {3: 6, 5: 0, 7: 2**63} and site.store.count("log_cash_gold_archive") == 5
+    jobs.run_backup(dict(named, log_cash_gold=site.store.read("log_cash_gold")), site, AS_OF)
+    assert sorted(r["userid"] for r in site.store.read("queue").collect()) == [1, 11]
