@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import duckdb
 import pytest
 
+from lapse.cli import main
 from lapse.plans import retention
 from lapse.plans.common import Tables
 from lapse.plans.jobs import prepared_site
@@ -90,3 +91,10 @@ def test_second_run_goes_on_after_stops_and_leaves_other_partitions(spark, monke
     for name in ("users", "inventory", "queue"):
         used = {folder.split(f"/{name}/")[1].split("/")[0] for folder in whole.store.table(name).folders}
         assert set(folder_names(spark, f"{whole.store.root}/{name}")) == used
+
+
+def test_cycle_runs_from_the_command_line(spark, scratch):
+    arguments = ["cycle", "--tables", sf("0.001"), "--site", f"{scratch}/site", "--adopt-archive", "--as-of", str(AS_OF)]
+    first, again = main(arguments, spark), main(arguments, spark)
+    assert first == again and first[0]["queued"] and first[0]["users archived"]
+    assert Site(spark, f"{scratch}/site").store.count("users") == first[0]["users left"]
