@@ -3,13 +3,17 @@
     python -m lapse.cli daily   --tables ROOT --out FOLDER [--as-of T] [--keep-removed]
     python -m lapse.cli backup  --tables ROOT --site FOLDER [--as-of T] [--adopt-archive]
     python -m lapse.cli dbclean --tables ROOT --site FOLDER [--now T] [--batch N]
+    python -m lapse.cli publish --tables ROOT --site FOLDER [--now T]
     python -m lapse.cli cycle   --tables ROOT --site FOLDER [--as-of T] [--adopt-archive]
 
 ``daily`` writes the swept tables to a new folder. ``backup`` rebuilds the
 queue and archives it into the site's collections; every guard table that the
 database holds protects its users, legacy ones too. ``dbclean`` purges one
-paced batch, refusing while any queued row lacks a document. ``cycle`` does all
-three at once over tables that the site keeps itself. Each prints its report. Scheduling (daily runs, purges every five minutes) is the caller's.
+paced batch, refusing while any queued row lacks a document. ``publish``, run
+every hour, makes a users table readable that has everyone who registered since
+the backup and nobody who was purged. ``cycle`` sweeps, backs up and purges at
+once over tables that the site keeps itself. Each prints its report. Scheduling
+(daily runs, purges every five minutes) is the caller's.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from datetime import datetime, timezone
 
 from lapse.plans.common import Tables
 from lapse.plans.jobs import run_backup, run_purge
+from lapse.plans.live import publish_users
 from lapse.plans.retention import run_retention
 from lapse.plans.site import Site, adopt_archive, collection_name, site_guards
 from lapse.plans.sweep import run_daily_sweep
@@ -41,11 +46,14 @@ def parse_args(argv=None) -> argparse.Namespace:
     dbclean.add_argument("--site", required=True)
     dbclean.add_argument("--now", default=None, help="run time in UTC (default: now)")
     dbclean.add_argument("--batch", type=int, default=None, help="fixed batch size")
+    publish = jobs.add_parser("publish", help="publish the users table as it stands now")
+    publish.add_argument("--site", required=True)
+    publish.add_argument("--now", default=None, help="publish who registered before this time in UTC (default: now)")
     cycle = jobs.add_parser("cycle", help="sweep, back up and purge the site's own tables and what arrived since")
     cycle.add_argument("--site", required=True)
     cycle.add_argument("--adopt-archive", action="store_true",
                        help="start the users collection from the archive_users table")
-    for sub in (daily, backup, dbclean, cycle):
+    for sub in (daily, backup, dbclean, publish, cycle):
         sub.add_argument("--tables", required=True, help="folder with one <table>.parquet each")
         sub.add_argument("--as-of", default=None, help="the instant the rules use, in UTC (default: now)")
     return parser.parse_args(argv)
@@ -70,7 +78,8 @@ def main(argv=None, spark=None) -> list:
             [run_retention(tables, site, as_of, guards)]
     else:
         now = datetime.fromisoformat(args.now) if args.now else current
-        rows = [run_purge(tables, Site(spark, args.site), now, n=args.batch)]
+        site = Site(spark, args.site)
+        rows = [publish_users(tables, site, now) if args.job == "publish" else run_purge(tables, site, now, n=args.batch)]
     for row in rows:
         print(row)
     return rows

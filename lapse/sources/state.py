@@ -255,6 +255,13 @@ class Transaction:
         """Let ``table`` also hold the rows of an existing folder or file, which stays where it is."""
         self._set(table, self._folders(table) + [full_path(self.store.spark, folder)], schema)
 
+    def keep_as(self, name: str, table: str) -> None:
+        """Store ``table``, as this change leaves it, as ``name`` too, which later changes of ``table`` leave alone.
+
+        Both consist of the same folders, so nothing is copied.
+        """
+        self.tables[name] = self.tables[table]
+
     def forget(self, *tables: str) -> None:
         """From this change on, these tables are not stored."""
         for table in tables:
