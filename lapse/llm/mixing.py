@@ -2,7 +2,8 @@
 
 A mix is counted in blocks of equally many words. Blocks go to the sources by
 highest quotients, ``target / (2 * blocks so far + 1)``, and each source's
-blocks go to its shards in the same way. A shard is a part of a source whose
+blocks go to its shards in the same way, by groups of shards first, so that no
+task divides more than a few thousand quotas. A shard is a part of a source whose
 documents stand in a seeded order. It takes its quota as a run of blocks that
 starts at a seeded place and may go round the shard more than once. So all but
 the documents at the ends of a run are taken whole, and no block is listed
@@ -25,8 +26,11 @@ from lapse.session import cut_lineage
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
-# Shards are made of these parts, so that one pass finds the sizes of both.
-SLOTS = 4096
+# Shards are made of slots, so that one pass finds the sizes of both. A table has a slot
+# for every SLOT_ROWS rows, so shards stay near SHARD_WORDS however large it is.
+MIN_SLOTS = 4096
+SLOT_ROWS = 64
+GROUP_SHARDS = 4096
 
 
 def sainte_lague(votes: Sequence[float], seats: int, caps: Sequence[int]) -> np.ndarray:
@@ -107,32 +111,38 @@ def mix_sources(docs: DataFrame, weights: Callable[[int], float], volume: float
     set for. All else, the quotas of the shards included, stays distributed.
     """
     spark = docs.sparkSession
+    slot_count = max(MIN_SLOTS, docs.count() // SLOT_ROWS)
     text, key = F.col(text_column), F.col(id_column)
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     columns = docs.columns if keep is None else keep
     sized = docs.select(
         F.struct(*[F.col(c) for c in columns]).alias("doc"), F.col(source_column).alias("source"),
         size.alias("size"), F.xxhash64(key, F.lit(seed)).alias("place"), key.alias("key"),
-        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(SLOTS)).cast("int").alias("slot"))
+        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(slot_count)).cast("long").alias("slot"))
 
     slots = cut_lineage(sized.groupBy("source", "slot").agg(F.sum("size").alias("words")))
     totals = slots.groupBy("source").agg(F.sum("words").alias("words")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["words"] for r in totals]
     targets = mix_targets(sizes, [weights(i) for i in range(len(sizes))], volume * sum(sizes), repeats)
-    blocks = [repeats * (-(-s // BLOCK_WORDS) + SLOTS) for s in sizes]
+    blocks = [repeats * (-(-s // BLOCK_WORDS) + slot_count) for s in sizes]
     quotas = sainte_lague(targets, round(float(targets.sum()) / BLOCK_WORDS), blocks)
     sources = spark.createDataFrame(
-        [(r["source"], i, r["words"], float(t), int(q), min(SLOTS, -(-r["words"] // SHARD_WORDS) or 1))
+        [(r["source"], i, r["words"], float(t), int(q), min(slot_count, -(-r["words"] // SHARD_WORDS) or 1))
          for i, (r, t, q) in enumerate(zip(totals, targets, quotas))],
-        "source string, source_no int, source_size long, target double, source_quota long, shards int")
+        "source string, source_no int, source_size long, target double, quota long, shards long")
 
-    shard = F.floor(F.col("slot") * F.col("shards") / F.lit(SLOTS)).cast("int").alias("shard")
+    shard = F.floor(F.col("slot") * F.col("shards") / F.lit(slot_count)).cast("long").alias("shard")
     shards = (slots.join(sources, slots["source"].eqNullSafe(sources["source"]))
-              .groupBy("source_no", shard, "source_quota").agg(F.sum("words").alias("words"))
-              .groupBy("source_no").applyInPandas(
-                  lambda group: _shard_quotas(group, repeats),
-                  "source_no int, shard int, blocks long, quota long"))
+              .groupBy("source_no", shard, "quota").agg(F.sum("words").alias("words"))
+              .withColumn("blocks", F.ceil(F.col("words") / BLOCK_WORDS))
+              .withColumn("shard_group", F.floor(F.col("shard") / GROUP_SHARDS)))
+    groups = shards.groupBy("source_no", "shard_group", "quota").agg(
+        F.sum("words").alias("words"), F.sum("blocks").alias("blocks"))
+    groups = _divide_quota(groups, ["source_no"], "shard_group", repeats)
+    shards = _divide_quota(
+        shards.drop("quota").join(groups.select("source_no", "shard_group", "quota"), ["source_no", "shard_group"]),
+        ["source_no", "shard_group"], "shard", repeats).select("source_no", "shard", "blocks", "quota")
 
     placed = (sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
               .select("doc", "size", "place", "key", "source_no", shard, "source_size", "target")
@@ -157,13 +167,13 @@ def mix_sources(docs: DataFrame, weights: Callable[[int], float], volume: float
         F.when(whole, F.slice(cuts, 1, 0)).otherwise(cuts).alias("cuts"))
 
 
-def _shard_quotas(group: pd.DataFrame, repeats: int) -> pd.DataFrame:
-    """Divide one source's blocks among its shards by their sizes."""
-    group = group.sort_values("shard")
-    blocks = -(-group["words"].to_numpy() // BLOCK_WORDS)
-    quotas = sainte_lague(group["words"], int(group["source_quota"].iloc[0]), repeats * blocks)
-    return pd.DataFrame({"source_no": group["source_no"], "shard": group["shard"],
-                         "blocks": blocks, "quota": quotas})
+def _divide_quota(parts: DataFrame, whole: list[str], part: str, repeats: int) -> DataFrame:
+    """Divide the ``quota`` that all parts of a whole share among them by their ``words``."""
+    def divide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(part)
+        return rows.assign(quota=sainte_lague(rows["words"], int(rows["quota"].iloc[0]), repeats * rows["blocks"]))
+
+    return parts.groupBy(*whole).applyInPandas(divide, parts.schema)
 
 
 def taken_words(size: Column, copies: Column, cuts: Column) -> Column:

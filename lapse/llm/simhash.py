@@ -7,8 +7,9 @@ fingerprint. So fingerprints are cut into ``parts`` first: one part of two
 fingerprints then differs by ``distance // parts`` bits at most, and balls are
 hashed within parts (66 values for two halves). Fingerprints that meet are
 verified over all bits. More parts emit fewer values but let more unrelated
-fingerprints meet; one part is the better choice beyond a billion distinct
-fingerprints.
+fingerprints meet. Two parts suit any corpus: among ten billion distinct
+fingerprints about 77 meet on each value of a half. Comparing them is cheaper
+than to shuffle thirty times the rows, as one part would.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lapse.llm import mixing
 from lapse.llm.mixing import BLOCK_WORDS, mix_sources, mix_targets, mixed_texts, sainte_lague, taken_words
 from lapse.llm.packing import best_fit, default_tokenizer, pack, sequences, token_pieces
 from pyspark.sql import functions as F
@@ -46,7 +47,10 @@ def mixing_docs() -> list[tuple]:
                    (402, "long " * 20_000, "d", "x")]
 
 
-def test_mix_comes_near_its_targets_and_its_texts_hold_the_taken_words(spark):
+@pytest.mark.parametrize("shard_words, group_shards", [(mixing.SHARD_WORDS, mixing.GROUP_SHARDS), (500, 8)])
+def test_mix_comes_near_its_targets_and_its_texts_hold_the_taken_words(spark, monkeypatch, shard_words, group_shards):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(mixing, "GROUP_SHARDS", group_shards)
     docs = spark.createDataFrame(mixing_docs(), DOCS)
     mixed = mix_sources(docs, lambda i: (3, 1, 2)[i % 3], 1.5, 2)
     rows = mixed.select("doc.*", F.col("size").alias("words"), "target",
@@ -58,12 +62,22 @@ def test_mix_comes_near_its_targets_and_its_texts_hold_the_taken_words(spark):
     for source in ("a", "b", "c", "d", None):
         own = [r for r in rows if r["source"] == source]
         taken = sum(r["taken"] for r in own)
-        assert abs(taken - own[0]["target"]) <= 3 * BLOCK_WORDS
+        # The last block of each shard may be short.
+        short = 2 * sum(r["words"] for r in own) // shard_words
+        assert abs(taken - own[0]["target"]) <= (3 + short) * BLOCK_WORDS
         assert taken == sum(len(t["text"].split()) for t in texts if t["source"] == source)
     whole = {r["doc_id"]: r["text"] or "" for r in rows}
     assert all(t["text"] in whole[t["doc_id"]] for t in texts)
 
 
+def test_mix_of_very_many_shards_takes_all_words(spark, monkeypatch):
+    for name, value in (("MIN_SLOTS", 4), ("SLOT_ROWS", 2), ("SHARD_WORDS", 1), ("GROUP_SHARDS", 16)):
+        monkeypatch.setattr(mixing, name, value)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('w ', 64) AS text", "'a' AS source")
+    taken = mix_sources(docs, lambda i: 1).select(taken_words(F.col("size"), F.col("copies"), F.col("cuts"))).collect()
+    assert [t[0] for t in taken] == [64] * 2000
+
+
 def test_mix_is_repeatable_and_handles_empty_tables(spark):
     docs = spark.createDataFrame(mixing_docs(), DOCS)
     runs = [sorted(map(str, mix_sources(d, lambda i: 1, 0.7).select("doc.doc_id", "copies", "cuts").collect()))
