@@ -13,12 +13,13 @@ one by one.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from lapse.llm.tables import WORD
@@ -169,11 +170,18 @@ def mix_sources(docs: DataFrame, weights: Callable[[int], float], volume: float
 
 def _divide_quota(parts: DataFrame, whole: list[str], part: str, repeats: int) -> DataFrame:
     """Divide the ``quota`` that all parts of a whole share among them by their ``words``."""
-    def divide(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(part)
-        return rows.assign(quota=sainte_lague(rows["words"], int(rows["quota"].iloc[0]), repeats * rows["blocks"]))
-
-    return parts.groupBy(*whole).applyInPandas(divide, parts.schema)
+    def divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            quotas = []
+            for own, quota in zip(batch.column("parts"), batch.column("quota").to_pylist()):
+                words, blocks = (own.values.field(name).to_numpy() for name in ("words", "blocks"))
+                quotas.append(sainte_lague(words, quota, repeats * blocks))
+            yield batch.append_column("quotas", pa.array(quotas, pa.list_(pa.int64())))
+
+    wholes = parts.groupBy(*whole, "quota").agg(F.sort_array(F.collect_list(F.struct(part, "words", "blocks"))).alias("parts"))
+    divided = wholes.mapInArrow(divide, StructType([*wholes.schema, StructField("quotas", ArrayType(LongType()))]))
+    return divided.select(*whole, F.explode(F.arrays_zip("parts", "quotas")).alias("own")) \
+        .select(*whole, "own.parts.*", F.col("own.quotas").alias("quota"))
 
 
 def taken_words(size: Column, copies: Column, cuts: Column) -> Column:
