@@ -233,3 +233,39 @@ def test_later_purges_rewrite_only_touched_ranges(spark, monkeypatch):
     assert len(remaining) == tables["users"].count() - 80
     queue = {r["userid"] for r in site.store.read("queue").collect()}
     assert queue.isdisjoint(batches) and second.remaining == len(queue)
+
+
+def test_drain_checks_the_archive_whole_once_and_writes_small_parts(spark, monkeypatch):
+    from lapse.plans.common import Tables
+    from tests.conftest import sf
+
+    whole, batches = [], []
+    check_archive, check_batch = jobs.check_archive, jobs.check_batch
+    monkeypatch.setattr(jobs, "check_archive", lambda *args: whole.append(args) or check_archive(*args))
+    monkeypatch.setattr(jobs, "check_batch", lambda *args: batches.append(args) or check_batch(*args))
+    tables = Tables(spark, sf("0.01"))
+    site = jobs.prepared_site(tables, "test-small-parts")
+    jobs.run_backup(tables, site)
+    for k in range(3):
+        before = {s.table: set(site.store.table(s.table).folders) for s in GAME_BACKUP if site.store.has(s.table)}
+        result = jobs.run_purge(tables, site, AS_OF + timedelta(minutes=5 * k))
+        assert result.purged == len({r[0] for r in site.store.read("batch").collect()}) > 0
+        for table, folders in before.items():
+            assert len(folders - set(site.store.table(table).folders)) < len(folders)
+    assert (len(whole), len(batches)) == (1, 2 * len(GAME_BACKUP))
+    for s in GAME_BACKUP:
+        assert site.store.count(s.table) == site.store.read(s.table).count()
+
+
+def test_later_purge_refused_when_documents_are_gone(spark, tables):
+    site = new_site(spark, "test-gone")
+    jobs.run_backup(tables, site, AS_OF)
+    jobs.run_purge(tables, site, AS_OF, n=2)
+    grown = dict(tables, inventory=tables["inventory"].unionByName(
+        spark.createDataFrame([(999, 11, "late", None, None, None)], GAME_SCHEMAS["inventory"])))
+    with pytest.raises(jobs.ArchiveIncomplete):
+        jobs.run_purge(grown, site, AS_OF + timedelta(minutes=5), n=2)
+    batch = tables["users"].selectExpr("id AS userid").where("id = 12")
+    with pytest.raises(jobs.ArchiveIncomplete):
+        jobs.check_batch(tables, site, jobs.USERS, batch, 1, 12, 12)
+    assert sorted(r["userid"] for r in site.store.read("queue").collect()) == [5, 7, 11]
