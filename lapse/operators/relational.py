@@ -113,6 +113,16 @@ def drop_keys(df: DataFrame, column: str, keys: DataFrame, key: str,
     return df.join(right, df[column] == right["_kk"], "left_anti")
 
 
+def mark_keys(df: DataFrame, column: str, keys: DataFrame, key: str, mark: str,
+              limit: int | None = None, rows: int | None = None) -> DataFrame:
+    """``df`` with a column ``mark``: whether ``column`` is in ``keys.key``, which holds no value twice.
+
+    Who needs both the rows that match and the others moves ``df`` only once this way.
+    """
+    right = _sized(keys.select(F.col(key).alias("_kk"), F.lit(True).alias(mark)), rows, limit)
+    return df.join(right, df[column] == right["_kk"], "left").drop("_kk").withColumn(mark, F.coalesce(mark, F.lit(False)))
+
+
 def first_n_keys(df: DataFrame, key: str, n: int, total: int | None = None) -> DataFrame:
     """The ``n`` rows with the smallest ``key``, NULL keys last (``ORDER BY k LIMIT n``).
 

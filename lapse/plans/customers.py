@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.time import minus_interval, ts_lit
-from lapse.operators.relational import drop_keys, keep_keys
+from lapse.operators.relational import mark_keys
 from lapse.policy import SHOP_CASCADE, CascadePolicy
 from lapse.session import work_dir
 from lapse.sources.state import StateStore
@@ -59,10 +59,9 @@ def retire(tables: Mapping[str, DataFrame], store: StateStore, policy: CascadePo
         gone, key, count = keys[parent]
         if key != parent_key:
             gone = gone.select(parent_key).distinct()
-        removed = tx.write(f"{name}_deleted", keep_keys(current[name], owner, gone, parent_key, rows=count))
+        removed = tx.divide(f"{name}_deleted", name, mark_keys(current[name], owner, gone, parent_key, "_deleted", rows=count), "_deleted")
         deleted[name] = tx.read(f"{name}_deleted")
-        tx.use_folder(f"{name}_archive", tx.tables[f"{name}_deleted"].folders[0], current[name].schema)
-        tx.write(name, drop_keys(current[name], owner, gone, parent_key, rows=count))
+        tx.add_from(f"{name}_archive", f"{name}_deleted")
         if name != policy.entity:
             keys[name] = deleted[name], "", removed
     tx.forget("retired", *(f"{name}_deleted" for name in names))

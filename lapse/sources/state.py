@@ -256,6 +256,23 @@ class Transaction:
         self._add(table, folders, df.schema, rows)
         return rows
 
+    def divide(self, yes: str, no: str, df: DataFrame, mark: str) -> int:
+        """Write ``df`` once, in place of two tables: ``yes`` gets the rows whose ``mark`` is true, ``no`` the others.
+
+        Returns the number of rows of ``yes``.
+        """
+        folders, schema = self._write(no, df, mark), df.drop(mark).schema
+        for table, value in ((yes, "true"), (no, "false")):
+            part = [folder for folder in folders if folder.endswith(f"/{mark}={value}")]
+            self.forget(table)
+            self._add(table, part, schema, self.store.rows(part, schema.jsonValue()))
+        return self.tables[yes].rows
+
+    def add_from(self, table: str, other: str) -> None:
+        """Let ``table`` also hold the rows that ``other`` has now; nothing is copied."""
+        stored = self.tables[other]
+        self._add(table, stored.folders, StructType.fromJson(stored.schema), stored.rows)
+
     def add_batch(self, table: str, df: DataFrame, every: int = MERGE_EVERY) -> int:
         """Add the rows of one of very many small changes; return how many rows were written.
 

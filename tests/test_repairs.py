@@ -12,7 +12,7 @@ from lapse.plans import archive, customers, jobs, ledgers, repairs, retention
 from lapse.plans.common import Tables
 from lapse.plans.site import new_site
 from lapse.policy import GAME_BACKUP, SHOP_CASCADE, CascadePolicy, OwnerLink
-from lapse.sources.state import StateStore
+from lapse.sources.state import StateStore, Transaction
 from lapse.sources.tables import GAME_SCHEMAS
 from tests.conftest import sf
 from tests.duckdb_check import assert_same, duck
@@ -73,7 +73,7 @@ def test_account_of_a_player_with_very_many_items(spark):
     assert tuple(found[1])[1:] == (2.5, 300_000, 1, 300_000) and found[2]["n"] == 0
 
 
-def test_dormant_owners_go_with_all_they_own(spark, scratch):
+def test_dormant_owners_go_with_all_they_own(spark, scratch, monkeypatch):
     tables = {
         "customer": spark.createDataFrame([(1,), (2,), (3,), (4,)], "c_custkey long"),
         "orders": spark.createDataFrame([(10, 1, "2001-01-01"), (11, 1, None), (12, 2, "2001-02-02"), (13, 3, None), (14, None, "1999-01-01"),
@@ -81,8 +81,10 @@ def test_dormant_owners_go_with_all_they_own(spark, scratch):
         .select("o_orderkey", "o_custkey", F.to_timestamp_ntz("day").alias("o_orderdate")),
         "lineitem": spark.createDataFrame([(10, "a"), (10, "a"), (11, "b"), (12, "c"), (None, "d"), (99, "e")], "l_orderkey long, item string"),
     }
-    store = StateStore(spark, scratch)
+    store, written, write = StateStore(spark, scratch), [], Transaction._write
+    monkeypatch.setattr(Transaction, "_write", lambda tx, name, *args: written.append(name) or write(tx, name, *args))
     deleted = customers.retire(tables, store, SHOP_CASCADE, ts_lit("2001-02-02"))
+    assert written == ["retired", *tables], "each table should be moved and written once"
     assert [r["c_custkey"] for r in deleted["retired"].collect()] == [1]
     for name, table in tables.items():
         both = store.read(name).unionByName(store.read(f"{name}_archive"))
